@@ -11,9 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import affinity, approx, catalog, customers, inventory, payments, revenue
-from tillroll.sources import Tables
+from tillroll.operators import conform_rows as _conform_rows
+from tillroll.operators import enforce_foreign_keys as _enforce_foreign_keys
+from tillroll.operators import line_keys
+from tillroll.plans import affinity, approx, batch, catalog, customers, inventory, load, models, payments, revenue
+from tillroll.schema import ORDERDETAILS, PAYMENTS, TABLE_NAMES
+from tillroll.session import job_folder
+from tillroll.sources import Tables, read_raw, table_path, versioned
 from tillroll.sources import scan_table as _scan_table
+from tillroll.streaming import feeds
 
 # As-of dates of the scheduled runs.
 REGISTRATION_AS_OF = "2024-06-30"
@@ -228,3 +234,105 @@ def product_bundle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading and access.
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_table(spark, data_dir, "products")
+
+
+def conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = {name: read_raw(spark, data_dir, name) for name in TABLE_NAMES}
+    return _conform_rows(frames)
+
+
+def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_keys(read_raw(spark, data_dir, "orderdetails"))
+
+
+def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = {name: read_raw(spark, data_dir, name) for name in TABLE_NAMES}
+    return _enforce_foreign_keys(frames)
+
+
+def rebuild_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the typed tables into this job's folder; returns the per-table counts."""
+    target = f"{job_folder(spark, 'rebuild_dataset', data_dir)}/tables"
+    status = load.rebuild_dataset(spark, data_dir, target)
+    return status.select("table_name", "rows_read", "rows_rejected", "rows_duplicate", "rows_written")
+
+
+def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.run_sql(spark, _t(spark, data_dir), batch.ORDERS_BY_YEAR_SQL)
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{job_folder(spark, 'run_reports', data_dir)}/reports"
+    return batch.run_reports(spark, _t(spark, data_dir), out, as_of=ACTIVITY_AS_OF)
+
+
+def rebuild_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.rebuild_and_report(spark, data_dir, job_folder(spark, "rebuild_and_report", data_dir), ACTIVITY_AS_OF)
+
+
+# Streaming jobs: each processes the whole feed available now and returns the table it
+# maintains. A rerun resumes from its checkpoint and finds nothing new.
+def _stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    return job_folder(spark, job, data_dir)
+
+
+def stream_ingest_orderdetails(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_folder(spark, "stream_ingest_orderdetails", data_dir)
+    feeds.run_ingest_orderdetails(spark, table_path(data_dir, "orderdetails"), f"{root}/table", f"{root}/checkpoint")
+    return spark.read.schema(ORDERDETAILS.raw_struct).parquet(f"{root}/table")
+
+
+def stream_payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_folder(spark, "stream_payments_upsert", data_dir)
+    feeds.run_payments_upsert(spark, table_path(data_dir, "payments"), f"{root}/table", f"{root}/checkpoint")
+    return versioned.read_current(spark, f"{root}/table", PAYMENTS.raw_struct)
+
+
+def stream_validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_folder(spark, "stream_validate_payments", data_dir)
+    feeds.run_validate_payments(
+        spark,
+        table_path(data_dir, "payments"),
+        read_raw(spark, data_dir, "shop_orders"),
+        f"{root}/valid",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/quarantine").select("payment_id", "ingested_at", "reason")
+
+
+def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_folder(spark, "stream_daily_revenue_late", data_dir)
+    feeds.run_daily_revenue_late(
+        spark,
+        table_path(data_dir, "orderdetails"),
+        read_raw(spark, data_dir, "shop_orders"),
+        f"{root}/table",
+        f"{root}/checkpoint",
+    )
+    return versioned.read_current(spark, f"{root}/table")
+
+
+def stream_payment_method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_folder(spark, "stream_payment_method_usage", data_dir)
+    feeds.run_payment_method_usage(spark, table_path(data_dir, "payments"), f"{root}/table", f"{root}/checkpoint")
+    return feeds.read_method_counts(spark, f"{root}/table")
+
+
+# Models.
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on customers outside the seeded 20% hold-out, save the model, score all."""
+    model_path = f"{job_folder(spark, 'churn_model', data_dir)}/model"
+    return models.churn_model(_t(spark, data_dir), cutoff="2024-07-01", horizon=180, model_path=model_path)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(_t(spark, data_dir), k=4)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.demand_forecast(_t(spark, data_dir), history=56, horizon=28)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(_t(spark, data_dir), k=10)
