@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,30 +93,51 @@ def rejects_path(target_root: str, name: str) -> str:
 def load_table(
     spark: SparkSession, raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], target_root: str
 ) -> TableLoad:
-    """Classify, write the target table and its rejects, and count."""
+    """Classify, write the target table and its rejects, and count.
+
+    The classification is persisted so both writes read it once, and the counts are
+    observed while the target table is written, so no extra pass is needed.
+    """
     classified = _classify(raw, spec, parents).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = Observation(f"load_{spec.name}")
+    status = F.col("status")
     try:
-        counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         (
-            classified.where(F.col("status") == "written")
+            classified.observe(
+                counts,
+                F.count(F.lit(1)).alias("read"),
+                F.count(F.when(status == "rejected", 1)).alias("rejected"),
+                F.count(F.when(status == "duplicate", 1)).alias("duplicate"),
+            )
+            .where(status == "written")
             .select(*spec.target_columns)
             .write.mode("overwrite")
             .parquet(target_path(target_root, spec.name))
         )
         (
-            classified.where(F.col("status") != "written")
-            .withColumn(
-                "reject_reason",
-                F.coalesce(F.col("reject_reason"), F.lit(f"duplicate:{spec.key}")),
-            )
-            .drop("status")
+            classified.where(status != "written")
+            .withColumn("reject_reason", F.coalesce(F.col("reject_reason"), F.lit(f"duplicate:{spec.key}")))
             .write.mode("overwrite")
             .parquet(rejects_path(target_root, spec.name))
         )
     finally:
         classified.unpersist()
-    rejected, duplicate, written = (counts.get(k, 0) for k in ("rejected", "duplicate", "written"))
-    return TableLoad(spec.name, rejected + duplicate + written, rejected, duplicate, written)
+    got = counts.get
+    read, rejected, duplicate = got["read"], got["rejected"], got["duplicate"]
+    return TableLoad(spec.name, read, rejected, duplicate, read - rejected - duplicate)
+
+
+def _load_levels() -> list[list[TableSpec]]:
+    """Tables grouped so that each group depends only on earlier groups."""
+    levels: list[list[TableSpec]] = []
+    placed: dict[str, int] = {}
+    for spec in LOAD_ORDER:
+        level = max((placed[fk.parent] + 1 for fk in spec.foreign_keys), default=0)
+        placed[spec.name] = level
+        while len(levels) <= level:
+            levels.append([])
+        levels[level].append(spec)
+    return levels
 
 
 def rebuild_dataset(
@@ -124,27 +146,27 @@ def rebuild_dataset(
     target_root: str,
     database: str | None = "shop",
     raw_frames: dict[str, DataFrame] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Rebuild the seven typed target tables under ``target_root`` from the raw extracts.
 
-    Tables load parents first. Each raw file is read with its declared schema and its
-    stored types are checked first. A table that fails is recorded with its error and
-    every table depending on it is skipped. Rerunning on the same input rewrites the
-    same rows. With ``database`` set, the database is created if absent and each table
-    is registered in it. Returns one status row per table: table_name, rows_read,
-    rows_rejected, rows_duplicate, rows_written, error.
+    Tables load parents first; tables that do not depend on each other load at the same
+    time. Each raw file is read with its declared schema and its stored types are
+    checked first. A table that fails is recorded with its error and every table
+    depending on it is skipped. Rerunning on the same input rewrites the same rows.
+    With ``database`` set, the database is created if absent and each table is
+    registered in it. Returns one status row per table, in load order: table_name,
+    rows_read, rows_rejected, rows_duplicate, rows_written, error.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{target_root.rstrip('/')}/_catalog'")
-    loads: list[TableLoad] = []
+    results: dict[str, TableLoad] = {}
     written: dict[str, DataFrame] = {}
-    failed: set[str] = set()
-    for spec in LOAD_ORDER:
-        missing = [fk.parent for fk in spec.foreign_keys if fk.parent in failed]
+
+    def one(spec: TableSpec) -> TableLoad:
+        missing = [fk.parent for fk in spec.foreign_keys if fk.parent not in written]
         if missing:
-            failed.add(spec.name)
-            loads.append(TableLoad(spec.name, error=f"skipped: parent table {missing[0]} was not loaded"))
-            continue
+            return TableLoad(spec.name, error=f"skipped: parent table {missing[0]} was not loaded")
         try:
             if raw_frames is not None and spec.name in raw_frames:
                 raw = raw_frames[spec.name]
@@ -153,17 +175,22 @@ def rebuild_dataset(
                 check_stored_types(spark, path, spec)
                 raw = spark.read.schema(spec.raw_struct).parquet(path)
             parents = {fk.parent: written[fk.parent] for fk in spec.foreign_keys}
-            loads.append(load_table(spark, raw, spec, parents, target_root))
-            out = target_path(target_root, spec.name)
-            written[spec.name] = spark.read.schema(spec.target_struct).parquet(out)
-            if database:
-                # External tables: dropping the entry only forgets the old location.
-                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{spec.name}`")
-                spark.sql(f"CREATE TABLE `{database}`.`{spec.name}` USING parquet LOCATION '{out}'")
+            return load_table(spark, raw, spec, parents, target_root)
         except Exception as exc:
-            failed.add(spec.name)
-            loads.append(TableLoad(spec.name, error=_error_text(exc)))
-    return spark.createDataFrame([x.row() for x in loads], LOAD_STATUS_SCHEMA)
+            return TableLoad(spec.name, error=_error_text(exc))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for level in _load_levels():
+            for spec, result in zip(level, pool.map(one, level)):
+                results[spec.name] = result
+                if result.error is None:
+                    out = target_path(target_root, spec.name)
+                    written[spec.name] = spark.read.schema(spec.target_struct).parquet(out)
+                    if database:
+                        # External tables: dropping the entry only forgets the old location.
+                        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{spec.name}`")
+                        spark.sql(f"CREATE TABLE `{database}`.`{spec.name}` USING parquet LOCATION '{out}'")
+    return spark.createDataFrame([results[s.name].row() for s in LOAD_ORDER], LOAD_STATUS_SCHEMA)
 
 
 def _error_text(exc: Exception) -> str:

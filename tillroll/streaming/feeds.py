@@ -6,8 +6,9 @@ point neither loses nor repeats rows:
 * sinks are exactly-once: Spark's file sink with its commit log, or ``foreachBatch``
   writes that replace exactly the output of their own epoch, so a replayed epoch
   overwrites what its first attempt wrote;
-* state (keys already seen, latest version per payment, per-day sums) lives in Spark's
-  checkpointed state store, not in driver memory.
+* state (keys already seen, per-day sums) lives in Spark's checkpointed state store,
+  and the latest version of each payment lives in a versioned table; nothing is held
+  in driver memory.
 
 Each ``run_*`` function processes everything available (``availableNow``) and returns
 when done; the same query started with a processing-time trigger runs continuously.
@@ -18,13 +19,9 @@ over the whole feed.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from tillroll.functions import line_revenue, normalized_text
 from tillroll.operators.conform import reject_reason
@@ -181,84 +178,31 @@ def run_daily_revenue_late(
     _run(writer, "daily_revenue_late")
 
 
-_DELTA_SCHEMA = "payment_method string, delta long"
-_STATE_SCHEMA = "method string, seen boolean, ts long"
-
-
 def run_payment_method_usage(
     spark: SparkSession, feed: str, table_root: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Running count of payments per normalized method; each payment_id counts once,
     under the method of its latest version, so a correction moves it.
 
-    The latest version of each payment is per-key streaming state; a micro-batch emits
-    +1/-1 moves between methods, which are added to a counts table of one row per
-    method. The counts table records the last epoch it absorbed, so a replayed epoch
-    is not counted twice.
+    Each micro-batch merges its payments into a versioned table holding the latest
+    (method, arrival) of every payment and commits it as one version; a replayed batch
+    merges to the same rows. ``read_method_counts`` counts that table per method.
     """
-    def method_moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Per payment_id: keep the latest (method, arrival) and emit -1 for the method it
-        # leaves and +1 for the method it joins when a later version arrives. Defined
-        # here so that it travels to the executors by value.
-        if state.exists:
-            method, _, ts = state.get
-            seen = True
-        else:
-            method, seen, ts = None, False, None
-        new_method, new_ts, changed = method, ts, False
-        for pdf in batches:
-            for m, t in zip(pdf["method"], pdf["ts"]):
-                t = int(t)
-                if new_ts is None or t > new_ts:
-                    new_method, new_ts, changed = (None if pd.isna(m) else m), t, True
-        if not changed:
-            return
-        state.update((new_method, True, new_ts))
-        out = [(method, -1)] if seen else []
-        out.append((new_method, 1))
-        yield pd.DataFrame(out, columns=["payment_method", "delta"])
+    from tillroll.plans.load import merge_payment_corrections
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_payment_corrections(batch.sparkSession, table_root, batch)
 
     payments = read_feed(spark, feed, PAYMENTS.raw_struct, max_files).select(
-        "payment_id",
-        normalized_text("payment_method").alias("method"),
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ts"),
+        "payment_id", normalized_text("payment_method").alias("payment_method"), "ingested_at"
     )
-    moves = payments.groupBy("payment_id").applyInPandasWithState(
-        method_moves, _DELTA_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout"
-    )
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        current = versioned.read_current(session, table_root)
-        if current is not None:
-            done = current.agg(F.max("last_epoch")).first()[0]
-            if done is not None and done >= epoch:
-                return
-            base = current.select("payment_method", F.col("payment_count").alias("delta"))
-        else:
-            base = session.createDataFrame([], _DELTA_SCHEMA)
-        totals = (
-            base.unionByName(batch)
-            .groupBy("payment_method")
-            .agg(F.sum("delta").alias("payment_count"))
-            .where(F.col("payment_count") > 0)
-            .withColumn("last_epoch", F.lit(epoch).cast("long"))
-        )
-        if totals.isEmpty():
-            totals = session.createDataFrame(
-                [(None, 0, epoch)], "payment_method string, payment_count long, last_epoch long"
-            )
-        versioned.commit(totals, table_root)
-
-    writer = moves.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = payments.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     _run(writer, "payment_method_usage")
 
 
 def read_method_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """payment_method, payment_count from the counts table of run_payment_method_usage."""
+    """payment_method, payment_count from the table of run_payment_method_usage."""
     current = versioned.read_current(spark, table_root)
     if current is None:
         return spark.createDataFrame([], "payment_method string, payment_count bigint")
-    return current.where(F.col("payment_count") > 0).select(
-        "payment_method", F.col("payment_count").cast("bigint")
-    )
+    return current.groupBy("payment_method").agg(F.count(F.lit(1)).alias("payment_count"))
