@@ -1,0 +1,167 @@
+"""Edge cases of the reports: repeated lines and names, NULLs, ties, boundaries and empty
+inputs, each on a small variation of the seed built here."""
+
+import copy
+import datetime as dt
+from decimal import ROUND_HALF_UP
+from decimal import Decimal as D
+
+from tillroll.plans import affinity, catalog, customers, inventory, payments, revenue
+
+from seed import seed_rows, seed_tables
+
+ARRIVED = dt.datetime(2024, 6, 2)
+
+
+def variant(spark, change):
+    rows = copy.deepcopy(seed_rows())
+    change(rows)
+    return seed_tables(spark, rows)
+
+
+def test_order_total_counts_once_per_line(spark):
+    # Order 5 (99.99, category 4) gets a second line in the same category.
+    t = variant(spark, lambda r: r["orderdetails"].append((11, 5, 5, 1, D("99.99"), ARRIVED)))
+    annual = {r[0]: r[2] for r in revenue.annual_category_revenue(t).collect()}
+    assert annual["Category 04"] == D("199.98")
+    top = revenue.top_revenue_category(t).collect()
+    assert top[0]["category_name"] == "Category 01"
+    share = {r[0]: r[1] for r in revenue.category_sales_share(t).collect()}
+    expected = (D("19998") / D("3118.89")).quantize(D("0.000001"), rounding=ROUND_HALF_UP)
+    assert share["Category 04"] == expected
+
+
+def test_repeat_buyer_pairs_with_own_name_only_by_default(spark):
+    def change(r):
+        r["shop_orders"].append((11, 5, dt.date(2024, 6, 1), D("99.99")))
+        r["orderdetails"].append((11, 11, 5, 1, D("99.99"), ARRIVED))
+
+    t = variant(spark, change)
+    pairs = {(a, b) for a, b, _ in (tuple(x) for x in affinity.co_buyers(t, limit=1000).collect())}
+    assert ("Customer 05", "Customer 05") in pairs
+    shared = {tuple(x)[:2] for x in affinity.co_buyers(t, shared_only=True, limit=None).collect()}
+    assert ("Customer 05", "Customer 05") not in shared
+
+
+def test_names_merge_products_but_not_customers(spark):
+    def change(r):
+        r["products"][4] = (5, "Product 04", 3, D("99.99"), 40, 3)  # product 5 renamed, moved to category 3
+        r["customers"][1] = (2, "Customer 09", "x@example.test", "5550002", "2 Test Street", dt.date(2024, 2, 20))
+
+    t = variant(spark, change)
+    sales = {(r[0], r[1]): r for r in revenue.product_sales(t).collect()}
+    assert sales[("Product 04", "Category 03")]["total_quantity_sold"] == 2
+    spend = customers.customer_spending(t).collect()
+    assert len([r for r in spend if r["name"] == "Customer 09"]) == 2
+
+
+def test_leap_day_as_of_and_later_registration(spark):
+    def change(r):
+        r["customers"][0] = (1, "Customer 01", None, None, None, dt.date(2023, 2, 28))
+        r["customers"][1] = (2, "Customer 02", None, None, None, dt.date(2023, 2, 27))
+        r["customers"][2] = (3, "Customer 03", None, None, None, dt.date(2025, 1, 1))
+
+    t = variant(spark, change)
+    ids = {r["customer_id"] for r in customers.recent_customers(t, as_of="2024-02-29").collect()}
+    assert 1 in ids and 2 not in ids and 3 in ids
+
+
+def test_stock_boundaries(spark):
+    stocks = [None, 59, 60, 69, 70]
+
+    def change(r):
+        r["products"][:] = [(i, f"P{i}", 1, D("1.00"), s, 1) for i, s in enumerate(stocks, start=1)]
+
+    t = variant(spark, change)
+    reorder = {r["product_name"]: r["reorder_quantity"] for r in inventory.reorder_quantities(t).collect()}
+    assert [reorder[f"P{i}"] for i in range(1, 6)] == [None, 1, 0, 0, 0]
+    status = {r["product_name"]: r["stock_status"] for r in inventory.stock_status(t).collect()}
+    assert [status[f"P{i}"] for i in range(1, 6)] == ["Reorder Needed"] * 4 + ["Sufficient Stock"]
+
+
+def test_total_stock_empty_and_all_null(spark):
+    assert inventory.total_stock(variant(spark, lambda r: r["products"].clear())).first()[0] is None
+
+    def nulls(r):
+        r["products"][:] = [(p[0], p[1], p[2], p[3], None, p[5]) for p in r["products"]]
+
+    assert inventory.total_stock(variant(spark, nulls)).first()[0] == 0
+
+
+def test_spending_with_null_total(spark):
+    def change(r):
+        r["shop_orders"][:] = [(1, 1, dt.date(2024, 1, 1), D("10.00")), (2, 1, dt.date(2024, 1, 2), D("20.00")),
+                               (3, 1, dt.date(2024, 1, 3), None)]
+
+    row = customers.customer_spending(variant(spark, change)).collect()[0]
+    assert (row["total_spending"], row["total_orders"], row["avg_order_value"]) == (D("30.00"), 3, D("15.000000"))
+
+
+def test_repeated_line_pairs_twice(spark):
+    def change(r):
+        r["orderdetails"][:] = [(1, 1, 1, 1, D("1.00"), ARRIVED), (2, 1, 1, 1, D("1.00"), ARRIVED),
+                                (3, 1, 2, 1, D("1.00"), ARRIVED)]
+
+    rows = [tuple(x) for x in affinity.product_pairs(variant(spark, change)).collect()]
+    assert rows == [("Product 01", "Product 02", 2)]
+
+
+def test_top_category_tie_goes_to_first_name(spark):
+    def change(r):
+        r["categories"][:] = [(1, "Zeta"), (2, "Alpha")] + r["categories"][2:]
+        r["orderdetails"][:] = [(1, 1, 1, 1, D("5.00"), ARRIVED), (2, 2, 3, 1, D("5.00"), ARRIVED)]
+
+    rows = revenue.top_revenue_category(variant(spark, change), "paid_price").collect()
+    assert [tuple(x) for x in rows] == [("Alpha", D("5.00"))]
+
+
+def test_method_case_variants(spark):
+    def change(r):
+        r["payments"][:] = [(1, 1, None, "Cash", D("1.00"), ARRIVED), (2, 2, None, " cash ", D("1.00"), ARRIVED),
+                            (3, 3, None, None, D("1.00"), ARRIVED)]
+
+    t = variant(spark, change)
+    assert {r[0]: r[1] for r in payments.payment_method_usage(t).collect()} == {"Cash": 1, " cash ": 1, None: 1}
+    assert {r[0]: r[1] for r in payments.payment_method_usage_ci(t).collect()} == {"cash": 2, None: 1}
+
+
+def test_share_with_zero_totals_is_null(spark):
+    def change(r):
+        r["shop_orders"][:] = [(o[0], o[1], o[2], D("0.00")) for o in r["shop_orders"]]
+
+    rows = revenue.category_sales_share(variant(spark, change)).collect()
+    assert rows and all(r["percentage_contribution"] is None for r in rows)
+
+
+def test_price_bounds_inclusive(spark):
+    prices = ["9.99", "10.00", "100.00", "100.01", None]
+
+    def change(r):
+        r["products"][:] = [(i, f"P{i}", 1, D(p) if p else None, 1, 1) for i, p in enumerate(prices, start=1)]
+
+    names = {r[0] for r in catalog.products_in_price_range(variant(spark, change)).collect()}
+    assert names == {"P2", "P3"}
+
+
+def test_unpaid_and_twice_paid_orders(spark):
+    def change(r):
+        r["payments"][:] = [p for p in r["payments"] if p[1] != 4]
+        r["payments"].append((11, 5, dt.date(2024, 5, 1), "Cash", D("1.00"), ARRIVED))
+
+    rows = payments.orders_with_payments(variant(spark, change)).collect()
+    assert [(r["payment_method"], r["amount"]) for r in rows if r["order_id"] == 4] == [(None, None)]
+    assert len([r for r in rows if r["order_id"] == 5]) == 2
+
+
+def test_customer_without_orders_absent_from_spending_and_churn(spark):
+    t = variant(spark, lambda r: r["shop_orders"].__setitem__(slice(0, None), r["shop_orders"][1:]))
+    assert 1 not in {r[0] for r in customers.customer_spending(t).collect()}
+    assert 1 not in {r[0] for r in customers.churn_risk(t, as_of="2030-01-01").collect()}
+    assert {r[0] for r in customers.customers_without_orders(t).collect()} == {1}
+
+
+def test_cheapest_without_supplier_is_empty(spark):
+    def change(r):
+        r["products"][6] = (7, "Product 07", 6, D("12.99"), 200, None)
+
+    assert catalog.cheapest_product_suppliers(variant(spark, change)).count() == 0
