@@ -31,7 +31,7 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.at(spark, data_dir)
 
 
-# The reports of the shop's original batch.
+# The twenty standard reports.
 def customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.customer_payments(_t(spark, data_dir))
 
@@ -112,7 +112,7 @@ def top_revenue_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_revenue_category(_t(spark, data_dir), "order_total")
 
 
-# Corrected variants of the original reports.
+# Corrected variants of the standard reports.
 def annual_category_revenue_paid_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.annual_category_revenue(_t(spark, data_dir), "paid_price")
 

@@ -75,7 +75,7 @@ def co_buyers(t: Tables, shared_only: bool = False, limit: int | None = 10) -> D
 
     Default: every name pair whose customers bought a common product in two different
     orders (a repeat buyer pairs with their own name; pairs go both ways), crossed with
-    every distinct product name, as the shop's original report computed it.
+    every distinct product name, as the standard report defines it.
     ``shared_only``: pairs of different customers (lower id first) with the product
     they both bought. With ``limit=None`` the shared-only form returns every triple.
     """

@@ -23,7 +23,7 @@ from tillroll.sources import Tables
 
 Report = Callable[[Tables, dt.date], DataFrame]
 
-# The shop's twenty reports in their original order, with titles and defaults.
+# The twenty standard reports in batch order, with titles and default parameters.
 REPORTS: dict[str, tuple[str, Report]] = {
     "customer_payments": ("Customer payments listed alphabetically", lambda t, d: payments.customer_payments(t)),
     "recent_customers": ("Customers who registered within the past year", lambda t, d: customers.recent_customers(t, d)),

@@ -2,7 +2,7 @@
 unpaid and late payments, and order reconciliation.
 
 Reports that read payments "as given" count replays and corrections each time, as
-the shop's original reports did; the others first keep the latest version of each
+the standard reports define them; the others first keep the latest version of each
 payment (one shuffle on payment_id).
 """
 

@@ -2,7 +2,7 @@
 the top category, plus monthly, daily and per-category rankings.
 
 Two valuation bases exist. ``basis="order_total"`` repeats the order header's total on
-every joined order line, as the shop's original reports did, so an order with k lines
+every joined order line, as the standard reports define it, so an order with k lines
 counts k times. ``basis="paid_price"`` values each line at quantity x price paid.
 
 Plan shape: order lines are first aggregated per product_id (after the order join
