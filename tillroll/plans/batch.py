@@ -14,7 +14,8 @@ import traceback
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans import affinity, catalog, customers, inventory, load, payments, revenue
@@ -75,12 +76,11 @@ ORDER BY year
 
 
 def _run_one(t: Tables, name: str, report: Report, as_of: dt.date, out: str) -> tuple:
-    spark_path = f"{out.rstrip('/')}/{name}"
+    path = f"{out.rstrip('/')}/{name}"
     try:
-        df = report(t, as_of)
-        df.write.mode("overwrite").parquet(spark_path)
-        count = df.sparkSession.read.parquet(spark_path).count()
-        return (name, count, None)
+        rows = Observation(f"report_{name}")
+        report(t, as_of).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        return (name, rows.get["n"], None)
     except Exception as exc:
         return (name, None, "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000])
 
@@ -91,7 +91,7 @@ def run_reports(
     out: str,
     names: list[str] | None = None,
     as_of: dt.date | str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Run the named reports (all twenty by default) with one as-of date, write each to
     ``out/<name>`` and return report_name, row_count, error in report order."""

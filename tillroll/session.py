@@ -32,8 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     return base
 
 
+# Version of the on-disk layout of job folders (tables, checkpoints, stream state). A
+# change of layout gets a new number, so a job never resumes from state it cannot read.
+LAYOUT_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input, so that a rerun replaces its output."""
+    """A stable folder for one job over one input, so that a rerun replaces its output
+    and a stream resumes from its checkpoint."""
     root = shared_root(spark)
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root}/tillroll/{job}/{tag}"
+    return f"{root}/tillroll/layout{LAYOUT_VERSION}/{job}/{tag}"
