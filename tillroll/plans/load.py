@@ -1,11 +1,11 @@
 """Loading the raw extracts into typed target tables, appending batches and merging
 corrections.
 
-The shop database enforced NOT NULL, lengths, foreign keys and unique keys on insert;
-Parquet enforces none of them, so each load runs the checks as DataFrame operators
-before writing. Rows are classified once (written, rejected with a reason, or a
-duplicate key), the classification is persisted, and the target table, the rejects
-table and the status counts are all taken from it.
+A relational database enforces NOT NULL, lengths, foreign keys and unique keys on
+insert; Parquet enforces none of them, so each load runs the checks as DataFrame
+operators before writing. Rows are checked once, the checked rows are persisted, and
+the rejects table (with reasons), the target table (one row per key) and the status
+counts are all taken from them.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.conform import reject_reason
-from tillroll.operators.dedup import earliest_per_key, latest_per_key
+from tillroll.operators.dedup import earliest_per_key, first_per_key, latest_per_key
 from tillroll.schema import LOAD_ORDER, PAYMENTS, SPECS, TableSpec
 from tillroll.sources import versioned
 from tillroll.sources.tables import check_stored_types, table_path
@@ -51,13 +51,9 @@ class TableLoad:
         return (self.table_name, self.rows_read, self.rows_rejected, self.rows_duplicate, self.rows_written, self.error)
 
 
-def _classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add ``status`` (written / rejected / duplicate) and ``reject_reason``.
-
-    Order of checks: target schema rules, then foreign keys against the rows written
-    for each parent, then one row per key (the earliest arrival; ties among identical
-    copies are broken by all columns, so the choice is repeatable).
-    """
+def _mark(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """Add ``reject_reason``: the first target-schema rule the row breaks, else the first
+    foreign key that names no row written for its parent, else NULL."""
     marked = raw.withColumn("reject_reason", reject_reason(spec))
     for i, fk in enumerate(spec.foreign_keys):
         keys = parents[fk.parent].select(F.col(fk.parent_key).alias(f"_pk{i}")).where(f"_pk{i} IS NOT NULL")
@@ -67,19 +63,17 @@ def _classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) ->
             "reject_reason",
             F.coalesce(F.col("reject_reason"), F.when(orphan, F.lit(f"orphan:{fk.column}"))),
         ).drop(f"_pk{i}")
+    return marked
+
+
+def _first_per_key(valid: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key: the earliest arrival, ties among copies broken by all columns so
+    the choice is repeatable. ``row_number() = 1`` is limited per key before the
+    shuffle, so a key repeated on a large share of rows is thinned out map-side."""
     order = ([F.col(spec.arrival).asc_nulls_last()] if spec.arrival else []) + [
         F.col(c).asc_nulls_first() for c in spec.target_columns
     ]
-    # Rejected rows get their own rank group so they never count as a key's first row.
-    rank = F.row_number().over(
-        Window.partitionBy(F.col(spec.key), F.col("reject_reason").isNull()).orderBy(*order)
-    )
-    status = (
-        F.when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
-        .when(F.col("_rank") > 1, F.lit("duplicate"))
-        .otherwise(F.lit("written"))
-    )
-    return marked.withColumn("_rank", rank).withColumn("status", status).drop("_rank")
+    return first_per_key(valid, spec.key, order)
 
 
 def target_path(target_root: str, name: str) -> str:
@@ -93,38 +87,35 @@ def rejects_path(target_root: str, name: str) -> str:
 def load_table(
     spark: SparkSession, raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], target_root: str
 ) -> TableLoad:
-    """Classify, write the target table and its rejects, and count.
+    """Check, write the rejected rows and the target table, and count.
 
-    The classification is persisted so both writes read it once, and the counts are
-    observed while the target table is written, so no extra pass is needed.
+    The checked rows are persisted so both writes read them once. Counts are observed
+    while writing: rows read and rejected on the rejects write, rows written on the
+    target write; the rest were repeated keys.
     """
-    classified = _classify(raw, spec, parents).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = Observation(f"load_{spec.name}")
-    status = F.col("status")
+    marked = _mark(raw, spec, parents).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = Observation(f"read_{spec.name}")
+    kept = Observation(f"written_{spec.name}")
+    bad = F.col("reject_reason").isNotNull()
     try:
         (
-            classified.observe(
-                counts,
-                F.count(F.lit(1)).alias("read"),
-                F.count(F.when(status == "rejected", 1)).alias("rejected"),
-                F.count(F.when(status == "duplicate", 1)).alias("duplicate"),
-            )
-            .where(status == "written")
-            .select(*spec.target_columns)
+            marked.observe(seen, F.count(F.lit(1)).alias("read"), F.count(F.when(bad, 1)).alias("rejected"))
+            .where(bad)
             .write.mode("overwrite")
-            .parquet(target_path(target_root, spec.name))
+            .parquet(rejects_path(target_root, spec.name))
         )
+        valid = marked.where(~bad).drop("reject_reason")
         (
-            classified.where(status != "written")
-            .withColumn("reject_reason", F.coalesce(F.col("reject_reason"), F.lit(f"duplicate:{spec.key}")))
+            _first_per_key(valid, spec)
+            .observe(kept, F.count(F.lit(1)).alias("written"))
+            .select(*spec.target_columns)
             .write.mode("overwrite")
-            .parquet(rejects_path(target_root, spec.name))
+            .parquet(target_path(target_root, spec.name))
         )
     finally:
-        classified.unpersist()
-    got = counts.get
-    read, rejected, duplicate = got["read"], got["rejected"], got["duplicate"]
-    return TableLoad(spec.name, read, rejected, duplicate, read - rejected - duplicate)
+        marked.unpersist()
+    read, rejected, written = seen.get["read"], seen.get["rejected"], kept.get["written"]
+    return TableLoad(spec.name, read, rejected, read - rejected - written, written)
 
 
 def _load_levels() -> list[list[TableSpec]]:
