@@ -45,8 +45,31 @@ def ceil_div(numerator: Column, denominator: int) -> Column:
 def percent_of(numerator: Column, denominator: Column) -> Column:
     """100 x numerator / denominator as decimal(38,6), rounded half up once.
 
-    NULL when the denominator is 0 or NULL. The numerator is widened to
-    decimal(38,2) so that Spark's decimal division lands on scale 6 directly.
+    Both are whole amounts in one unit (such as cents). NULL when the denominator is 0
+    or NULL. Both sides are widened to decimal(38,0), so Spark's decimal division lands
+    on scale 6 directly instead of rounding twice.
     """
-    scaled = (numerator * F.lit(100)).cast("decimal(38,2)")
-    return F.try_divide(scaled, denominator).cast("decimal(38,6)")
+    scaled = numerator.cast("decimal(38,0)") * F.lit(100)
+    return F.try_divide(scaled, denominator.cast("decimal(38,0)")).cast("decimal(38,6)")
+
+
+def cents(col: str | Column) -> Column:
+    """A money value (scale 2) as a whole number of cents (bigint); NULL stays NULL.
+
+    Sums of money are taken in cents: a decimal sum wider than 18 digits runs on
+    arbitrary-precision arithmetic, a bigint sum on plain longs. ANSI mode raises on
+    overflow rather than wrapping.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return (c * F.lit(100)).cast("bigint")
+
+
+def line_cents(quantity: str = "quantity", price: str = "price_at_purchase") -> Column:
+    """quantity x price of one order line in cents; NULL when either is NULL."""
+    return F.col(quantity).cast("bigint") * cents(price)
+
+
+def from_cents(col: str | Column, precision: int = 31) -> Column:
+    """Cents back to money as decimal(precision, 2), exactly."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (c.cast("decimal(38,0)") / F.lit(100)).cast(f"decimal({precision},2)")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import as_date, normalized_text
+from tillroll.functions import as_date, cents, from_cents, normalized_text
 from tillroll.operators import latest_payments
 from tillroll.sources import Tables
 
@@ -32,7 +32,7 @@ def customer_spending(t: Tables) -> DataFrame:
     """customer_id, name, total_spending, total_orders, avg_order_value for customers
     with orders, highest spend first (NULL last). Customers sharing a name stay apart."""
     per_customer = t.shop_orders.groupBy("customer_id").agg(
-        F.sum("total_amount").alias("total_spending"),
+        from_cents(F.sum(cents("total_amount")), 20).alias("total_spending"),
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("total_amount").alias("avg_order_value"),
     )
@@ -85,7 +85,7 @@ def customer_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame
     orders = t.shop_orders
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.sum("total_amount").cast("decimal(20,2)").alias("total_spending"),
+        from_cents(F.sum(cents("total_amount")), 20).alias("total_spending"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -93,10 +93,10 @@ def customer_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame
         latest_payments(t.payments)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum("amount").alias("paid"))
+        .agg(F.sum(cents("amount")).alias("paid"))
         .join(orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id")
-        .agg(F.sum("paid").cast("decimal(20,2)").alias("total_paid"))
+        .agg(from_cents(F.sum("paid"), 20).alias("total_paid"))
     )
     return (
         t.customers.select("customer_id", "name")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import line_revenue, normalized_text
+from tillroll.functions import cents, from_cents, line_cents, normalized_text
 from tillroll.operators import latest_payments, unique_lines
 from tillroll.sources import Tables
 
@@ -85,7 +85,7 @@ def payment_method_by_year(t: Tables) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("payments"),
-            F.sum("amount").cast("decimal(20,2)").alias("amount"),
+            from_cents(F.sum(cents("amount")), 20).alias("amount"),
         )
     )
 
@@ -100,7 +100,7 @@ def order_reconciliation(t: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.sum(line_revenue()).cast("decimal(31,2)").alias("lines_total"),
+            from_cents(F.sum(line_cents())).alias("lines_total"),
         )
     )
     pays = (
@@ -109,7 +109,7 @@ def order_reconciliation(t: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("payment_count"),
-            F.sum("amount").cast("decimal(20,2)").alias("paid_total"),
+            from_cents(F.sum(cents("amount")), 20).alias("paid_total"),
         )
     )
     joined = (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import line_revenue, percent_of
+from tillroll.functions import cents, from_cents, line_cents, percent_of
 from tillroll.operators import unique_lines
 from tillroll.sources import Tables
 
@@ -40,12 +40,13 @@ def _order_years(t: Tables) -> DataFrame:
 
 
 def _product_amounts(t: Tables, basis: str, by_year: bool) -> DataFrame:
-    """Per product_id (and year): the amount each basis assigns to its joined lines."""
+    """Per product_id (and year): the amount in cents each basis assigns to its joined
+    lines."""
     lines = t.orderdetails.select("order_id", "product_id", "quantity", "price_at_purchase")
     if basis == "order_total" or by_year:
         lines = lines.join(_order_years(t), "order_id")
     keys = ["product_id"] + ([F.year("order_date").alias("year")] if by_year else [])
-    amount = F.col("total_amount") if basis == "order_total" else line_revenue()
+    amount = cents("total_amount") if basis == "order_total" else line_cents()
     return lines.groupBy(*keys).agg(F.sum(amount).alias("amount"))
 
 
@@ -64,11 +65,11 @@ def annual_category_revenue(t: Tables, basis: str = "order_total") -> DataFrame:
     for its year either way, and a NULL order date gives a NULL year.
     """
     _check_basis(basis)
-    out_type = "decimal(20,2)" if basis == "order_total" else "decimal(31,2)"
+    precision = 20 if basis == "order_total" else 31
     return _category_amounts(t, basis, by_year=True).select(
         "category_name",
         F.col("year").cast("int"),
-        F.col("amount").cast(out_type).alias("annual_revenue"),
+        from_cents("amount", precision).alias("annual_revenue"),
     )
 
 
@@ -82,10 +83,8 @@ def category_sales_share(t: Tables, basis: str = "order_total") -> DataFrame:
     _check_basis(basis)
     num = _category_amounts(t, basis, by_year=False)
     if basis == "order_total":
-        denominator = t.shop_orders.agg(F.sum("total_amount")).scalar()
-        num = num.withColumn("amount", F.col("amount").cast("decimal(20,2)"))
+        denominator = t.shop_orders.agg(F.sum(cents("total_amount"))).scalar()
     else:
-        num = num.withColumn("amount", F.col("amount").cast("decimal(31,2)"))
         # One row per category name: a bounded set, so one task may total it.
         denominator = F.sum("amount").over(Window.partitionBy())
     return num.select(
@@ -97,12 +96,12 @@ def top_revenue_category(t: Tables, basis: str = "order_total", n: int = 1) -> D
     """The n category names with the highest all-time revenue; ties go to the smaller
     name in code-point order, NULL totals rank last."""
     _check_basis(basis)
-    out_type = "decimal(20,2)" if basis == "order_total" else "decimal(31,2)"
+    precision = 20 if basis == "order_total" else 31
     return (
         _category_amounts(t, basis, by_year=False)
-        .select("category_name", F.col("amount").cast(out_type).alias("total_revenue"))
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("category_name"))
+        .orderBy(F.desc_nulls_last("amount"), F.asc("category_name"))
         .limit(n)
+        .select("category_name", from_cents("amount", precision).alias("total_revenue"))
     )
 
 
@@ -118,16 +117,16 @@ def supplier_revenue(t: Tables, basis: str = "list_price") -> DataFrame:
     if basis == "list_price":
         per_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     else:
-        per_product = lines.groupBy("product_id").agg(F.sum(line_revenue()).alias("amount"))
+        per_product = lines.groupBy("product_id").agg(F.sum(line_cents()).alias("amount"))
     products = t.products.select("product_id", "supplier_id", "category_id", "price")
     joined = (
         per_product.join(products, "product_id")
         .join(t.suppliers.select("supplier_id", "supplier_name"), "supplier_id")
         .join(t.categories.select("category_id", "category_name"), "category_id")
     )
-    amount = F.col("price") * F.col("units") if basis == "list_price" else F.col("amount")
+    amount = cents("price") * F.col("units") if basis == "list_price" else F.col("amount")
     return joined.groupBy("supplier_name", "category_name").agg(
-        F.sum(amount).cast("decimal(31,2)").alias("total_revenue")
+        from_cents(F.sum(amount)).alias("total_revenue")
     )
 
 
@@ -136,14 +135,14 @@ def product_sales(t: Tables) -> DataFrame:
 
     Products sharing a name within one category merge; unsold products are absent."""
     per_product = t.orderdetails.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue")
+        F.sum("quantity").alias("units"), F.sum(line_cents()).alias("revenue")
     )
     return (
         per_product.join(product_categories_dim(t), "product_id")
         .groupBy("product_name", "category_name")
         .agg(
             F.sum("units").cast("bigint").alias("total_quantity_sold"),
-            F.sum("revenue").cast("decimal(31,2)").alias("total_revenue"),
+            from_cents(F.sum("revenue")).alias("total_revenue"),
         )
     )
 
@@ -164,7 +163,7 @@ def monthly_category_revenue(t: Tables) -> DataFrame:
         .join(dim, "product_id")
         .groupBy("category_id", "category_name", "month")
         .agg(
-            F.sum(line_revenue()).cast("decimal(31,2)").alias("revenue"),
+            from_cents(F.sum(line_cents())).alias("revenue"),
             F.sum("quantity").cast("bigint").alias("units"),
             F.count_distinct("order_id").alias("orders"),
         )
@@ -184,7 +183,7 @@ def daily_product_sales(t: Tables) -> DataFrame:
         .groupBy("product_id", "sale_date")
         .agg(
             F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(line_revenue()).cast("decimal(31,2)").alias("revenue"),
+            from_cents(F.sum(line_cents())).alias("revenue"),
             F.count(F.lit(1)).alias("line_count"),
         )
     )
@@ -196,7 +195,7 @@ def top_products_per_category(t: Tables, k: int = 5) -> DataFrame:
     per_product = (
         unique_lines(t.orderdetails)
         .groupBy("product_id")
-        .agg(F.sum(line_revenue()).cast("decimal(31,2)").alias("revenue"))
+        .agg(F.sum(line_cents()).alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     ranked = per_product.join(
@@ -208,7 +207,7 @@ def top_products_per_category(t: Tables, k: int = 5) -> DataFrame:
         ),
     )
     return ranked.where(F.col("rank") <= k).select(
-        "category_id", F.col("rank").cast("int"), "product_id", "product_name", "revenue"
+        "category_id", F.col("rank").cast("int"), "product_id", "product_name", from_cents("revenue").alias("revenue")
     )
 
 

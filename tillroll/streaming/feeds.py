@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions import line_revenue, normalized_text
+from tillroll.functions import from_cents, line_cents, normalized_text
 from tillroll.operators.conform import reject_reason
 from tillroll.schema import ORDERDETAILS, PAYMENTS
 from tillroll.sources import versioned
@@ -160,16 +160,16 @@ def run_daily_revenue_late(
     due = F.col("order_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(late_after_days))
     late = F.col("ingested_at") >= due
     daily = joined.groupBy("order_date").agg(
-        F.sum(F.when(~late, line_revenue())).alias("on_time"),
-        F.sum(F.when(late, line_revenue())).alias("late"),
+        F.sum(F.when(~late, line_cents())).alias("on_time"),
+        F.sum(F.when(late, line_cents())).alias("late"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
         out = batch.select(
             "order_date",
-            F.coalesce("on_time", F.lit(0)).cast("decimal(31,2)").alias("on_time_revenue"),
-            F.coalesce("late", F.lit(0)).cast("decimal(31,2)").alias("late_revenue"),
+            from_cents(F.coalesce("on_time", F.lit(0))).alias("on_time_revenue"),
+            from_cents(F.coalesce("late", F.lit(0))).alias("late_revenue"),
             "line_count",
         )
         versioned.commit(out, table_root)
