@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import basket_count, basket_items, connected_components, item_support, pair_support
+from tillroll.session import shared_root
 from tillroll.sources import Tables
 
 
@@ -65,6 +66,13 @@ def _product_buyers(t: Tables) -> DataFrame:
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, so that plans
+    using it several times do not recompute it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _sorted_first(df: DataFrame, cols: list[str], limit: int) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_first(c) for c in cols]).limit(limit)
 
@@ -92,7 +100,8 @@ def _co_buyers_crossed(t: Tables, limit: int) -> DataFrame:
     by_name = buyers.groupBy("product_id", "name").agg(F.sum("orders").alias("orders"))
     # Names per product by aggregation, not a window, so a hot product is not one task.
     names = by_name.groupBy("product_id").agg(F.count(F.lit(1)).alias("names"))
-    by_name = by_name.join(names, "product_id")
+    # Read by every branch below: written once to the shared checkpoint folder.
+    by_name = _materialize(by_name.join(names, "product_id"))
     # A name has a partner through p if p has another buyer name, or two orders of its own.
     eligible = by_name.where((F.col("names") >= 2) | (F.col("orders") >= 2))
     first_names = _sorted_first(eligible.select("name").distinct(), ["name"], limit)
@@ -124,7 +133,7 @@ def _co_buyers_shared(t: Tables, limit: int | None) -> DataFrame:
         .join(t.customers.select("customer_id", "name"), "customer_id")
     )
     # Per (product, name): the smallest and largest customer id with that name.
-    by_name = (
+    by_name = _materialize(
         buyers.groupBy("product_id", "name")
         .agg(F.min("customer_id").alias("min_id"), F.max("customer_id").alias("max_id"))
         .join(t.products.select("product_id", "product_name"), "product_id")
