@@ -336,3 +336,13 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.product_recommendations(_t(spark, data_dir), k=10)
+
+
+def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to order per product so stock covers 14 days of forecast demand."""
+    t = _t(spark, data_dir)
+    return models.reorder_plan(t, models.demand_forecast(t, history=56, horizon=28), lead_time=14)
+
+
+def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.basket_size_by_month(_t(spark, data_dir))

@@ -234,6 +234,44 @@ def category_year_growth(t: Tables) -> DataFrame:
     )
 
 
+def basket_size_by_month(t: Tables) -> DataFrame:
+    """month, baskets, lines, units, revenue, avg_lines_per_basket,
+    avg_products_per_basket, avg_basket_value per order month, for merchandising.
+
+    A basket is a dated order with at least one line; lines are deduplicated by
+    order_detail_id. Lines are first reduced to one row per order, so each month's
+    figures come from a small per-order table.
+    """
+    per_order = (
+        unique_lines(t.orderdetails)
+        .join(t.shop_orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id")
+        .groupBy("order_id", F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("product_id").alias("products"),
+            F.sum("quantity").alias("units"),
+            F.sum(line_cents()).alias("revenue"),
+        )
+    )
+    per_month = per_order.groupBy("month").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.avg("products").alias("avg_products_per_basket"),
+    )
+    return per_month.select(
+        "month",
+        "baskets",
+        F.col("lines").cast("bigint"),
+        "units",
+        from_cents("revenue").alias("revenue"),
+        (F.col("lines") / F.col("baskets")).alias("avg_lines_per_basket"),
+        "avg_products_per_basket",
+        F.round(from_cents("revenue", 38) / F.col("baskets"), 2).cast("decimal(31,2)").alias("avg_basket_value"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports above, over views named after the tables.
 ANNUAL_CATEGORY_REVENUE_SQL = """
 SELECT c.category_name, CAST(year(o.order_date) AS INTEGER) AS year,
@@ -388,3 +426,20 @@ SELECT a.category_name, a.year, a.revenue, b.revenue AS previous_revenue,
 FROM annual a JOIN annual b ON a.category_name = b.category_name AND b.year = a.year - 1
 WHERE a.year IS NOT NULL
 """
+
+BASKET_SIZE_BY_MONTH_SQL = """
+WITH lines AS (SELECT DISTINCT ON (order_detail_id) * FROM orderdetails),
+per_order AS (
+  SELECT l.order_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS lines,
+         count(DISTINCT l.product_id) AS products, sum(l.quantity) AS units,
+         sum(l.quantity * l.price_at_purchase) AS revenue
+  FROM lines l JOIN shop_orders o ON l.order_id = o.order_id
+  WHERE o.order_date IS NOT NULL
+  GROUP BY 1, 2)
+SELECT month, count(*) AS baskets, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(31,2)) AS revenue,
+       sum(lines) / count(*) AS avg_lines_per_basket,
+       avg(products) AS avg_products_per_basket,
+       CAST(round(sum(revenue) / count(*), 2) AS DECIMAL(31,2)) AS avg_basket_value
+FROM per_order GROUP BY 1
+"""
