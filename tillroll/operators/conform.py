@@ -59,3 +59,50 @@ def conform_rows(frames: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionAll, parts)
+
+
+# Reference SQL (DuckDB) for conform_rows over the seven tables: the first failing rule
+# in column order for every row that breaks one.
+CONFORM_ROWS_SQL = """
+SELECT * FROM (
+  SELECT 'customers' AS table_name, customer_id AS row_key,
+         CASE WHEN customer_id IS NULL THEN 'null:customer_id'
+              WHEN name IS NULL THEN 'null:name'
+              WHEN length(name) > 100 THEN 'too_long:name'
+              WHEN length(email) > 100 THEN 'too_long:email'
+              WHEN length(phone) > 15 THEN 'too_long:phone'
+              WHEN length(address) > 255 THEN 'too_long:address' END AS reject_reason
+  FROM customers
+  UNION ALL
+  SELECT 'suppliers', supplier_id,
+         CASE WHEN supplier_id IS NULL THEN 'null:supplier_id'
+              WHEN supplier_name IS NULL THEN 'null:supplier_name'
+              WHEN length(supplier_name) > 100 THEN 'too_long:supplier_name'
+              WHEN length(contact_email) > 100 THEN 'too_long:contact_email'
+              WHEN length(contact_phone) > 15 THEN 'too_long:contact_phone'
+              WHEN length(address) > 255 THEN 'too_long:address' END
+  FROM suppliers
+  UNION ALL
+  SELECT 'categories', category_id,
+         CASE WHEN category_id IS NULL THEN 'null:category_id'
+              WHEN category_name IS NULL THEN 'null:category_name'
+              WHEN length(category_name) > 100 THEN 'too_long:category_name' END
+  FROM categories
+  UNION ALL
+  SELECT 'products', product_id,
+         CASE WHEN product_id IS NULL THEN 'null:product_id'
+              WHEN product_name IS NULL THEN 'null:product_name'
+              WHEN length(product_name) > 100 THEN 'too_long:product_name' END
+  FROM products
+  UNION ALL
+  SELECT 'shop_orders', order_id, CASE WHEN order_id IS NULL THEN 'null:order_id' END FROM shop_orders
+  UNION ALL
+  SELECT 'orderdetails', order_detail_id, CASE WHEN order_detail_id IS NULL THEN 'null:order_detail_id' END
+  FROM orderdetails
+  UNION ALL
+  SELECT 'payments', payment_id,
+         CASE WHEN payment_id IS NULL THEN 'null:payment_id'
+              WHEN length(payment_method) > 50 THEN 'too_long:payment_method' END
+  FROM payments)
+WHERE reject_reason IS NOT NULL
+"""

@@ -79,3 +79,25 @@ def enforce_foreign_keys(frames: dict[str, DataFrame]) -> DataFrame:
                 )
             )
     return reduce(DataFrame.unionAll, parts)
+
+
+# Reference SQL (DuckDB) for enforce_foreign_keys over the seven tables as given.
+ENFORCE_FOREIGN_KEYS_SQL = """
+SELECT 'products' AS table_name, product_id AS row_key, 'category_id' AS fk_column, category_id AS missing_value
+FROM products WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories)
+UNION ALL
+SELECT 'products', product_id, 'supplier_id', supplier_id
+FROM products WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM suppliers)
+UNION ALL
+SELECT 'shop_orders', order_id, 'customer_id', customer_id
+FROM shop_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'orderdetails', order_detail_id, 'order_id', order_id
+FROM orderdetails WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders)
+UNION ALL
+SELECT 'orderdetails', order_detail_id, 'product_id', product_id
+FROM orderdetails WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT 'payments', payment_id, 'order_id', order_id
+FROM payments WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders)
+"""

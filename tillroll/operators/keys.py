@@ -56,3 +56,10 @@ def line_keys(lines: DataFrame) -> DataFrame:
     distinct = lines.select("order_detail_id", "ingested_at").dropDuplicates(["order_detail_id"])
     keyed = assign_keys(distinct, "line_key", ["ingested_at", "order_detail_id"])
     return keyed.select("order_detail_id", "line_key")
+
+
+# Reference SQL (DuckDB) for line_keys: each distinct line's position by arrival.
+LINE_KEYS_SQL = """
+WITH lines AS (SELECT DISTINCT order_detail_id, ingested_at FROM orderdetails)
+SELECT order_detail_id, row_number() OVER (ORDER BY ingested_at, order_detail_id) AS line_key FROM lines
+"""

@@ -258,3 +258,46 @@ __all__ = [
     "payments_from",
     "rebuild_dataset",
 ]
+
+
+# Reference SQL (DuckDB) for the counts of rebuild_dataset: schema rules, then foreign
+# keys against the keys written for each parent, then one row per key.
+REBUILD_DATASET_SQL = """
+WITH
+cat_ok AS (SELECT * FROM categories WHERE category_id IS NOT NULL AND category_name IS NOT NULL
+           AND length(category_name) <= 100),
+sup_ok AS (SELECT * FROM suppliers WHERE supplier_id IS NOT NULL AND supplier_name IS NOT NULL
+           AND length(supplier_name) <= 100 AND coalesce(length(contact_email), 0) <= 100
+           AND coalesce(length(contact_phone), 0) <= 15 AND coalesce(length(address), 0) <= 255),
+cus_ok AS (SELECT * FROM customers WHERE customer_id IS NOT NULL AND name IS NOT NULL AND length(name) <= 100
+           AND coalesce(length(email), 0) <= 100 AND coalesce(length(phone), 0) <= 15
+           AND coalesce(length(address), 0) <= 255),
+prod_ok AS (SELECT * FROM products WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+            AND length(product_name) <= 100
+            AND (category_id IS NULL OR category_id IN (SELECT category_id FROM cat_ok))
+            AND (supplier_id IS NULL OR supplier_id IN (SELECT supplier_id FROM sup_ok))),
+ord_ok AS (SELECT * FROM shop_orders WHERE order_id IS NOT NULL
+           AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM cus_ok))),
+line_ok AS (SELECT * FROM orderdetails WHERE order_detail_id IS NOT NULL
+            AND (order_id IS NULL OR order_id IN (SELECT order_id FROM ord_ok))
+            AND (product_id IS NULL OR product_id IN (SELECT product_id FROM prod_ok))),
+pay_ok AS (SELECT * FROM payments WHERE payment_id IS NOT NULL AND coalesce(length(payment_method), 0) <= 50
+           AND (order_id IS NULL OR order_id IN (SELECT order_id FROM ord_ok))),
+counts AS (
+  SELECT 'categories' AS table_name, (SELECT count(*) FROM categories) AS rows_read,
+         (SELECT count(*) FROM cat_ok) AS ok, (SELECT count(DISTINCT category_id) FROM cat_ok) AS written
+  UNION ALL SELECT 'suppliers', (SELECT count(*) FROM suppliers), (SELECT count(*) FROM sup_ok),
+         (SELECT count(DISTINCT supplier_id) FROM sup_ok)
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM customers), (SELECT count(*) FROM cus_ok),
+         (SELECT count(DISTINCT customer_id) FROM cus_ok)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM prod_ok),
+         (SELECT count(DISTINCT product_id) FROM prod_ok)
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM ord_ok),
+         (SELECT count(DISTINCT order_id) FROM ord_ok)
+  UNION ALL SELECT 'orderdetails', (SELECT count(*) FROM orderdetails), (SELECT count(*) FROM line_ok),
+         (SELECT count(DISTINCT order_detail_id) FROM line_ok)
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM payments), (SELECT count(*) FROM pay_ok),
+         (SELECT count(DISTINCT payment_id) FROM pay_ok))
+SELECT table_name, rows_read, rows_read - ok AS rows_rejected, ok - written AS rows_duplicate, written AS rows_written
+FROM counts
+"""

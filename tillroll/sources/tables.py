@@ -108,3 +108,9 @@ class Tables:
     @property
     def payments(self) -> DataFrame:
         return self.get("payments")
+
+
+# Reference SQL (DuckDB) for scan_table over products: every stored row, unchanged.
+SCAN_PRODUCTS_SQL = """
+SELECT product_id, product_name, category_id, price, stock_quantity, supplier_id FROM products
+"""
