@@ -170,3 +170,29 @@ def test_run_sql_binds_parameters(spark):
     t = Tables.of(**frames(spark, seed_rows()))
     rows = batch.run_sql(spark, t, "SELECT count(*) AS n FROM shop_orders WHERE order_date >= :d", {"d": dt.date(2024, 5, 1)}).collect()
     assert rows[0]["n"] == 3
+
+
+def test_rebuild_and_report_matches_its_parts(spark, tmp_path):
+    raw = os.path.join(data_root(), "sf0.001")
+    work = str(tmp_path / "job")
+    first = {(r["stage"], r["name"]): r for r in batch.rebuild_and_report(spark, raw, work, as_of="2025-06-30").collect()}
+    assert len(first) == 27 and all(r["error"] is None for r in first.values())
+    rebuilt = Tables.at(spark, f"{work}/tables")
+    for name in TABLE_NAMES:
+        assert first[("load", name)]["row_count"] == spark.read.parquet(f"{work}/tables/{name}.parquet").count()
+    as_of = dt.date(2025, 6, 30)
+    for name, (_, report) in batch.REPORTS.items():
+        assert first[("report", name)]["row_count"] == report(rebuilt, as_of).count(), name
+    again = {(r["stage"], r["name"]): r["row_count"] for r in batch.rebuild_and_report(spark, raw, work, as_of="2025-06-30").collect()}
+    assert again == {k: r["row_count"] for k, r in first.items()}
+
+
+def test_versioned_table_ignores_interrupted_write(spark, tmp_path):
+    root = str(tmp_path / "t")
+    versioned.commit(spark.range(3), root)
+    # A version folder without the commit marker, as a stopped write leaves it.
+    os.makedirs(os.path.join(root, "v000002"))
+    pq.write_table(pa.table({"id": [99]}), os.path.join(root, "v000002", "part-0.parquet"))
+    assert sorted(r[0] for r in versioned.read_current(spark, root).collect()) == [0, 1, 2]
+    versioned.commit(spark.range(5), root)
+    assert versioned.read_current(spark, root).count() == 5
