@@ -165,3 +165,12 @@ def test_cheapest_without_supplier_is_empty(spark):
         r["products"][6] = (7, "Product 07", 6, D("12.99"), 200, None)
 
     assert catalog.cheapest_product_suppliers(variant(spark, change)).count() == 0
+
+
+def test_method_collation_merges_case_and_accents(spark):
+    def change(r):
+        r["payments"][:] = [(1, 1, None, "Cash", D("1.00"), ARRIVED), (2, 2, None, "cash", D("1.00"), ARRIVED),
+                            (3, 3, None, "Cásh", D("1.00"), ARRIVED)]
+
+    rows = payments.payment_method_usage(variant(spark, change), collation="UNICODE_CI_AI").collect()
+    assert [r["usage_count"] for r in rows] == [3]

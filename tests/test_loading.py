@@ -196,3 +196,17 @@ def test_versioned_table_ignores_interrupted_write(spark, tmp_path):
     assert sorted(r[0] for r in versioned.read_current(spark, root).collect()) == [0, 1, 2]
     versioned.commit(spark.range(5), root)
     assert versioned.read_current(spark, root).count() == 5
+
+
+def test_append_without_keys_numbers_after_stored(spark, tmp_path):
+    f = frames(spark, seed_rows())
+    table = str(tmp_path / "payments")
+    f["payments"].select(*PAYMENTS.target_columns).write.parquet(table)
+    keyless = spark.createDataFrame(
+        [(1, None, "Cash", D("1.00"), ARRIVED + dt.timedelta(hours=2)), (2, None, "Cash", D("2.00"), ARRIVED)],
+        "order_id long, payment_date date, payment_method string, amount decimal(10,2), ingested_at timestamp_ntz",
+    )
+    status = load.append_valid_rows(spark, table, keyless, f["shop_orders"]).first()
+    assert status["rows_added"] == 2
+    stored = {r["payment_id"]: r["amount"] for r in spark.read.parquet(table).collect()}
+    assert stored[11] == D("2.00") and stored[12] == D("1.00")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.conform import reject_reason
+from tillroll.operators.keys import assign_keys
 from tillroll.operators.dedup import earliest_per_key, first_per_key, latest_per_key
 from tillroll.schema import LOAD_ORDER, PAYMENTS, SPECS, TableSpec
 from tillroll.sources import versioned
@@ -203,13 +204,19 @@ def append_valid_rows(
 
     A batch row is added when it passes the target schema rules, its foreign key is
     NULL or names a ``parent`` row, and its key is not stored yet; among added rows
-    sharing a key only the earliest arrival is kept. Stored rows are never touched,
+    sharing a key only the earliest arrival is kept. A batch without the key column
+    gets keys after the largest stored key, in arrival order. Stored rows are never touched,
     so a repeated append of the same batch adds nothing. The rows to add are
     checkpointed and counted before the write, so the counts cannot see the new rows.
     Returns one row: rows_in_batch, rows_added, rows_skipped.
     """
     (fk,) = spec.foreign_keys
     stored_keys = spark.read.schema(spec.target_struct).parquet(table).select(spec.key)
+    if spec.key not in batch.columns:
+        # A batch without keys is numbered after the stored keys in arrival order; such
+        # a batch is new rows every time, so appending it twice adds it twice.
+        start = (stored_keys.agg(F.max(spec.key)).first()[0] or 0) + 1
+        batch = assign_keys(batch, spec.key, [spec.arrival], start=start)
     parent_keys = parent.select(F.col(fk.parent_key).alias(fk.column)).where(F.col(fk.column).isNotNull())
     valid = batch.where(reject_reason(spec).isNull())
     known = valid.where(F.col(fk.column).isNull()).unionByName(valid.join(parent_keys, fk.column, "left_semi"))

@@ -41,9 +41,16 @@ def orders_with_payments(t: Tables) -> DataFrame:
     )
 
 
-def payment_method_usage(t: Tables) -> DataFrame:
-    """payment_method, usage_count per exact method value, NULL included."""
-    return t.payments.groupBy("payment_method").agg(F.count(F.lit(1)).alias("usage_count"))
+def payment_method_usage(t: Tables, collation: str | None = None) -> DataFrame:
+    """payment_method, usage_count per method value, NULL included.
+
+    Values are compared exactly by default. With ``collation`` (for example
+    ``"UNICODE_CI_AI"``, which ignores case and accents) values equal under that
+    collation form one group."""
+    method = F.col("payment_method")
+    if collation:
+        method = F.collate(method, collation).alias("payment_method")
+    return t.payments.groupBy(method).agg(F.count(F.lit(1)).alias("usage_count"))
 
 
 def payment_method_usage_ci(t: Tables) -> DataFrame:
