@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -78,7 +79,7 @@ ORDER BY year
 def _run_one(t: Tables, name: str, report: Report, as_of: dt.date, out: str) -> tuple:
     path = f"{out.rstrip('/')}/{name}"
     try:
-        rows = Observation(f"report_{name}")
+        rows = Observation(f"report_{name}_{uuid.uuid4().hex}")
         report(t, as_of).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         return (name, rows.get["n"], None)
     except Exception as exc:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -95,8 +96,9 @@ def load_table(
     target write; the rest were repeated keys.
     """
     marked = _mark(raw, spec, parents).persist(StorageLevel.MEMORY_AND_DISK)
-    seen = Observation(f"read_{spec.name}")
-    kept = Observation(f"written_{spec.name}")
+    run = uuid.uuid4().hex
+    seen = Observation(f"read_{spec.name}_{run}")
+    kept = Observation(f"written_{spec.name}_{run}")
     bad = F.col("reject_reason").isNotNull()
     try:
         (
