@@ -210,3 +210,17 @@ def test_append_without_keys_numbers_after_stored(spark, tmp_path):
     assert status["rows_added"] == 2
     stored = {r["payment_id"]: r["amount"] for r in spark.read.parquet(table).collect()}
     assert stored[11] == D("2.00") and stored[12] == D("1.00")
+
+
+def test_rebuild_numbers_keyless_feed_before_rejecting(spark, tmp_path):
+    rows = seed_rows()
+    f = frames(spark, rows)
+    # Lines arrive without keys; the third one names an unknown order.
+    lines = f["orderdetails"].drop("order_detail_id").withColumn(
+        "order_id", F.when(F.col("ingested_at") == F.lit(rows["orderdetails"][2][5]), F.lit(999)).otherwise(F.col("order_id"))
+    )
+    raw = dict(f, orderdetails=lines)
+    status = {r["table_name"]: r for r in load.rebuild_dataset(spark, "", str(tmp_path / "t"), database=None, raw_frames=raw).collect()}
+    assert status["orderdetails"]["rows_rejected"] == 1 and status["orderdetails"]["rows_written"] == 9
+    keys = sorted(r[0] for r in spark.read.parquet(str(tmp_path / "t" / "orderdetails.parquet")).select("order_detail_id").collect())
+    assert keys == [1, 2, 4, 5, 6, 7, 8, 9, 10]

@@ -121,6 +121,17 @@ def load_table(
     return TableLoad(spec.name, read, rejected, read - rejected - written, written)
 
 
+def _with_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Number a table that arrives without its key column: keys 1..n in arrival order,
+    given before any row is checked, so a rejected row never shifts later keys."""
+    if spec.key in raw.columns:
+        return raw
+    if not spec.arrival:
+        raise ValueError(f"{spec.name} has no {spec.key} column and no arrival order to number rows by")
+    keyed = assign_keys(raw, spec.key, [spec.arrival] + [c for c in raw.columns if c != spec.arrival])
+    return keyed.select(*spec.raw_columns)
+
+
 def _load_levels() -> list[list[TableSpec]]:
     """Tables grouped so that each group depends only on earlier groups."""
     levels: list[list[TableSpec]] = []
@@ -166,8 +177,13 @@ def rebuild_dataset(
                 raw = raw_frames[spec.name]
             else:
                 path = table_path(raw_root, spec.name)
-                check_stored_types(spark, path, spec)
-                raw = spark.read.schema(spec.raw_struct).parquet(path)
+                optional = (spec.key,) if spec.arrival else ()
+                stored = check_stored_types(spark, path, spec, optional)
+                struct = spec.raw_struct
+                if spec.key not in stored:
+                    struct = T.StructType([f for f in struct.fields if f.name != spec.key])
+                raw = spark.read.schema(struct).parquet(path)
+            raw = _with_keys(raw, spec)
             parents = {fk.parent: written[fk.parent] for fk in spec.foreign_keys}
             return load_table(spark, raw, spec, parents, target_root)
         except Exception as exc:

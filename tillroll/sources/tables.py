@@ -26,13 +26,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.raw_struct).parquet(table_path(root, name))
 
 
-def check_stored_types(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Raise SchemaMismatch unless every declared column is stored with its declared type.
+def check_stored_types(spark: SparkSession, path: str, spec: TableSpec, optional: tuple[str, ...] = ()) -> set[str]:
+    """Raise SchemaMismatch unless every declared column is stored with its declared type;
+    columns named in ``optional`` may be absent. Returns the stored column names.
 
     Only the Parquet footer is read; no data is scanned.
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in spec.raw_struct.fields:
+        if field.name not in stored and field.name in optional:
+            continue
         if field.name not in stored:
             raise SchemaMismatch(f"{spec.name}.{field.name}: column is missing from {path}")
         if stored[field.name] != field.dataType:
@@ -40,6 +43,7 @@ def check_stored_types(spark: SparkSession, path: str, spec: TableSpec) -> None:
                 f"{spec.name}.{field.name}: stored as {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    return set(stored)
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
