@@ -74,10 +74,10 @@ def test_payments_upsert_restart(spark, feed_dir, tmp_path):
     paths = _split_feed("payments", staging)
     root, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     _arrive(paths, feed, 1)
-    feeds.run_payments_upsert(spark, str(feed), root, ckpt, max_files=1)
+    feeds.run_payments_upsert(spark, str(feed), root, ckpt, max_files=1, compact_every=0)
     _arrive(paths, feed, PARTS)
-    feeds.run_payments_upsert(spark, str(feed), root, ckpt, max_files=2)
-    got = versioned.read_current(spark, root).select(*PAYMENTS.raw_columns)
+    feeds.run_payments_upsert(spark, str(feed), root, ckpt, max_files=1, compact_every=2)
+    got = feeds.read_payments(spark, root).select(*PAYMENTS.raw_columns)
     assert _rows(got) == _rows(latest_payments(_odd(spark, "payments")).select(*PAYMENTS.raw_columns))
 
 

@@ -285,7 +285,7 @@ def stream_ingest_orderdetails(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_folder(spark, "stream_payments_upsert", data_dir)
     feeds.run_payments_upsert(spark, table_path(data_dir, "payments"), f"{root}/table", f"{root}/checkpoint")
-    return versioned.read_current(spark, f"{root}/table", PAYMENTS.raw_struct)
+    return feeds.read_payments(spark, f"{root}/table")
 
 
 def stream_validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

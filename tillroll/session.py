@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job folders (tables, checkpoints, stream state). A
 # change of layout gets a new number, so a job never resumes from state it cannot read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

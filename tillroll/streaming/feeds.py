@@ -7,8 +7,9 @@ point neither loses nor repeats rows:
   writes that replace exactly the output of their own epoch, so a replayed epoch
   overwrites what its first attempt wrote;
 * state (keys already seen, per-day sums) lives in Spark's checkpointed state store,
-  and the latest version of each payment lives in a versioned table; nothing is held
-  in driver memory.
+  and the latest version of each payment lives in a keyed table (a compacted base plus
+  a log of later batches, see ``sources/keyed_log.py``); nothing is held in driver
+  memory.
 
 Each ``run_*`` function processes everything available (``availableNow``) and returns
 when done; the same query started with a processing-time trigger runs continuously.
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from tillroll.functions import from_cents, line_cents, normalized_text
 from tillroll.operators.conform import reject_reason
 from tillroll.schema import ORDERDETAILS, PAYMENTS
-from tillroll.sources import versioned
+from tillroll.sources import keyed_log, versioned
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -83,21 +84,39 @@ def _epoch_write(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def run_payments_upsert(
-    spark: SparkSession, feed: str, table_root: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    feed: str,
+    table_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    compact_every: int = 10,
 ) -> None:
-    """Keep one row per payment_id, its latest version by ingested_at, in the versioned
-    table at ``table_root``. Each micro-batch is merged and committed as one version;
-    a replayed batch merges to the same rows."""
-    from tillroll.plans.load import merge_payment_corrections
+    """Keep one row per payment_id, its latest version by ingested_at, in the keyed table
+    at ``table_root`` (read it with ``read_payments``). Each micro-batch appends its rows
+    as one log partition, so a batch costs O(batch); every ``compact_every`` batches,
+    and when the feed is drained, the log is folded into a new base version."""
+    _run_keyed_upsert(spark, read_feed(spark, feed, PAYMENTS.raw_struct, max_files), table_root, checkpoint,
+                      "payments_upsert", compact_every)
+
+
+def read_payments(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The upserted payments: the latest version of every payment_id."""
+    return keyed_log.read_latest(spark, table_root, "payment_id", "ingested_at", PAYMENTS.raw_struct)
+
 
-    cols = PAYMENTS.raw_columns
+def _run_keyed_upsert(spark, stream: DataFrame, table_root: str, checkpoint: str, name: str, compact_every: int) -> None:
+    last = {"epoch": -1}
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_payment_corrections(batch.sparkSession, table_root, batch.select(*cols))
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        keyed_log.append_batch(batch, table_root, epoch, "payment_id", "ingested_at")
+        last["epoch"] = epoch
+        if compact_every and (epoch + 1) % compact_every == 0:
+            keyed_log.compact(batch.sparkSession, table_root, "payment_id", "ingested_at", epoch)
 
-    feed_df = read_feed(spark, feed, PAYMENTS.raw_struct, max_files)
-    writer = feed_df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    _run(writer, "payments_upsert")
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    _run(writer, name)
+    if last["epoch"] >= 0:
+        keyed_log.compact(spark, table_root, "payment_id", "ingested_at", last["epoch"])
 
 
 def run_validate_payments(
@@ -179,30 +198,30 @@ def run_daily_revenue_late(
 
 
 def run_payment_method_usage(
-    spark: SparkSession, feed: str, table_root: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    feed: str,
+    table_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    compact_every: int = 10,
 ) -> None:
     """Running count of payments per normalized method; each payment_id counts once,
     under the method of its latest version, so a correction moves it.
 
-    Each micro-batch merges its payments into a versioned table holding the latest
-    (method, arrival) of every payment and commits it as one version; a replayed batch
-    merges to the same rows. ``read_method_counts`` counts that table per method.
+    The latest (method, arrival) of every payment is kept as a keyed table: each
+    micro-batch appends one log partition (a replayed batch rewrites the same one), and
+    the log is folded into a base every ``compact_every`` batches. ``read_method_counts``
+    counts that table per method.
     """
-    from tillroll.plans.load import merge_payment_corrections
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_payment_corrections(batch.sparkSession, table_root, batch)
-
     payments = read_feed(spark, feed, PAYMENTS.raw_struct, max_files).select(
         "payment_id", normalized_text("payment_method").alias("payment_method"), "ingested_at"
     )
-    writer = payments.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    _run(writer, "payment_method_usage")
+    _run_keyed_upsert(spark, payments, table_root, checkpoint, "payment_method_usage", compact_every)
 
 
 def read_method_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """payment_method, payment_count from the table of run_payment_method_usage."""
-    current = versioned.read_current(spark, table_root)
+    current = keyed_log.read_latest(spark, table_root, "payment_id", "ingested_at")
     if current is None:
         return spark.createDataFrame([], "payment_method string, payment_count bigint")
     return current.groupBy("payment_method").agg(F.count(F.lit(1)).alias("payment_count"))
