@@ -194,3 +194,10 @@ def test_approx_quantiles_rank_error(spark):
             share = sum(v <= got[y][col] for v in values) / len(values)
             assert abs(share - q) <= 0.01
             assert got[y][col] in values
+
+
+def test_itemsets_on_fewer_baskets_than_the_threshold(spark):
+    lines = [(1, 1, 1, 1, D("1.00"), ARRIVED), (2, 1, 2, 1, D("1.00"), ARRIVED)]
+    t = Tables.of(orderdetails=spark.createDataFrame(lines, SPECS["orderdetails"].raw_struct))
+    assert affinity.frequent_itemsets(t).count() == 0
+    assert affinity.association_rules(t).count() == 0

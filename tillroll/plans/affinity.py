@@ -179,7 +179,8 @@ def fit_itemsets(t: Tables, share: float = 0.001, floor: int = 2, min_confidence
     baskets = _baskets(t)
     n = baskets.count()
     min_count = min_support_count(n, share, floor)
-    if n == 0:
+    if n < min_count:
+        # Fewer baskets than the threshold: no itemset can be frequent.
         return None, n, min_count
     model = FPGrowth(
         itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=min_confidence
