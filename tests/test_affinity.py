@@ -72,10 +72,12 @@ def test_co_buyers_match_brute_force(spark, seed, shared_only):
 
 
 def baskets_of(rows):
-    b = defaultdict(set)
+    b = {}
     for l in rows["orderdetails"]:
-        if l[1] is not None and l[2] is not None:
-            b[l[1]].add(l[2])
+        if l[1] is not None:
+            items = b.setdefault(l[1], set())
+            if l[2] is not None:
+                items.add(l[2])
     return list(b.values())
 
 
@@ -96,6 +98,9 @@ def basket_shop(spark, seed=3, orders=300, products=12):
             p = min(products, int(rnd.expovariate(0.35)) + 1)
             lines.append((len(lines) + 1, o, p, 1, D("1.00"), ARRIVED))
     lines.append((len(lines) + 1, None, 1, 1, D("1.00"), ARRIVED))
+    # Orders whose only lines lack a product: empty baskets that still count.
+    for o in range(orders + 1, orders + 4):
+        lines.append((len(lines) + 1, o, None, 1, D("1.00"), ARRIVED))
     rows = {"orderdetails": lines}
     return Tables.of(orderdetails=spark.createDataFrame(lines, SPECS["orderdetails"].raw_struct)), rows
 

@@ -22,11 +22,9 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 
 def basket_count(lines: DataFrame) -> DataFrame:
-    """One row, one column ``n``: the number of baskets (non-NULL order ids with a product)."""
-    return (
-        lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .agg(F.count_distinct("order_id").alias("n"))
-    )
+    """One row, one column ``n``: the number of baskets, one per non-NULL order_id on the
+    lines (an order whose lines all lack a product is an empty basket)."""
+    return lines.where(F.col("order_id").isNotNull()).agg(F.count_distinct("order_id").alias("n"))
 
 
 def item_support(items: DataFrame) -> DataFrame:

@@ -162,8 +162,13 @@ def _co_buyers_shared(t: Tables, limit: int | None) -> DataFrame:
 
 
 def _baskets(t: Tables) -> DataFrame:
-    """(order_id, items): the distinct products of each basket as an array."""
-    return basket_items(t.orderdetails).groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    """(order_id, items): the distinct non-NULL products of each non-NULL order_id as an
+    array; an order whose lines all lack a product is an empty basket and still counts."""
+    return (
+        t.orderdetails.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("items"))
+    )
 
 
 def min_support_count(baskets: int, share: float = 0.001, floor: int = 2) -> int:
@@ -299,7 +304,7 @@ APPROX_FREQUENT_PRODUCT_PAIRS_SQL = """
 WITH items AS (
   SELECT DISTINCT order_id, product_id FROM orderdetails
   WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
-n AS (SELECT count(DISTINCT order_id) AS n FROM items)
+n AS (SELECT count(DISTINCT order_id) AS n FROM orderdetails WHERE order_id IS NOT NULL)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2
