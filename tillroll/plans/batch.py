@@ -49,6 +49,9 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "top_revenue_category": ("The category with the highest revenue", lambda t, d: revenue.top_revenue_category(t)),
 }
 
+# Reports with the most stages, started first in a batch.
+HEAVY_REPORTS = ("co_buyers", "product_pairs", "category_sales_share", "annual_category_revenue", "customer_payments")
+
 REPORT_STATUS_SCHEMA = T.StructType(
     [
         T.StructField("report_name", T.StringType()),
@@ -104,9 +107,12 @@ def run_reports(
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
+    # The batch takes as long as its slowest report, so the heaviest start first; the
+    # status rows keep report order.
+    order = sorted(chosen, key=lambda n: (n not in HEAVY_REPORTS, chosen.index(n)))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(_run_one, t, n, REPORTS[n][1], as_of, out) for n in chosen]
-        rows = [f.result() for f in futures]
+        futures = {n: pool.submit(_run_one, t, n, REPORTS[n][1], as_of, out) for n in order}
+        rows = [futures[n].result() for n in chosen]
     return spark.createDataFrame(rows, REPORT_STATUS_SCHEMA)
 
 
