@@ -27,26 +27,26 @@ Report = Callable[[Tables, dt.date], DataFrame]
 
 # The twenty standard reports in batch order, with titles and default parameters.
 REPORTS: dict[str, tuple[str, Report]] = {
-    "customer_payments": ("Customer payments listed alphabetically", lambda t, d: payments.customer_payments(t)),
-    "recent_customers": ("Customers who registered within the past year", lambda t, d: customers.recent_customers(t, d)),
-    "orders_with_payments": ("Orders and payment details", lambda t, d: payments.orders_with_payments(t)),
-    "products_in_price_range": ("Products priced between $10 and $100", lambda t, d: catalog.products_in_price_range(t)),
-    "product_categories": ("Products and their category names", lambda t, d: catalog.product_categories(t)),
-    "total_stock": ("Total quantity of all products in stock", lambda t, d: inventory.total_stock(t)),
-    "stock_value_by_category": ("Total value of unsold stock for each category", lambda t, d: inventory.stock_value_by_category(t)),
-    "annual_category_revenue": ("Annual revenue for each product category", lambda t, d: revenue.annual_category_revenue(t)),
-    "customer_spending": ("Customers by total spending, average order value and number of orders", lambda t, d: customers.customer_spending(t)),
-    "churn_risk": ("Customers at risk of churn", lambda t, d: customers.churn_risk(t, d)),
-    "reorder_quantities": ("Stock reorder quantities", lambda t, d: inventory.reorder_quantities(t)),
-    "product_pairs": ("Products frequently bought together", lambda t, d: affinity.product_pairs(t)),
-    "stock_status": ("Reorder points based on sales trends", lambda t, d: inventory.stock_status(t)),
-    "supplier_revenue": ("Revenue contribution by supplier", lambda t, d: revenue.supplier_revenue(t)),
-    "co_buyers": ("Customers who ordered the same product", lambda t, d: affinity.co_buyers(t)),
-    "category_sales_share": ("Category contribution to sales revenue", lambda t, d: revenue.category_sales_share(t)),
-    "payment_method_usage": ("The most popular payment methods", lambda t, d: payments.payment_method_usage(t)),
-    "product_sales": ("Sales report for each product", lambda t, d: revenue.product_sales(t)),
-    "cheapest_product_suppliers": ("Suppliers with the lowest priced products", lambda t, d: catalog.cheapest_product_suppliers(t)),
-    "top_revenue_category": ("The category with the highest revenue", lambda t, d: revenue.top_revenue_category(t)),
+    "customer_payments": ("Every payment with the paying customer, by name", lambda t, d: payments.customer_payments(t)),
+    "recent_customers": ("Sign-ups of the last year", lambda t, d: customers.recent_customers(t, d)),
+    "orders_with_payments": ("Orders next to the payments made for them", lambda t, d: payments.orders_with_payments(t)),
+    "products_in_price_range": ("Catalogue items in a list-price band", lambda t, d: catalog.products_in_price_range(t)),
+    "product_categories": ("Catalogue items with their category", lambda t, d: catalog.product_categories(t)),
+    "total_stock": ("Units on hand across the catalogue", lambda t, d: inventory.total_stock(t)),
+    "stock_value_by_category": ("Value of units on hand per category", lambda t, d: inventory.stock_value_by_category(t)),
+    "annual_category_revenue": ("Yearly order value per category", lambda t, d: revenue.annual_category_revenue(t)),
+    "customer_spending": ("Spend, order count and average order per customer", lambda t, d: customers.customer_spending(t)),
+    "churn_risk": ("Customers with no recent order", lambda t, d: customers.churn_risk(t, d)),
+    "reorder_quantities": ("Units to order to reach the stock target", lambda t, d: inventory.reorder_quantities(t)),
+    "product_pairs": ("Item pairs appearing in one order", lambda t, d: affinity.product_pairs(t)),
+    "stock_status": ("Stock level against the reorder point", lambda t, d: inventory.stock_status(t)),
+    "supplier_revenue": ("Sales at list price per supplier and category", lambda t, d: revenue.supplier_revenue(t)),
+    "co_buyers": ("Customer name pairs sharing a purchased item", lambda t, d: affinity.co_buyers(t)),
+    "category_sales_share": ("Share of order value per category", lambda t, d: revenue.category_sales_share(t)),
+    "payment_method_usage": ("Payments per method", lambda t, d: payments.payment_method_usage(t)),
+    "product_sales": ("Units and paid value per item", lambda t, d: revenue.product_sales(t)),
+    "cheapest_product_suppliers": ("Suppliers of the lowest-priced items", lambda t, d: catalog.cheapest_product_suppliers(t)),
+    "top_revenue_category": ("Category with the largest order value", lambda t, d: revenue.top_revenue_category(t)),
 }
 
 # Reports with the most stages, started first in a batch.
