@@ -224,3 +224,12 @@ def test_rebuild_numbers_keyless_feed_before_rejecting(spark, tmp_path):
     assert status["orderdetails"]["rows_rejected"] == 1 and status["orderdetails"]["rows_written"] == 9
     keys = sorted(r[0] for r in spark.read.parquet(str(tmp_path / "t" / "orderdetails.parquet")).select("order_detail_id").collect())
     assert keys == [1, 2, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_reports_read_the_rebuilt_catalog_tables(spark, tmp_path):
+    from tillroll.plans import revenue
+
+    load.rebuild_dataset(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path / "t"), database="shop_catalog_test").collect()
+    t = Tables.in_database(spark, "shop_catalog_test")
+    assert t.products.count() == spark.read.parquet(str(tmp_path / "t" / "products.parquet")).count()
+    assert revenue.product_sales(t).count() > 0

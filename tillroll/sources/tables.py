@@ -54,6 +54,17 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.raw_struct).parquet(path)
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table registered in the catalog, checked against its declared target columns and
+    types (extra columns such as arrival times are allowed and kept)."""
+    df = spark.table(f"`{database}`.`{name}`")
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    for field in SPECS[name].target_struct.fields:
+        if stored.get(field.name) != field.dataType:
+            raise SchemaMismatch(f"{database}.{name}.{field.name}: stored as {stored.get(field.name)}, declared {field.dataType.simpleString()}")
+    return df
+
+
 class Tables:
     """The bundle of seven shop tables that reports take as input.
 
@@ -62,15 +73,22 @@ class Tables:
     ``Tables.of``.
     """
 
-    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames):
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, database: str | None = None, **frames):
         self._spark = spark
         self._root = root
+        self._database = database
         self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Tables":
         return cls(spark, root)
 
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: str) -> "Tables":
+        """The tables registered in a catalog database, such as the one the rebuild job
+        writes. Each is checked against its declared column types when first read."""
+        return cls(spark, None, database)
+
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
         unknown = set(frames) - set(TABLE_NAMES)
@@ -80,9 +98,12 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self._root is None:
+            if self._database is not None:
+                self._frames[name] = read_catalog_table(self._spark, self._database, name)
+            elif self._root is None:
                 raise KeyError(f"table {name} was not supplied")
-            self._frames[name] = read_raw(self._spark, self._root, name)
+            else:
+                self._frames[name] = read_raw(self._spark, self._root, name)
         return self._frames[name]
 
     @property
