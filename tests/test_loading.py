@@ -233,3 +233,18 @@ def test_reports_read_the_rebuilt_catalog_tables(spark, tmp_path):
     t = Tables.in_database(spark, "shop_catalog_test")
     assert t.products.count() == spark.read.parquet(str(tmp_path / "t" / "products.parquet")).count()
     assert revenue.product_sales(t).count() > 0
+
+
+def test_split_by_foreign_keys_keeps_nulls_and_rejects_orphans(spark):
+    from tillroll.operators import split_by_foreign_keys
+
+    rows = seed_rows()
+    rows["orderdetails"] += [(11, None, None, 1, D("1.00"), ARRIVED), (12, 999, 1, 1, D("1.00"), ARRIVED),
+                             (13, 1, 998, 1, D("1.00"), ARRIVED)]
+    f = frames(spark, rows)
+    kept, rejected = split_by_foreign_keys(f["orderdetails"], "orderdetails", f)
+    assert kept.count() + rejected.count() == f["orderdetails"].count()
+    assert {r[0]: r[1] for r in rejected.select("order_detail_id", "reject_reason").collect()} == {
+        12: "orphan:order_id", 13: "orphan:product_id"
+    }
+    assert 11 in {r[0] for r in kept.select("order_detail_id").collect()}
