@@ -20,6 +20,7 @@ over the whole feed.
 from __future__ import annotations
 
 import os
+import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def _run(writer, name: str) -> None:
-    query = writer.queryName(name).trigger(availableNow=True).start()
+    # Active query names must be unique in a session, so each run gets its own.
+    query = writer.queryName(f"{name}_{uuid.uuid4().hex[:12]}").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
