@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,73 +160,111 @@ def _co_buyers_shared(t: Tables, limit: int | None) -> DataFrame:
     return _sorted_first(triples, ["customer1", "customer2", "product_name"], limit)
 
 
-def _baskets(t: Tables) -> DataFrame:
-    """(order_id, items): the distinct non-NULL products of each non-NULL order_id as an
-    array; an order whose lines all lack a product is an empty basket and still counts."""
-    return (
-        t.orderdetails.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("items"))
-    )
-
-
 def min_support_count(baskets: int, share: float = 0.001, floor: int = 2) -> int:
     return max(floor, math.ceil(share * baskets))
 
 
-def fit_itemsets(t: Tables, share: float = 0.001, floor: int = 2, min_confidence: float = 0.3):
-    """Fit Spark's parallel FP-growth on the baskets; returns (model, baskets, min_count).
+def _next_candidates(level: DataFrame, k: int) -> DataFrame:
+    """Itemsets of size k+1 whose every k-subset is frequent, from the frequent
+    k-itemsets (sorted arrays): two sets sharing their first k-1 items are joined on that
+    prefix, an equi-join, and the candidate keeps only if all its k-subsets are frequent."""
+    a = level.select(F.col("items").alias("a"))
+    b = level.select(F.col("items").alias("b"))
+    joined = a.join(b, F.slice("a", 1, k - 1) == F.slice("b", 1, k - 1)).where(
+        F.element_at("a", k) < F.element_at("b", k)
+    )
+    cands = joined.select(F.concat("a", F.array(F.element_at("b", k))).alias("cand")).distinct()
+    subsets = cands.select("cand", F.posexplode("cand").alias("pos", "item")).select(
+        "cand", F.filter("cand", lambda x, i: i != F.col("pos")).alias("items")
+    )
+    missing = subsets.join(level.select("items"), "items", "left_anti").select("cand").distinct()
+    return cands.join(missing, "cand", "left_anti")
+
 
-    The absolute threshold max(floor, ceil(share x N)) is passed to FP-growth as a
-    fraction half a basket below it, so FP-growth's own ceiling lands on it exactly.
+def _mine_itemsets(t: Tables, share: float, floor: int) -> tuple[DataFrame, int]:
+    """All frequent itemsets as (items, support_count), and the number of baskets.
+
+    Level-wise: single items are counted per basket item, pairs by the self-join of
+    basket items on order_id, and each larger level by joining basket items to the
+    candidate's items and keeping (basket, candidate) groups that match every item.
+    No basket is ever gathered into one row. Frequent levels are checkpointed to the
+    shared folder, so each level reads the previous one instead of recomputing it.
     """
-    baskets = _baskets(t)
-    n = baskets.count()
+    spark = t.orderdetails.sparkSession
+    shared_root(spark)
+    n = basket_count(t.orderdetails).first()["n"]
     min_count = min_support_count(n, share, floor)
-    if n < min_count:
-        # Fewer baskets than the threshold: no itemset can be frequent.
-        return None, n, min_count
-    model = FPGrowth(
-        itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=min_confidence
-    ).fit(baskets)
-    return model, n, min_count
+    items = basket_items(t.orderdetails)
+    singles = item_support(items).where(F.col("baskets") >= min_count)
+    # Only frequent products can be in a frequent itemset.
+    kept = items.join(singles.select("product_id"), "product_id").checkpoint(eager=True)
+    levels = [singles.select(F.array("product_id").alias("items"), F.col("baskets").alias("support_count"))]
+    level = (
+        pair_support(kept)
+        .where(F.col("baskets") >= min_count)
+        .select(F.array("product_a", "product_b").alias("items"), F.col("baskets").alias("support_count"))
+        .checkpoint(eager=True)
+    )
+    k = 2
+    while not level.isEmpty():
+        levels.append(level)
+        cands = _next_candidates(level.select("items"), k)
+        parts = cands.select("cand", F.explode("cand").alias("product_id"))
+        matched = (
+            kept.join(parts, "product_id")
+            .groupBy("order_id", "cand")
+            .agg(F.count(F.lit(1)).alias("hits"))
+            .where(F.col("hits") == k + 1)
+        )
+        level = (
+            matched.groupBy("cand")
+            .agg(F.count(F.lit(1)).alias("support_count"))
+            .where(F.col("support_count") >= min_count)
+            .select(F.col("cand").alias("items"), "support_count")
+            .checkpoint(eager=True)
+        )
+        k += 1
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out.select(F.col("items").cast("array<bigint>"), F.col("support_count").cast("bigint")), n
 
 
 def frequent_itemsets(t: Tables, share: float = 0.001, floor: int = 2) -> DataFrame:
     """items (ascending ids), support_count for every itemset, singles included, held by
-    at least max(floor, ceil(share x N)) of the N baskets."""
-    model, _, _ = fit_itemsets(t, share, floor)
-    if model is None:
-        return _empty_itemsets(t)
-    return model.freqItemsets.select(
-        F.array_sort(F.col("items")).cast("array<bigint>").alias("items"),
-        F.col("freq").cast("bigint").alias("support_count"),
-    )
-
-
-def _empty_itemsets(t: Tables) -> DataFrame:
-    return t.orderdetails.sparkSession.createDataFrame([], "items array<bigint>, support_count bigint")
+    at least max(floor, ceil(share x N)) of the N baskets. A basket is the set of
+    distinct products of one order; an order whose lines lack products is an empty
+    basket and still counts in N."""
+    itemsets, _ = _mine_itemsets(t, share, floor)
+    return itemsets
 
 
 def association_rules(t: Tables, share: float = 0.001, floor: int = 2, min_confidence: float = 0.3) -> DataFrame:
-    """antecedent, consequent, support_count, confidence, lift for rules drawn from the
-    frequent itemsets with confidence >= min_confidence."""
-    model, _, _ = fit_itemsets(t, share, floor, min_confidence)
-    if model is None:
-        return t.orderdetails.sparkSession.createDataFrame(
-            [], "antecedent array<bigint>, consequent bigint, support_count bigint, confidence double, lift double"
-        )
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("_set"), F.col("freq").cast("bigint").alias("support_count")
+    """antecedent, consequent, support_count, confidence, lift for every rule 'baskets
+    with the antecedent also hold the consequent' drawn from a frequent itemset of two
+    or more items, with confidence >= min_confidence. lift = confidence / (share of
+    baskets holding the consequent)."""
+    itemsets, n = _mine_itemsets(t, share, floor)
+    rules = itemsets.where(F.size("items") >= 2).select(
+        "items", "support_count", F.posexplode("items").alias("pos", "consequent")
+    ).select(
+        F.filter("items", lambda x, i: i != F.col("pos")).alias("antecedent"),
+        "consequent",
+        "support_count",
+    )
+    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("support_count").alias("_ante"))
+    single = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("support_count").alias("_cons")
+    )
+    scored = rules.join(ante, "antecedent").join(single, "consequent").withColumn(
+        "confidence", F.col("support_count").cast("double") / F.col("_ante").cast("double")
     )
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").cast("array<bigint>").alias("antecedent"),
-        F.col("consequent")[0].cast("bigint").alias("consequent"),
+    return scored.where(F.col("confidence") >= min_confidence).select(
+        "antecedent",
+        "consequent",
+        "support_count",
         "confidence",
-        "lift",
-    ).withColumn("_set", F.array_sort(F.concat("antecedent", F.array("consequent"))))
-    return rules.join(itemsets.withColumn("_set", F.col("_set").cast("array<bigint>")), "_set").select(
-        "antecedent", "consequent", "support_count", "confidence", "lift"
+        (F.col("confidence") / (F.col("_cons").cast("double") / F.lit(float(n)))).alias("lift"),
     )
 
 
