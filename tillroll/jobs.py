@@ -15,7 +15,7 @@ from tillroll.operators import conform_rows as _conform_rows
 from tillroll.operators import enforce_foreign_keys as _enforce_foreign_keys
 from tillroll.operators import line_keys
 from tillroll.plans import affinity, approx, batch, catalog, customers, inventory, load, models, payments, revenue
-from tillroll.schema import ORDERDETAILS, PAYMENTS, TABLE_NAMES
+from tillroll.schema import ORDERDETAILS, TABLE_NAMES
 from tillroll.session import job_folder
 from tillroll.sources import Tables, read_raw, table_path, versioned
 from tillroll.sources import scan_table as _scan_table

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tillroll.operators.conform import reject_reason
 from tillroll.operators.keys import assign_keys
 from tillroll.operators.dedup import earliest_per_key, first_per_key, latest_per_key
-from tillroll.schema import LOAD_ORDER, PAYMENTS, SPECS, TableSpec
+from tillroll.schema import LOAD_ORDER, PAYMENTS, TableSpec
 from tillroll.sources import versioned
 from tillroll.sources.tables import check_stored_types, table_path
 
@@ -275,7 +275,6 @@ def _ts(value: str | dt.datetime):
 
 
 __all__ = [
-    "SPECS",
     "append_valid_rows",
     "load_table",
     "merge_payment_corrections",
