@@ -346,3 +346,7 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.basket_size_by_month(_t(spark, data_dir))
+
+
+def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.monthly_collections(_t(spark, data_dir))

@@ -136,6 +136,42 @@ def order_reconciliation(t: Tables) -> DataFrame:
     )
 
 
+def monthly_collections(t: Tables) -> DataFrame:
+    """month, orders, order_value, paid, unpaid_orders, collection_rate per order month:
+    how much of the value ordered in a month has been paid (latest payment versions),
+    and how many of its orders have no payment at all. collection_rate = paid /
+    order_value as decimal(38,6), NULL when the order value is 0 or NULL.
+
+    Payments are summed per order first, so the join to orders is one-to-one."""
+    paid_per_order = (
+        latest_payments(t.payments)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(cents("amount")).alias("paid"), F.count(F.lit(1)).alias("payments"))
+    )
+    per_month = (
+        t.shop_orders.where(F.col("order_date").isNotNull())
+        .select("order_id", F.trunc("order_date", "month").alias("month"), "total_amount")
+        .join(paid_per_order, "order_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(cents("total_amount")).alias("_ordered"),
+            F.sum("paid").alias("_paid"),
+            F.count(F.when(F.col("payments").isNull(), 1)).alias("unpaid_orders"),
+        )
+    )
+    rate = F.try_divide(F.col("_paid").cast("decimal(38,0)"), F.col("_ordered").cast("decimal(38,0)"))
+    return per_month.select(
+        "month",
+        "orders",
+        from_cents("_ordered", 20).alias("order_value"),
+        from_cents("_paid", 20).alias("paid"),
+        "unpaid_orders",
+        F.when(F.col("_ordered") != 0, rate).cast("decimal(38,6)").alias("collection_rate"),
+    )
+
+
 CUSTOMER_PAYMENTS_SQL = """
 with payer as (
   select o.order_id, c.name from shop_orders o join customers c using (customer_id))
@@ -194,3 +230,21 @@ SELECT o.order_id, o.total_amount, coalesce(l.line_count, 0) AS line_count,
        CAST(o.total_amount - coalesce(p.paid_total, 0) AS DECIMAL(21,2)) AS balance_due
 FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id
 """
+
+MONTHLY_COLLECTIONS_SQL = """
+with pay as (
+  select * from payments qualify row_number() over (partition by payment_id order by ingested_at desc) = 1),
+per_order as (
+  select order_id, sum(amount) as paid, count(*) as n from pay where order_id is not null group by all),
+dated as (
+  select o.order_id, cast(date_trunc('month', o.order_date) as date) as month, o.total_amount, po.paid, po.n
+  from shop_orders o left join per_order po using (order_id)
+  where o.order_date is not null)
+select month, count(*) as orders,
+       cast(sum(total_amount) as decimal(20,2)) as order_value,
+       cast(sum(paid) as decimal(20,2)) as paid,
+       count(*) filter (where n is null) as unpaid_orders,
+       case when sum(total_amount) <> 0 then cast(round(sum(paid) / sum(total_amount), 6) as decimal(38,6)) end
+         as collection_rate
+from dated group by all
+"""
