@@ -6,7 +6,8 @@ by a large share of customers, so that would be quadratic in the data. The co-bu
 reports instead find the first ``limit`` rows of their sorted result exactly, by
 bounding the candidate first names before pairing (see ``co_buyers``). Pairs inside
 a basket are produced by a self-join on order_id, which adaptive execution can split
-when one order is huge.
+when one order is huge. Frequent itemsets are mined level by level with joins, so no
+basket is ever gathered into a single row or task.
 """
 
 from __future__ import annotations
