@@ -50,9 +50,21 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _run(writer, name: str) -> None:
-    # Active query names must be unique in a session, so each run gets its own.
-    query = writer.queryName(f"{name}_{uuid.uuid4().hex[:12]}").trigger(availableNow=True).start()
+def _run(writer, name: str, spark: SparkSession, partitions: int | None = None) -> None:
+    """Start a query, process everything available, and return when it is done.
+
+    A stream fixes its number of state partitions when it first starts; it gets as many
+    as the cluster has cores (or ``partitions``), rather than whatever the session's
+    shuffle setting happens to be. The session setting is restored right after the
+    start, which snapshots the configuration for the stream."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        # Active query names must be unique in a session, so each run gets its own.
+        query = writer.queryName(f"{name}_{uuid.uuid4().hex[:12]}").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 
@@ -71,7 +83,7 @@ def run_ingest_orderdetails(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    _run(writer, "ingest_orderdetails")
+    _run(writer, "ingest_orderdetails", spark)
 
 
 def _epoch_write(df: DataFrame, path: str, epoch: int) -> None:
@@ -116,7 +128,7 @@ def _run_keyed_upsert(spark, stream: DataFrame, table_root: str, checkpoint: str
             keyed_log.compact(batch.sparkSession, table_root, "payment_id", "ingested_at", epoch)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _run(writer, name)
+    _run(writer, name, spark)
     if last["epoch"] >= 0:
         keyed_log.compact(spark, table_root, "payment_id", "ingested_at", last["epoch"])
 
@@ -157,7 +169,7 @@ def run_validate_payments(
             batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
-    _run(writer, "validate_payments")
+    _run(writer, "validate_payments", spark)
 
 
 def run_daily_revenue_late(
@@ -196,7 +208,7 @@ def run_daily_revenue_late(
         versioned.commit(out, table_root)
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(writer, "daily_revenue_late")
+    _run(writer, "daily_revenue_late", spark)
 
 
 def run_payment_method_usage(
