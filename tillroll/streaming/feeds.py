@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
