@@ -17,10 +17,18 @@ def line_revenue(quantity: str = "quantity", price: str = "price_at_purchase") -
     return F.col(quantity) * F.col(price)
 
 
+# White space trimmed from text values: ASCII white space (\s, which includes tab,
+# line feed, vertical tab, form feed, carriage return and space), the separators
+# U+001C-U+001F, and the Unicode spaces U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000. Listed explicitly instead of a Unicode
+# character class, which is slow to load.
+WHITE_SPACE = r"[\s\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
 def normalized_text(col: str | Column) -> Column:
     """Lower-cased text without leading and trailing white space (Unicode); NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", ""))
 
 
 def as_date(value: str | dt.date | None) -> Column:
