@@ -206,3 +206,19 @@ def test_itemsets_on_fewer_baskets_than_the_threshold(spark):
     t = Tables.of(orderdetails=spark.createDataFrame(lines, SPECS["orderdetails"].raw_struct))
     assert affinity.frequent_itemsets(t).count() == 0
     assert affinity.association_rules(t).count() == 0
+
+
+def test_components_on_long_shuffled_chains(spark):
+    from tillroll.operators import connected_components
+
+    rnd = random.Random(11)
+    ids = list(range(1, 601))
+    rnd.shuffle(ids)
+    # Two paths of 300 vertices each with ids in random order, plus a repeated edge.
+    edges = [(ids[i], ids[i + 1]) for i in range(299)] + [(ids[i], ids[i + 1]) for i in range(300, 599)]
+    edges.append((ids[1], ids[0]))
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r[0]: r[1] for r in connected_components(df).collect()}
+    first, second = set(ids[:300]), set(ids[300:])
+    assert set(got) == first | second
+    assert all(got[v] == min(first) for v in first) and all(got[v] == min(second) for v in second)
