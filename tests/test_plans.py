@@ -24,7 +24,7 @@ REPORTS = [
     "price_deviation", "top_products_per_category", "cohort_retention", "late_payments",
     "customer_duplicates", "category_year_growth", "approx_distinct_buyers_per_product",
     "approx_order_value_quantiles", "approx_frequent_product_pairs", "basket_size_by_month",
-    "monthly_collections",
+    "monthly_collections", "payment_delay_by_method",
     "co_buyers", "co_buyers_shared_only",
 ]
 

@@ -350,3 +350,7 @@ def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.monthly_collections(_t(spark, data_dir))
+
+
+def payment_delay_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_delay_by_method(_t(spark, data_dir), late_after=30)

@@ -172,6 +172,34 @@ def monthly_collections(t: Tables) -> DataFrame:
     )
 
 
+def payment_delay_by_method(t: Tables, late_after: int = 30) -> DataFrame:
+    """method (normalized), payments, avg_days, min_days, max_days, late_payments: days
+    from the order date to the payment date per payment method, over the latest payment
+    versions whose order is known and both dates are set. late_payments counts those
+    more than ``late_after`` days after the order. avg_days is rounded half up to 6
+    decimals."""
+    days = F.datediff(F.col("payment_date"), F.col("order_date"))
+    return (
+        latest_payments(t.payments)
+        .select("order_id", "payment_date", normalized_text("payment_method").alias("method"))
+        .join(t.shop_orders.select("order_id", "order_date"), "order_id")
+        .where(F.col("payment_date").isNotNull() & F.col("order_date").isNotNull())
+        .withColumn("days", days)
+        .groupBy("method")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            # sum / count as decimal(38,0) operands: Spark rounds the quotient half up
+            # once, at scale 6 (avg of a scale-0 decimal would keep only 4 places).
+            F.try_divide(F.sum("days").cast("decimal(38,0)"), F.count("days").cast("decimal(38,0)"))
+            .cast("decimal(26,6)")
+            .alias("avg_days"),
+            F.min("days").alias("min_days"),
+            F.max("days").alias("max_days"),
+            F.count(F.when(F.col("days") > late_after, 1)).alias("late_payments"),
+        )
+    )
+
+
 CUSTOMER_PAYMENTS_SQL = """
 with payer as (
   select o.order_id, c.name from shop_orders o join customers c using (customer_id))
@@ -248,3 +276,16 @@ select month, count(*) as orders,
          as collection_rate
 from dated group by all
 """
+
+PAYMENT_DELAY_BY_METHOD_SQL = """
+with pay as (
+  select * from payments qualify row_number() over (partition by payment_id order by ingested_at desc) = 1),
+delays as (
+  select lower(trim(p.payment_method)) as method, p.payment_date - o.order_date as days
+  from pay p join shop_orders o using (order_id)
+  where p.payment_date is not null and o.order_date is not null)
+select method, count(*) as payments, cast(round(avg(days), 6) as decimal(26,6)) as avg_days,
+       cast(min(days) as integer) as min_days, cast(max(days) as integer) as max_days,
+       count(*) filter (where days > 30) as late_payments
+from delays group by all
+"""
