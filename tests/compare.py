@@ -37,11 +37,11 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def rows_of_spark(df, places=4):
+def rows_of_spark(df, places=6):
     return [tuple(_norm(v, places) for v in r) for r in df.collect()]
 
 
-def rows_of_duck(con, sql, places=4):
+def rows_of_duck(con, sql, places=6):
     return [tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()]
 
 
