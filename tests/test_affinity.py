@@ -222,3 +222,43 @@ def test_components_on_long_shuffled_chains(spark):
     first, second = set(ids[:300]), set(ids[300:])
     assert set(got) == first | second
     assert all(got[v] == min(first) for v in first) and all(got[v] == min(second) for v in second)
+
+
+def hot_shop(spark, seed=21, customers=10, products=8, orders=60):
+    """A made-up shop where customer 1 places a third of the orders and product 1 is on
+    a third of the lines, with NULL and repeated names."""
+    rnd = random.Random(seed)
+    cust = [(c, rnd.choice(["A", "B", "C", None]), None, None, None, None) for c in range(1, customers + 1)]
+    prods = [(p, rnd.choice(["X", "Y", None]), 1, D("1.00"), 1, 1) for p in range(1, products + 1)]
+    ords, lines = [], []
+    for o in range(1, orders + 1):
+        ords.append((o, 1 if o % 3 == 0 else rnd.randint(2, customers), dt.date(2024, 1, 1), D("1.00")))
+        for _ in range(rnd.randint(1, 4)):
+            p = 1 if rnd.random() < 0.33 else rnd.randint(2, products)
+            lines.append((len(lines) + 1, o, p, 1, D("1.00"), ARRIVED))
+    rows = {"customers": cust, "products": prods, "shop_orders": ords, "orderdetails": lines}
+    frames = {k: spark.createDataFrame(v, SPECS[k].raw_struct) for k, v in rows.items()}
+    return Tables.of(**frames), rows
+
+
+def test_hot_keys_match_brute_force(spark):
+    t, rows = hot_shop(spark)
+    for shared_only, limit in ((False, 10), (True, 10), (True, None)):
+        got = [tuple(r) for r in affinity.co_buyers(t, shared_only=shared_only, limit=limit).collect()]
+        if limit is None:
+            got = sorted(got, key=_sort_key)
+        assert got == brute_co_buyers(rows, shared_only, limit)
+    names = {p[0]: p[1] for p in rows["products"]}
+    by_order = defaultdict(list)
+    for line in rows["orderdetails"]:
+        by_order[line[1]].append(line[2])
+    pairs = Counter()
+    for ids in by_order.values():
+        for a, b in itertools.product(ids, ids):
+            if a < b:
+                pairs[(names[a], names[b])] += 1
+    got_pairs = {(r[0], r[1]): r[2] for r in affinity.product_pairs(t).collect()}
+    assert got_pairs == dict(pairs)
+    baskets = baskets_of(rows)
+    want = brute_itemsets(baskets, max(2, math.ceil(0.001 * len(baskets))))
+    assert {tuple(r["items"]): r["support_count"] for r in affinity.frequent_itemsets(t).collect()} == want
