@@ -248,3 +248,25 @@ def test_split_by_foreign_keys_keeps_nulls_and_rejects_orphans(spark):
         12: "orphan:order_id", 13: "orphan:product_id"
     }
     assert 11 in {r[0] for r in kept.select("order_detail_id").collect()}
+
+
+def test_one_key_with_many_versions(spark, tmp_path):
+    from tillroll.operators import latest_payments
+
+    rows = seed_rows()
+    # Payment 1 re-sent 400 times with rising arrival times and amounts (made up).
+    rows["payments"] += [
+        (1, 1, None, "Cash", D(f"{i}.00"), ARRIVED + dt.timedelta(days=30, minutes=i)) for i in range(1, 401)
+    ]
+    f = frames(spark, rows)
+    latest = {r["payment_id"]: r["amount"] for r in latest_payments(f["payments"]).collect()}
+    assert latest[1] == D("400.00") and len(latest) == 10
+    status = {r["table_name"]: r for r in load.rebuild_dataset(spark, "", str(tmp_path / "t"), database=None, raw_frames=f).collect()}
+    assert (status["payments"]["rows_duplicate"], status["payments"]["rows_written"]) == (400, 10)
+    kept = {r["payment_id"]: r["amount"] for r in spark.read.parquet(str(tmp_path / "t" / "payments.parquet")).collect()}
+    assert kept[1] == D("719.98")
+    root = str(tmp_path / "merged")
+    versioned.commit(f["payments"].where("payment_id <> 1"), root)
+    load.merge_payment_corrections(spark, root, f["payments"].where("payment_id = 1"))
+    merged = {r["payment_id"]: r["amount"] for r in versioned.read_current(spark, root).collect()}
+    assert merged[1] == D("400.00")
