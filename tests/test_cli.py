@@ -9,8 +9,10 @@ from conftest import data_root
 
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    names = [line.split()[0] for line in lines]
     assert "product_sales" in names and "rebuild_dataset" in names and len(names) == len(available())
+    assert all(len(line.split()) > 1 for line in lines)
 
 
 def test_writes_result(spark, tmp_path):

@@ -31,7 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = available()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        width = max(len(n) for n in registry)
+        for name in sorted(registry):
+            summary = (registry[name].__doc__ or "").strip().splitlines()[0] if registry[name].__doc__ else ""
+            print(f"{name:<{width}}  {summary}".rstrip())
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
