@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         width = max(len(n) for n in registry)
         for name in sorted(registry):
-            summary = (registry[name].__doc__ or "").strip().splitlines()[0] if registry[name].__doc__ else ""
+            summary = (registry[name].__doc__ or "").strip().split("\n")[0]
             print(f"{name:<{width}}  {summary}".rstrip())
         return 0
     if args.job not in registry or not args.data_dir:
