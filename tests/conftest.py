@@ -10,6 +10,16 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR. The small copy with nulls, repeated
+    rows and repeated keys ('odd') is used where present; tests that need it are
+    skipped, with that reason, where it is not."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -40,4 +50,4 @@ def sf_mid():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_root(), "odd")
+    return data_dir("odd")

@@ -15,7 +15,7 @@ from tillroll.plans import batch, load
 from tillroll.schema import CUSTOMERS, PAYMENTS, SPECS, TABLE_NAMES
 from tillroll.sources import SchemaMismatch, Tables, read_raw, scan_table, versioned
 
-from conftest import data_root
+from conftest import data_dir, data_root
 from seed import frames, seed_rows
 
 ARRIVED = dt.datetime(2024, 6, 1)
@@ -74,7 +74,7 @@ def _snapshot(spark, root):
 
 
 def test_rebuild_counts_and_rerun(spark, tmp_path):
-    raw = os.path.join(data_root(), "odd")
+    raw = data_dir("odd")
     target = str(tmp_path / "tables")
     first = {r["table_name"]: r for r in load.rebuild_dataset(spark, raw, target).collect()}
     for name in TABLE_NAMES:

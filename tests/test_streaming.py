@@ -14,14 +14,14 @@ from tillroll.schema import ORDERDETAILS, PAYMENTS
 from tillroll.sources import read_raw, versioned
 from tillroll.streaming import feeds
 
-from conftest import data_root
+from conftest import data_dir
 
 PARTS = 4
 
 
 def _split_feed(name: str, dest) -> list[str]:
     """Write the odd copy of a table as PARTS files in arrival (file) order."""
-    table = pq.read_table(os.path.join(data_root(), "odd", f"{name}.parquet"))
+    table = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))
     step = -(-table.num_rows // PARTS)
     paths = []
     for i in range(PARTS):
@@ -52,7 +52,7 @@ def _rows(df):
 
 
 def _odd(spark, name):
-    return read_raw(spark, os.path.join(data_root(), "odd"), name)
+    return read_raw(spark, data_dir("odd"), name)
 
 
 def test_ingest_orderdetails_restart(spark, feed_dir, tmp_path):
