@@ -270,3 +270,16 @@ def test_one_key_with_many_versions(spark, tmp_path):
     load.merge_payment_corrections(spark, root, f["payments"].where("payment_id = 1"))
     merged = {r["payment_id"]: r["amount"] for r in versioned.read_current(spark, root).collect()}
     assert merged[1] == D("400.00")
+
+
+def test_rebuild_keeps_rejected_rows_with_reasons(spark, tmp_path):
+    raw = data_dir("odd")
+    target = str(tmp_path / "tables")
+    status = {r["table_name"]: r for r in load.rebuild_dataset(spark, raw, target, database=None).collect()}
+    for name in TABLE_NAMES:
+        rejects = spark.read.parquet(load.rejects_path(target, name))
+        assert rejects.count() == status[name]["rows_rejected"]
+        assert rejects.where(F.col("reject_reason").isNull()).count() == 0
+        assert set(SPECS[name].raw_columns) <= set(rejects.columns)
+    reasons = {r[0] for r in spark.read.parquet(load.rejects_path(target, "orderdetails")).select("reject_reason").distinct().collect()}
+    assert reasons <= {"null:order_detail_id", "orphan:order_id", "orphan:product_id"}
