@@ -50,3 +50,9 @@ def test_filters_reach_the_scan(spark):
     text = plan_text(jobs.products_in_price_range(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(price,10.00)" in text and "LessThanOrEqual(price,100.00)" in text
     assert "ReadSchema: struct<product_name:string,price:decimal(10,2)>" in text
+
+
+def test_scans_read_only_needed_columns(spark):
+    text = plan_text(jobs.product_sales(spark, os.path.join(data_root(), "sf0.001")))
+    assert "ReadSchema: struct<product_id:bigint,quantity:int,price_at_purchase:decimal(10,2)>" in text
+    assert "ingested_at" not in text and "order_detail_id" not in text
