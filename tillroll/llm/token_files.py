@@ -30,43 +30,56 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrow import chunks, text_bytes
 
-WORDS_AT_ONCE = 64
 #: Lengths of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-class WordIds:
-    """Ids of texts by way of their words, most of which recur. The tokenizer drops white
-    space and never joins words across it, so words can be encoded apart. A cache beyond
-    ``most`` words is begun anew, which bounds memory and changes no result."""
+class Letters(dict):
+    """How the tokenizer's model spells a letter, by code point."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
-        self.tokenizer, self.most, self.cache = Tokenizer.from_file(path), most, {}
+    def __init__(self, split):
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, point: int) -> str:
+        self[point] = spelt = self.split(chr(point))[0][0]
+        return spelt
+
+
+class WordIds(dict):
+    """Word -> its ids as bytes. Most words recur, and the tokenizer drops white space and
+    joins nothing across it, so words can be encoded apart. A cache beyond ``most`` words
+    is begun anew, which bounds memory and changes no result."""
+
+    def __init__(self, path: str, most: int = 300_000):
+        super().__init__()
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenizer.encode_special_tokens = True
-        # Where the tokenizer ignores case, words are told apart without A-Z.
-        normalizer = self.tokenizer.normalizer
-        self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, many in one text; a token belongs to the word it starts in."""
-        groups = [[w.decode() for w in words[i : i + WORDS_AT_ONCE]] for i in range(0, len(words), WORDS_AT_ONCE)]
-        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
-        for first, group, one in zip(range(0, len(words), WORDS_AT_ONCE), groups, encoded):
-            ids = np.array(one.ids, self.kind).tobytes()
-            word_ends = np.cumsum([len(word) + 1 for word in group])
-            ends = np.searchsorted([start for start, _ in one.offsets], word_ends) * self.kind.itemsize
-            start = 0
-            for word, end in zip(words[first : first + WORDS_AT_ONCE], ends.tolist()):
-                self.cache[word], start = ids[start:end], end
-
-    def encode(self, texts: list[bytes], end: int) -> list[bytes]:
-        if len(self.cache) > self.most:
-            self.cache = {}
-        split = [(text.lower() if self.folds else text).split() for text in texts]
-        self.learn(sorted(set().union(*split).difference(self.cache)))
-        last = np.array([end], self.kind).tobytes()
-        return [b"".join(map(self.cache.__getitem__, words)) + last for words in split]
+        self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalise, self.letters = self.tokenizer.normalizer.normalize_str, Letters(self.split)
+        # Whether the tokenizer ignores case, and keeps letters together and apart from a comma.
+        self.folds = self.normalise("AZ") == "az"
+        self.plain = self.folds and [piece for piece, _ in self.split("az,")] == ["az", ","]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > self.most:
+            self.clear()
+        text = word.decode()
+        if self.plain and text[:-1].isalpha() and text[-1] in ",.":
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = text if text.isascii() else self.normalise(text)
+            if self.plain and text.isalpha():  # one piece, which the model splits directly
+                found = [token.id for token in self.model.tokenize(text.translate(self.letters))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, self.kind).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, (text.lower() if self.folds else text).split()))
 
 
 @lru_cache(2)
@@ -106,12 +119,13 @@ def write(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", p
     docs = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     key_type = docs.schema["key"].dataType.simpleString()
     kind = word_ids(path).kind
+    last = np.array([end], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             data, ends = text_bytes(batch["text"])
             raw, ends = data.tobytes(), ends.tolist()
-            ids = word_ids(path).encode([raw[a:b] for a, b in zip(ends, ends[1:])], end)
+            ids = [word_ids(path).encode(raw[a:b]) + last for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
