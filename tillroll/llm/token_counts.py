@@ -46,7 +46,7 @@ class Trie:
     """Prefixes of words with their best sum and its number of pieces. Nodes and words
     beyond ``most`` are begun anew, which bounds memory and changes no count."""
 
-    def __init__(self, pieces: dict[str, float], most: int = 1_000_000):
+    def __init__(self, pieces: dict[str, float], most: int = 300_000):
         self.most, self.words = most, {}
         # Every ending of a piece, so that looking back from a character stops early.
         self.endings = {piece[i:]: None for piece in pieces for i in range(len(piece))} | pieces

@@ -43,7 +43,7 @@ def forms(word: str) -> list[str]:
 class Known(dict):
     """Word -> numbers of its forms that are features. Begun anew when it grows too large."""
 
-    def __init__(self, features: dict[str, int], most: int = 500_000):
+    def __init__(self, features: dict[str, int], most: int = 300_000):
         super().__init__()
         self.features, self.most = features, most
 
