@@ -51,7 +51,7 @@ class WordIds(dict):
     joins nothing across it, so words can be encoded apart. A cache beyond ``most`` words
     is begun anew, which bounds memory and changes no result."""
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenizer.encode_special_tokens = True
