@@ -157,7 +157,7 @@ def test_run_reports_records_failures(spark, tmp_path, monkeypatch):
     def broken(t, d):
         raise RuntimeError("made-up failure for the test")
 
-    monkeypatch.setitem(batch.REPORTS, "total_stock", ("Total stock", broken))
+    monkeypatch.setitem(batch.REPORTS, "total_stock", broken)
     t = Tables.of(**frames(spark, seed_rows()))
     status = {r["report_name"]: r for r in batch.run_reports(spark, t, str(tmp_path / "out"), as_of="2024-10-28").collect()}
     assert len(status) == 20
@@ -181,7 +181,7 @@ def test_rebuild_and_report_matches_its_parts(spark, tmp_path):
     for name in TABLE_NAMES:
         assert first[("load", name)]["row_count"] == spark.read.parquet(f"{work}/tables/{name}.parquet").count()
     as_of = dt.date(2025, 6, 30)
-    for name, (_, report) in batch.REPORTS.items():
+    for name, report in batch.REPORTS.items():
         assert first[("report", name)]["row_count"] == report(rebuilt, as_of).count(), name
     again = {(r["stage"], r["name"]): r["row_count"] for r in batch.rebuild_and_report(spark, raw, work, as_of="2025-06-30").collect()}
     assert again == {k: r["row_count"] for k, r in first.items()}
@@ -283,3 +283,24 @@ def test_rebuild_keeps_rejected_rows_with_reasons(spark, tmp_path):
         assert set(SPECS[name].raw_columns) <= set(rejects.columns)
     reasons = {r[0] for r in spark.read.parquet(load.rejects_path(target, "orderdetails")).select("reject_reason").distinct().collect()}
     assert reasons <= {"null:order_detail_id", "orphan:order_id", "orphan:product_id"}
+
+
+def test_one_file_with_another_type_is_an_error(spark, tmp_path):
+    folder = str(tmp_path / "products.parquet")
+    empty = spark.createDataFrame([], SPECS["products"].raw_struct)
+    empty.write.parquet(folder)
+    empty.withColumn("product_id", empty["product_id"].cast("int")).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, str(tmp_path), "products")
+
+
+def test_rebuild_keeps_a_table_with_data_of_its_own(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS occupied")
+    spark.sql("CREATE TABLE IF NOT EXISTS occupied.categories (own int) USING parquet")
+    rows = frames(spark, seed_rows())
+    try:
+        with pytest.raises(ValueError):
+            load.rebuild_dataset(spark, "", str(tmp_path / "t"), database="occupied", raw_frames=rows).collect()
+        assert spark.table("occupied.categories").columns == ["own"]
+    finally:
+        spark.sql("DROP DATABASE occupied CASCADE")

@@ -2,6 +2,7 @@
 the feed and restarted, and its final table must equal the batch answer over the whole
 feed, with nothing lost or repeated."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_revenue, normalized_text
 from tillroll.operators import latest_payments, unique_lines
-from tillroll.schema import ORDERDETAILS, PAYMENTS
+from tillroll.schema import ORDERDETAILS, PAYMENTS, SHOP_ORDERS
 from tillroll.sources import read_raw, versioned
 from tillroll.streaming import feeds
 
@@ -138,3 +139,29 @@ def test_payment_method_usage_restart(spark, feed_dir, tmp_path):
         .agg(F.count(F.lit(1)))
     )
     assert _rows(feeds.read_method_counts(spark, root)) == _rows(want)
+
+
+def test_new_checkpoint_over_the_same_table_loses_nothing(spark, tmp_path):
+    rows = lambda keys, hour: spark.createDataFrame(
+        [(k, 1, None, "Cash", None, dt.datetime(2024, 1, 1, hour)) for k in keys], PAYMENTS.raw_struct
+    )
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    rows([1, 2], 1).coalesce(1).write.parquet(feed)
+    feeds.run_payments_upsert(spark, feed, table, str(tmp_path / "first"))
+    rows([2, 3], 2).coalesce(1).write.mode("append").parquet(feed)
+    feeds.run_payments_upsert(spark, feed, table, str(tmp_path / "second"))
+    found = {r.payment_id: r.ingested_at.hour for r in feeds.read_payments(spark, table).collect()}
+    assert found == {1: 1, 2: 2, 3: 2}
+
+
+def test_feed_without_invalid_or_any_rows(spark, tmp_path):
+    # Payments made up for the test: one valid row, then no row at all.
+    orders = spark.createDataFrame([(1, 1, None, None)], SHOP_ORDERS.raw_struct)
+    one = [(1, 1, None, "Cash", None, dt.datetime(2024, 1, 1))]
+    for name, rows in (("clean", one), ("empty", [])):
+        feed, out = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        spark.createDataFrame(rows, PAYMENTS.raw_struct).coalesce(1).write.parquet(feed)
+        feeds.run_validate_payments(spark, feed, orders, f"{out}/valid", f"{out}/quarantine", f"{out}/checkpoint")
+        assert spark.read.schema(feeds.QUARANTINE).parquet(f"{out}/quarantine").count() == 0
+        feeds.run_payments_upsert(spark, feed, f"{out}/table", f"{out}/upsert")
+        assert feeds.read_payments(spark, f"{out}/table").count() == len(rows)

@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--sql", help="SQL text for the job run_sql")
+    parser.add_argument("--as-of", help="date (YYYY-MM-DD) to report for instead of today, where a job takes one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available()
@@ -41,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    given = {name: value for name, value in (("sql", args.sql), ("as_of", args.as_of)) if value is not None}
+    result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -21,11 +21,6 @@ from tillroll.sources import Tables, read_raw, table_path, versioned
 from tillroll.sources import scan_table as _scan_table
 from tillroll.streaming import feeds
 
-# As-of dates of the scheduled runs.
-REGISTRATION_AS_OF = "2024-06-30"
-ACTIVITY_AS_OF = "2025-06-30"
-STOCK_AS_OF = "2024-10-01"
-
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.at(spark, data_dir)
@@ -37,9 +32,9 @@ def customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.customer_payments(_t(spark, data_dir))
 
 
-def recent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers registered in the year before 2024-06-30 (or later)."""
-    return customers.recent_customers(_t(spark, data_dir), as_of=REGISTRATION_AS_OF, years=1)
+def recent_customers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Customers registered in the year before ``as_of`` (default: today) or later."""
+    return customers.recent_customers(_t(spark, data_dir), as_of=as_of, years=1)
 
 
 def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +72,9 @@ def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_spending(_t(spark, data_dir))
 
 
-def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose last order is more than 180 days before 2025-06-30."""
-    return customers.churn_risk(_t(spark, data_dir), as_of=ACTIVITY_AS_OF, days=180)
+def churn_risk(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Customers whose last order is more than 180 days before ``as_of`` (default: today)."""
+    return customers.churn_risk(_t(spark, data_dir), as_of=as_of, days=180)
 
 
 def reorder_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +184,9 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.order_reconciliation(_t(spark, data_dir))
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per customer, recency measured to 2025-06-30."""
-    return customers.customer_summary(_t(spark, data_dir), as_of=ACTIVITY_AS_OF)
+def customer_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """One profile row per customer, recency measured to ``as_of`` (default: today)."""
+    return customers.customer_summary(_t(spark, data_dir), as_of=as_of)
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +199,9 @@ def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_product_sales(_t(spark, data_dir))
 
 
-def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days of cover from the 90 days of sales before 2024-10-01, lead time 14 days."""
-    return inventory.stock_cover_days(_t(spark, data_dir), as_of=STOCK_AS_OF, window=90, lead_time=14)
+def stock_cover_days(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Days of cover from the 90 days of sales before ``as_of`` (default: today), lead time 14 days."""
+    return inventory.stock_cover_days(_t(spark, data_dir), as_of=as_of, window=90, lead_time=14)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,27 +298,28 @@ def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enforce_foreign_keys(frames)
 
 
-def rebuild_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the typed tables into this job's folder; returns the per-table counts."""
+def rebuild_dataset(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
+    """Rebuild the typed tables into this job's folder and register them in ``database``;
+    returns the per-table counts."""
     target = f"{job_folder(spark, 'rebuild_dataset', data_dir)}/tables"
-    status = load.rebuild_dataset(spark, data_dir, target)
+    status = load.rebuild_dataset(spark, data_dir, target, database)
     return status.select("table_name", "rows_read", "rows_rejected", "rows_duplicate", "rows_written")
 
 
-def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per order year, as free SQL over the tables."""
-    return batch.run_sql(spark, _t(spark, data_dir), batch.ORDERS_BY_YEAR_SQL)
+def run_sql(spark: SparkSession, data_dir: str, sql: str = batch.ORDERS_BY_YEAR_SQL, args: dict | None = None) -> DataFrame:
+    """Any SQL over the tables (default: orders and revenue per order year)."""
+    return batch.run_sql(spark, _t(spark, data_dir), sql, args)
 
 
-def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty standard reports as one batch as of 2025-06-30, with status rows."""
+def run_reports(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The twenty standard reports as one batch as of ``as_of`` (default: today), with status rows."""
     out = f"{job_folder(spark, 'run_reports', data_dir)}/reports"
-    return batch.run_reports(spark, _t(spark, data_dir), out, as_of=ACTIVITY_AS_OF)
+    return batch.run_reports(spark, _t(spark, data_dir), out, as_of=as_of)
 
 
-def rebuild_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the typed tables, then run the report batch on them as of 2025-06-30."""
-    return batch.rebuild_and_report(spark, data_dir, job_folder(spark, "rebuild_and_report", data_dir), ACTIVITY_AS_OF)
+def rebuild_and_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Rebuild the typed tables, then run the report batch on them as of ``as_of`` (default: today)."""
+    return batch.rebuild_and_report(spark, data_dir, job_folder(spark, "rebuild_and_report", data_dir), as_of)
 
 
 # Streaming jobs: each processes the whole feed available now and returns the table it
@@ -357,7 +353,7 @@ def stream_validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/quarantine",
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(f"{root}/quarantine").select("payment_id", "ingested_at", "reason")
+    return spark.read.schema(feeds.QUARANTINE).parquet(f"{root}/quarantine")
 
 
 def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:

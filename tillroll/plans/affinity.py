@@ -298,49 +298,6 @@ def approx_frequent_product_pairs(t: Tables, s: float = 0.002, e: float = 0.0005
     )
 
 
-PRODUCT_PAIRS_SQL = """
-with line_pairs as (
-  select lo.product_id as low_id, hi.product_id as high_id
-  from orderdetails lo join orderdetails hi using (order_id)
-  where lo.product_id < hi.product_id)
-select a.product_name as product1, b.product_name as product2, count(*) as times_bought_together
-from line_pairs
-join products a on a.product_id = line_pairs.low_id
-join products b on b.product_id = line_pairs.high_id
-group by all
-"""
-
-CO_BUYERS_SHARED_ONLY_SQL = """
-WITH buyers AS (
-  SELECT DISTINCT od.product_id, c.customer_id, c.name
-  FROM orderdetails od
-  JOIN shop_orders o ON od.order_id = o.order_id
-  JOIN customers c ON o.customer_id = c.customer_id)
-SELECT DISTINCT b1.name AS customer1, b2.name AS customer2, p.product_name
-FROM buyers b1
-JOIN buyers b2 ON b1.product_id = b2.product_id AND b1.customer_id < b2.customer_id
-JOIN products p ON b1.product_id = p.product_id
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
-LIMIT 10
-"""
-
-CO_BUYERS_SQL = """
-WITH buys AS (
-  SELECT DISTINCT od.product_id, o.order_id, c.name
-  FROM orderdetails od
-  JOIN shop_orders o ON od.order_id = o.order_id
-  JOIN customers c ON o.customer_id = c.customer_id
-  WHERE od.product_id IS NOT NULL),
-pairs AS (
-  SELECT DISTINCT b1.name AS customer1, b2.name AS customer2
-  FROM buys b1 JOIN buys b2 ON b1.product_id = b2.product_id AND b1.order_id <> b2.order_id),
-first_pairs AS (SELECT * FROM pairs ORDER BY 1 NULLS FIRST, 2 NULLS FIRST LIMIT 10),
-first_names AS (SELECT DISTINCT product_name FROM products ORDER BY 1 NULLS FIRST LIMIT 10)
-SELECT customer1, customer2, product_name FROM first_pairs, first_names
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
-LIMIT 10
-"""
-
 APPROX_FREQUENT_PRODUCT_PAIRS_SQL = """
 WITH items AS (
   SELECT DISTINCT order_id, product_id FROM orderdetails

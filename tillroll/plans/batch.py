@@ -1,4 +1,4 @@
-"""Batch jobs: free SQL over the tables, the twenty titled reports as one run, and the
+"""Batch jobs: free SQL over the tables, the twenty reports as one run, and the
 whole rebuild-then-report job.
 
 ``run_reports`` fixes a single as-of date for the batch, writes every report to its
@@ -25,28 +25,28 @@ from tillroll.sources import Tables
 
 Report = Callable[[Tables, dt.date], DataFrame]
 
-# The twenty standard reports in batch order, with titles and default parameters.
-REPORTS: dict[str, tuple[str, Report]] = {
-    "customer_payments": ("Every payment with the paying customer, by name", lambda t, d: payments.customer_payments(t)),
-    "recent_customers": ("Sign-ups of the last year", lambda t, d: customers.recent_customers(t, d)),
-    "orders_with_payments": ("Orders next to the payments made for them", lambda t, d: payments.orders_with_payments(t)),
-    "products_in_price_range": ("Catalogue items in a list-price band", lambda t, d: catalog.products_in_price_range(t)),
-    "product_categories": ("Catalogue items with their category", lambda t, d: catalog.product_categories(t)),
-    "total_stock": ("Units on hand across the catalogue", lambda t, d: inventory.total_stock(t)),
-    "stock_value_by_category": ("Value of units on hand per category", lambda t, d: inventory.stock_value_by_category(t)),
-    "annual_category_revenue": ("Yearly order value per category", lambda t, d: revenue.annual_category_revenue(t)),
-    "customer_spending": ("Spend, order count and average order per customer", lambda t, d: customers.customer_spending(t)),
-    "churn_risk": ("Customers with no recent order", lambda t, d: customers.churn_risk(t, d)),
-    "reorder_quantities": ("Units to order to reach the stock target", lambda t, d: inventory.reorder_quantities(t)),
-    "product_pairs": ("Item pairs appearing in one order", lambda t, d: affinity.product_pairs(t)),
-    "stock_status": ("Stock level against the reorder point", lambda t, d: inventory.stock_status(t)),
-    "supplier_revenue": ("Sales at list price per supplier and category", lambda t, d: revenue.supplier_revenue(t)),
-    "co_buyers": ("Customer name pairs sharing a purchased item", lambda t, d: affinity.co_buyers(t)),
-    "category_sales_share": ("Share of order value per category", lambda t, d: revenue.category_sales_share(t)),
-    "payment_method_usage": ("Payments per method", lambda t, d: payments.payment_method_usage(t)),
-    "product_sales": ("Units and paid value per item", lambda t, d: revenue.product_sales(t)),
-    "cheapest_product_suppliers": ("Suppliers of the lowest-priced items", lambda t, d: catalog.cheapest_product_suppliers(t)),
-    "top_revenue_category": ("Category with the largest order value", lambda t, d: revenue.top_revenue_category(t)),
+# The twenty standard reports in batch order, with default parameters.
+REPORTS: dict[str, Report] = {
+    "customer_payments": lambda t, d: payments.customer_payments(t),
+    "recent_customers": lambda t, d: customers.recent_customers(t, d),
+    "orders_with_payments": lambda t, d: payments.orders_with_payments(t),
+    "products_in_price_range": lambda t, d: catalog.products_in_price_range(t),
+    "product_categories": lambda t, d: catalog.product_categories(t),
+    "total_stock": lambda t, d: inventory.total_stock(t),
+    "stock_value_by_category": lambda t, d: inventory.stock_value_by_category(t),
+    "annual_category_revenue": lambda t, d: revenue.annual_category_revenue(t),
+    "customer_spending": lambda t, d: customers.customer_spending(t),
+    "churn_risk": lambda t, d: customers.churn_risk(t, d),
+    "reorder_quantities": lambda t, d: inventory.reorder_quantities(t),
+    "product_pairs": lambda t, d: affinity.product_pairs(t),
+    "stock_status": lambda t, d: inventory.stock_status(t),
+    "supplier_revenue": lambda t, d: revenue.supplier_revenue(t),
+    "co_buyers": lambda t, d: affinity.co_buyers(t),
+    "category_sales_share": lambda t, d: revenue.category_sales_share(t),
+    "payment_method_usage": lambda t, d: payments.payment_method_usage(t),
+    "product_sales": lambda t, d: revenue.product_sales(t),
+    "cheapest_product_suppliers": lambda t, d: catalog.cheapest_product_suppliers(t),
+    "top_revenue_category": lambda t, d: revenue.top_revenue_category(t),
 }
 
 # Reports with the most stages, started first in a batch.
@@ -86,7 +86,7 @@ def _run_one(t: Tables, name: str, report: Report, as_of: dt.date, out: str) ->
         report(t, as_of).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         return (name, rows.get["n"], None)
     except Exception as exc:
-        return (name, None, "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000])
+        return (name, None, "".join(traceback.format_exception_only(type(exc), exc)).strip())
 
 
 def run_reports(
@@ -111,7 +111,7 @@ def run_reports(
     # status rows keep report order.
     order = sorted(chosen, key=lambda n: (n not in HEAVY_REPORTS, chosen.index(n)))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {n: pool.submit(_run_one, t, n, REPORTS[n][1], as_of, out) for n in order}
+        futures = {n: pool.submit(_run_one, t, n, REPORTS[n], as_of, out) for n in order}
         rows = [futures[n].result() for n in chosen]
     return spark.createDataFrame(rows, REPORT_STATUS_SCHEMA)
 
@@ -127,14 +127,14 @@ STAGE_SCHEMA = T.StructType(
 
 
 def rebuild_and_report(
-    spark: SparkSession, raw_root: str, work_root: str, as_of: dt.date | str | None = None
+    spark: SparkSession, raw_root: str, work_root: str, as_of: dt.date | str | None = None, database: str | None = "shop_reported"
 ) -> DataFrame:
     """Rebuild the target tables from the raw extracts, then run all reports on the
     rebuilt tables. Reports start only after every table is written. Returns stage,
     name, row_count, error: one 'load' row per table and one 'report' row per report.
     Both stages replace their own output, so a rerun after a stop gives the same rows."""
     root = work_root.rstrip("/")
-    loads = load.rebuild_dataset(spark, raw_root, f"{root}/tables").collect()
+    loads = load.rebuild_dataset(spark, raw_root, f"{root}/tables", database).collect()
     rows = [("load", r["table_name"], r["rows_written"], r["error"]) for r in loads]
     if all(r["error"] is None for r in loads):
         reports = run_reports(spark, Tables.at(spark, f"{root}/tables"), f"{root}/reports", as_of=as_of).collect()

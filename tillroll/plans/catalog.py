@@ -84,21 +84,6 @@ def price_deviation(t: Tables) -> DataFrame:
     )
 
 
-PRODUCTS_IN_PRICE_RANGE_SQL = """
-select product_name, price from products where price >= 10 and price <= 100
-"""
-
-PRODUCT_CATEGORIES_SQL = """
-select item.product_name, cat.category_name from products item join categories cat using (category_id)
-"""
-
-CHEAPEST_PRODUCT_SUPPLIERS_SQL = """
-with floor_price as (select min(price) as lowest from products)
-select sup.supplier_name, item.product_name, item.price
-from products item join floor_price on item.price = floor_price.lowest
-join suppliers sup using (supplier_id)
-"""
-
 CATEGORY_PRICE_STATS_SQL = """
 SELECT c.category_id, c.category_name, count(*) AS product_count, count(p.price) AS priced_count,
        min(p.price) AS min_price, max(p.price) AS max_price,

@@ -72,7 +72,7 @@ def churn_risk(t: Tables, as_of: str | dt.date | None = None, days: int = 180) -
 def customers_without_orders(t: Tables) -> DataFrame:
     """customer_id, name, registration_date of customers no order refers to."""
     return t.customers.join(
-        t.shop_orders.select("customer_id").where(F.col("customer_id").isNotNull()),
+        t.shop_orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct(),
         "customer_id",
         "left_anti",
     ).select("customer_id", "name", "registration_date")
@@ -182,33 +182,6 @@ def duplicate_names(t: Tables) -> DataFrame:
     )
 
 
-RECENT_CUSTOMERS_SQL = """
-with cutoff as (select cast(date '2024-06-30' - interval 1 year as date) as since)
-select customer_id, name, email, phone, address, registration_date
-from customers, cutoff
-where registration_date >= cutoff.since
-"""
-
-CUSTOMER_SPENDING_SQL = """
-with per_customer as (
-  select customer_id, sum(total_amount) as spend, count(*) as n, avg(total_amount) as mean
-  from shop_orders group by all)
-select k.customer_id, k.name, cast(pc.spend as decimal(20,2)) as total_spending,
-       pc.n as total_orders, cast(pc.mean as decimal(14,6)) as avg_order_value
-from per_customer pc join customers k using (customer_id)
-order by total_spending desc nulls last
-"""
-
-CHURN_RISK_SQL = """
-with last_seen as (
-  select customer_id, max(order_date) as last_order_date
-  from shop_orders where order_date is not null group by all)
-select k.customer_id, k.name, ls.last_order_date,
-       cast(date '2025-06-30' - ls.last_order_date as integer) as days_since_last_order
-from last_seen ls join customers k using (customer_id)
-where date '2025-06-30' - ls.last_order_date > 180
-"""
-
 CUSTOMERS_WITHOUT_ORDERS_SQL = """
 SELECT customer_id, name, registration_date FROM customers c
 WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)

@@ -197,7 +197,11 @@ def rebuild_dataset(
                     out = target_path(target_root, spec.name)
                     written[spec.name] = spark.read.schema(spec.target_struct).parquet(out)
                     if database:
-                        # External tables: dropping the entry only forgets the old location.
+                        # Only an external table's entry may be replaced: dropping any
+                        # other table would delete files that this job did not write.
+                        if spark.catalog.tableExists(f"`{database}`.`{spec.name}`"):
+                            if spark.catalog.getTable(f"`{database}`.`{spec.name}`").tableType != "EXTERNAL":
+                                raise ValueError(f"{database}.{spec.name} holds data of its own; choose another database")
                         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{spec.name}`")
                         spark.sql(f"CREATE TABLE `{database}`.`{spec.name}` USING parquet LOCATION '{out}'")
     return spark.createDataFrame([results[s.name].row() for s in LOAD_ORDER], LOAD_STATUS_SCHEMA)
@@ -205,7 +209,7 @@ def rebuild_dataset(
 
 def _error_text(exc: Exception) -> str:
     text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-    return text[:2000]
+    return text
 
 
 APPEND_STATUS_SCHEMA = "rows_in_batch bigint, rows_added bigint, rows_skipped bigint"

@@ -25,8 +25,9 @@ def customer_payments(t: Tables) -> DataFrame:
     return (
         t.payments.select("order_id", "amount", "payment_date")
         .join(buyers, "order_id")
+        # The order id divides the rows of a name that very many payments share.
+        .orderBy(F.asc_nulls_first("name"), "order_id")
         .select("name", "amount", "payment_date")
-        .orderBy(F.asc_nulls_first("name"))
     )
 
 
@@ -200,23 +201,6 @@ def payment_delay_by_method(t: Tables, late_after: int = 30) -> DataFrame:
     )
 
 
-CUSTOMER_PAYMENTS_SQL = """
-with payer as (
-  select o.order_id, c.name from shop_orders o join customers c using (customer_id))
-select payer.name, pay.amount, pay.payment_date
-from payments pay join payer using (order_id)
-order by payer.name nulls first
-"""
-
-ORDERS_WITH_PAYMENTS_SQL = """
-select hdr.order_id, hdr.order_date, hdr.total_amount, pay.payment_method, pay.amount
-from shop_orders hdr left join payments pay using (order_id)
-"""
-
-PAYMENT_METHOD_USAGE_SQL = """
-select payment_method, count(*) as usage_count from payments group by all
-"""
-
 PAYMENT_METHOD_USAGE_CI_SQL = """
 SELECT lower(trim(payment_method)) AS payment_method, count(*) AS usage_count FROM payments GROUP BY 1
 """

@@ -272,108 +272,6 @@ def basket_size_by_month(t: Tables) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over views named after the tables.
-ANNUAL_CATEGORY_REVENUE_SQL = """
-with line_orders as (
-  select ln.product_id, hdr.order_date, hdr.total_amount
-  from orderdetails ln join shop_orders hdr using (order_id)),
-named as (
-  select cat.category_name, lo.order_date, lo.total_amount
-  from line_orders lo join products item using (product_id) join categories cat using (category_id))
-select category_name, cast(year(order_date) as integer) as year,
-       cast(sum(total_amount) as decimal(20,2)) as annual_revenue
-from named group by all
-"""
-
-ANNUAL_CATEGORY_REVENUE_PAID_PRICE_SQL = """
-SELECT c.category_name, CAST(year(o.order_date) AS INTEGER) AS year,
-       CAST(sum(od.quantity * od.price_at_purchase) AS DECIMAL(31,2)) AS annual_revenue
-FROM orderdetails od
-JOIN shop_orders o ON od.order_id = o.order_id
-JOIN products p ON od.product_id = p.product_id
-JOIN categories c ON p.category_id = c.category_id
-GROUP BY 1, 2
-"""
-
-CATEGORY_SALES_SHARE_SQL = """
-with everything as (select sum(total_amount) as all_orders from shop_orders),
-per_category as (
-  select cat.category_name, sum(hdr.total_amount) as amount
-  from orderdetails ln join shop_orders hdr using (order_id)
-  join products item using (product_id) join categories cat using (category_id)
-  group by all)
-select category_name,
-       cast(round(100 * amount / nullif(everything.all_orders, 0), 6) as decimal(38,6)) as percentage_contribution
-from per_category, everything
-order by percentage_contribution desc nulls last
-"""
-
-CATEGORY_SALES_SHARE_PAID_PRICE_SQL = """
-WITH per_category AS (
-  SELECT c.category_name, sum(od.quantity * od.price_at_purchase) AS revenue
-  FROM orderdetails od
-  JOIN products p ON od.product_id = p.product_id
-  JOIN categories c ON p.category_id = c.category_id
-  GROUP BY 1)
-SELECT category_name,
-       CAST(round(100 * revenue / nullif(sum(revenue) OVER (), 0), 6) AS DECIMAL(38,6))
-         AS percentage_contribution
-FROM per_category
-ORDER BY 2 DESC NULLS LAST
-"""
-
-TOP_REVENUE_CATEGORY_SQL = """
-with per_category as (
-  select cat.category_name, sum(hdr.total_amount) as amount
-  from orderdetails ln join shop_orders hdr using (order_id)
-  join products item using (product_id) join categories cat using (category_id)
-  group by all)
-select category_name, cast(amount as decimal(20,2)) as total_revenue
-from per_category
-order by amount desc nulls last, category_name
-limit 1
-"""
-
-TOP_REVENUE_CATEGORY_PAID_PRICE_SQL = """
-SELECT c.category_name, CAST(sum(od.quantity * od.price_at_purchase) AS DECIMAL(31,2)) AS total_revenue
-FROM orderdetails od
-JOIN products p ON od.product_id = p.product_id
-JOIN categories c ON p.category_id = c.category_id
-GROUP BY 1
-ORDER BY 2 DESC NULLS LAST, 1
-LIMIT 1
-"""
-
-SUPPLIER_REVENUE_SQL = """
-with sold as (
-  select product_id, sum(quantity) as units from orderdetails group by all)
-select sup.supplier_name, cat.category_name, cast(sum(item.price * sold.units) as decimal(31,2)) as total_revenue
-from sold join products item using (product_id)
-join suppliers sup using (supplier_id) join categories cat using (category_id)
-group by all
-"""
-
-SUPPLIER_REVENUE_PAID_PRICE_SQL = """
-SELECT s.supplier_name, c.category_name,
-       CAST(sum(od.quantity * od.price_at_purchase) AS DECIMAL(31,2)) AS total_revenue
-FROM orderdetails od
-JOIN products p ON od.product_id = p.product_id
-JOIN suppliers s ON p.supplier_id = s.supplier_id
-JOIN categories c ON p.category_id = c.category_id
-GROUP BY 1, 2
-"""
-
-PRODUCT_SALES_SQL = """
-with per_item as (
-  select product_id, sum(quantity) as units, sum(quantity * price_at_purchase) as paid
-  from orderdetails group by all)
-select item.product_name, cat.category_name,
-       cast(sum(pi.units) as bigint) as total_quantity_sold,
-       cast(sum(pi.paid) as decimal(31,2)) as total_revenue
-from per_item pi join products item using (product_id) join categories cat using (category_id)
-group by all
-"""
-
 MONTHLY_CATEGORY_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT ON (order_detail_id) * FROM orderdetails)
 SELECT c.category_id, c.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month,

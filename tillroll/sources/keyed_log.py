@@ -2,11 +2,13 @@
 
 Upserting into Parquet means rewriting files. Rewriting the whole table for every
 micro-batch would cost O(table) per batch, so a stream instead appends each batch's
-rows to its own log partition (``log/batch_id=<n>``, replaced as a unit when a batch is
-replayed) and readers resolve the latest version of each key over the base and the
+rows to its own log partition (``log/stream=<id>/batch_id=<n>``, replaced as a unit when a
+batch is replayed; the id is that of the stream's checkpoint, since a new checkpoint counts
+its batches from 0 again) and readers resolve the latest version of each key over the base and the
 newer log partitions. Every few batches the log is folded into a new base version
-(``base/v<version>-upto<batch>``), committed as one whole version; log partitions at
-or below a committed base's batch are then ignored. Writes are O(batch) and the
+(``base/v<version>-<stream>-upto<batch>``), committed as one whole version; that stream's
+log partitions up to this batch are then ignored. Those of earlier streams are still read,
+which changes nothing, as the latest version of a key stays the latest. Writes are O(batch) and the
 periodic compaction is O(table).
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.dedup import latest_per_key
 
@@ -27,8 +30,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _bases(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
-    """Committed base versions as (version, last batch folded in, path), ascending."""
+def _bases(spark: SparkSession, root: str) -> list[tuple[int, str, int, str]]:
+    """Committed base versions as (version, stream and last batch folded in, path), ascending."""
     fs, p, jvm = _fs(spark, f"{root}/{_BASE}")
     if not fs.exists(p):
         return []
@@ -37,10 +40,11 @@ def _bases(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("v") and "-upto" in name):
             continue
-        version, upto = name[1:].split("-upto")
-        if version.isdigit() and upto.lstrip("-").isdigit():
+        head, upto = name[1:].split("-upto")
+        version, _, stream = head.partition("-")
+        if version.isdigit() and upto.isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(version), int(upto), status.getPath().toString()))
+                found.append((int(version), stream, int(upto), status.getPath().toString()))
     return sorted(found)
 
 
@@ -49,54 +53,43 @@ def _log_exists(spark: SparkSession, root: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
-def append_batch(batch: DataFrame, root: str, batch_id: int, key: str, ts: str) -> None:
-    """Write one batch's rows (its latest version per key) as log partition
-    ``batch_id``, replacing that partition only, so a replayed batch writes the same
+def append_batch(batch: DataFrame, root: str, stream: str, batch_id: int, key: str, ts: str) -> None:
+    """Write one batch's rows (its latest version per key) as the log partition of this
+    stream and batch, replacing that partition only, so a replayed batch writes the same
     rows again instead of adding them twice."""
     (
         latest_per_key(batch, key, ts)
+        .withColumn("stream", F.lit(stream))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("stream", "batch_id")
         .parquet(f"{root}/{_LOG}")
     )
 
 
-def read_latest(spark: SparkSession, root: str, key: str, ts: str, schema=None) -> DataFrame | None:
-    """The latest version of every key: the newest base plus the log written after it."""
+def read_latest(spark: SparkSession, root: str, key: str, ts: str, schema: T.StructType) -> DataFrame:
+    """The latest version of every key: the newest base plus the log written after it.
+    Without any batch so far the table is empty."""
+    rows = spark.createDataFrame([], schema)
     bases = _bases(spark, root)
-    upto = bases[-1][1] if bases else -1
-    parts = []
     if bases:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        parts.append(reader.parquet(bases[-1][2]))
+        rows = rows.unionAll(spark.read.schema(schema).parquet(bases[-1][3]))
     if _log_exists(spark, root):
-        log = spark.read.parquet(f"{root}/{_LOG}").where(F.col("batch_id") > upto).drop("batch_id")
-        if schema is not None:
-            log = log.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        parts.append(log)
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].select(*parts[0].columns))
+        marked = T.StructType([*schema.fields, T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())])
+        log = spark.read.schema(marked).parquet(f"{root}/{_LOG}")
+        if bases:
+            log = log.where((F.col("stream") != bases[-1][1]) | (F.col("batch_id") > bases[-1][2]))
+        rows = rows.unionAll(log.select(*schema.names))
     return latest_per_key(rows, key, ts)
 
 
-def compact(spark: SparkSession, root: str, key: str, ts: str, upto: int) -> None:
-    """Fold the newest base and the log partitions after it, up to batch ``upto``, into
-    a new base version committed as a whole."""
+def compact(spark: SparkSession, root: str, key: str, ts: str, schema: T.StructType, stream: str, upto: int) -> None:
+    """Fold the newest base and the log into a new base version, committed as a whole.
+    ``upto`` is the last batch that ``stream`` has written."""
     bases = _bases(spark, root)
-    base_upto = bases[-1][1] if bases else -1
-    if upto <= base_upto:
+    if bases and bases[-1][1] == stream and upto <= bases[-1][2]:
         return
-    parts = [spark.read.parquet(bases[-1][2])] if bases else []
-    if _log_exists(spark, root):
-        window = (F.col("batch_id") > base_upto) & (F.col("batch_id") <= upto)
-        parts.append(spark.read.parquet(f"{root}/{_LOG}").where(window).drop("batch_id"))
-    if not parts:
-        return
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part.select(*rows.columns))
     version = (bases[-1][0] + 1) if bases else 1
-    latest_per_key(rows, key, ts).write.mode("overwrite").parquet(f"{root}/{_BASE}/v{version:06d}-upto{upto:012d}")
+    path = f"{root}/{_BASE}/v{version:06d}-{stream}-upto{upto:012d}"
+    read_latest(spark, root, key, ts, schema).write.mode("overwrite").parquet(path)

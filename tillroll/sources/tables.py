@@ -30,9 +30,15 @@ def check_stored_types(spark: SparkSession, path: str, spec: TableSpec, optional
     """Raise SchemaMismatch unless every declared column is stored with its declared type;
     columns named in ``optional`` may be absent. Returns the stored column names.
 
-    Only the Parquet footer is read; no data is scanned.
+    The footers of all files are read; no data is scanned.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as exc:
+        if "MERGE" in (getattr(exc, "getCondition", lambda: None)() or str(exc)):
+            raise SchemaMismatch(f"{spec.name}: the files in {path} store a column with different types") from exc
+        raise
+    stored = {f.name: f.dataType for f in merged.fields}
     for field in spec.raw_struct.fields:
         if field.name not in stored and field.name in optional:
             continue

@@ -32,6 +32,10 @@ from tillroll.schema import ORDERDETAILS, PAYMENTS
 from tillroll.sources import keyed_log, versioned
 
 
+METHODS = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "payment_method", "ingested_at")])
+QUARANTINE = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "ingested_at")]).add("reason", "string")
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame over a Parquet feed: a folder that files are added to, or a
     single file (watched through its folder with a file-name filter)."""
@@ -114,24 +118,29 @@ def run_payments_upsert(
                       "payments_upsert", compact_every)
 
 
-def read_payments(spark: SparkSession, table_root: str) -> DataFrame | None:
+def read_payments(spark: SparkSession, table_root: str) -> DataFrame:
     """The upserted payments: the latest version of every payment_id."""
     return keyed_log.read_latest(spark, table_root, "payment_id", "ingested_at", PAYMENTS.raw_struct)
 
 
 def _run_keyed_upsert(spark, stream: DataFrame, table_root: str, checkpoint: str, name: str, compact_every: int) -> None:
-    last = {"epoch": -1}
+    last = {}
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        keyed_log.append_batch(batch, table_root, epoch, "payment_id", "ingested_at")
+        # A query keeps its id for as long as it resumes from the same checkpoint.
+        last["id"] = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
         last["epoch"] = epoch
+        keyed_log.append_batch(batch, table_root, last["id"], epoch, "payment_id", "ingested_at")
         if compact_every and (epoch + 1) % compact_every == 0:
-            keyed_log.compact(batch.sparkSession, table_root, "payment_id", "ingested_at", epoch)
+            fold(batch.sparkSession)
+
+    def fold(session: SparkSession) -> None:
+        keyed_log.compact(session, table_root, "payment_id", "ingested_at", stream.schema, last["id"], last["epoch"])
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     _run(writer, name, spark)
-    if last["epoch"] >= 0:
-        keyed_log.compact(spark, table_root, "payment_id", "ingested_at", last["epoch"])
+    if last:
+        fold(spark)
 
 
 def run_validate_payments(
@@ -236,7 +245,5 @@ def run_payment_method_usage(
 
 def read_method_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """payment_method, payment_count from the table of run_payment_method_usage."""
-    current = keyed_log.read_latest(spark, table_root, "payment_id", "ingested_at")
-    if current is None:
-        return spark.createDataFrame([], "payment_method string, payment_count bigint")
+    current = keyed_log.read_latest(spark, table_root, "payment_id", "ingested_at", METHODS)
     return current.groupBy("payment_method").agg(F.count(F.lit(1)).alias("payment_count"))
