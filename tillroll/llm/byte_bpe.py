@@ -30,8 +30,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.llm.arrow import chunks, gather, lists, text_bytes
+from tillroll.llm.arrow import chunks, gather, lists, small_batches, text_bytes
 
 # Character classes. White space is divided by what follows it, an apostrophe by whether
 # it begins a contraction of one or two letters.
@@ -234,6 +235,7 @@ def encode(df: DataFrame, text: str = "text", path: str | None = None) -> DataFr
     Columns of ``df`` that already have these names are replaced. ``path`` names a rank
     file that every executor can read."""
     path = path or rank_file()
+    small_batches(df.sparkSession)
     rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in (text.lower(), "ids", "offsets")]
     taken = df.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
 
@@ -242,15 +244,15 @@ def encode(df: DataFrame, text: str = "text", path: str | None = None) -> DataFr
             ids, places, divided = codec(path).encode(*text_bytes(batch["text"]))
             yield pa.RecordBatch.from_arrays([batch["row"], lists(ids, divided), lists(places, divided)], ["row", "ids", "offsets"])
 
-    kind = taken.schema["row"].dataType.simpleString()
-    out = taken.mapInArrow(run, f"row {kind}, ids array<int>, offsets array<int>")
-    return out.select("row.*", "ids", "offsets").drop("_")
+    kind = T.StructType([taken.schema["row"]]).add("ids", "array<int>").add("offsets", "array<int>")
+    return taken.mapInArrow(run, kind).select("row.*", "ids", "offsets").drop("_")
 
 
 def decode(df: DataFrame, path: str | None = None) -> DataFrame:
     """``df`` with the column ``decoded`` (binary) in place of ``ids`` and ``offsets``:
     the bytes that ``encode`` read. Null ids decode to no bytes."""
     path = path or rank_file()
+    small_batches(df.sparkSession)
     rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("ids", "offsets", "decoded")]
     none = F.array().cast("array<int>")
     taken = df.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), F.coalesce("ids", none).alias("ids"), F.coalesce("offsets", none).alias("offsets"))
@@ -271,5 +273,5 @@ def decode(df: DataFrame, path: str | None = None) -> DataFrame:
                 texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch["row"], texts], ["row", "decoded"])
 
-    kind = taken.schema["row"].dataType.simpleString()
-    return taken.mapInArrow(run, f"row {kind}, decoded binary").select("row.*", "decoded").drop("_")
+    kind = T.StructType([taken.schema["row"]]).add("decoded", "binary")
+    return taken.mapInArrow(run, kind).select("row.*", "decoded").drop("_")

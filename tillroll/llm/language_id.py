@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow import chunks, text_bytes
+from tillroll.llm.arrow import chunks, small_batches, text_bytes
 
 UNKNOWN = "und"
 FEATURES = 1 << 12
@@ -119,6 +119,7 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", label: str = "
 def identify(df: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
     """``df`` as the struct column ``row`` with ``lang_pred``, ``score`` and ``ambiguous``."""
     shared = df.sparkSession.sparkContext.broadcast(model)
+    small_batches(df.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow import chunks
+from tillroll.llm.arrow import chunks, small_batches
 from tillroll.llm.shingles import multipliers, shingles, signature
 from tillroll.operators.components import connected_components
 from tillroll.session import shared_root
@@ -130,6 +130,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     """One row for each row of ``df``: the key, ``n_shingles`` (size of the set),
     ``component_id`` (smallest key of the group) and ``kept`` (true for that key's row)."""
     shared_root(df.sparkSession)
+    small_batches(df.sparkSession)
     docs = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     signed = signatures(docs).checkpoint()
     filled = signed.where("n_shingles > 0 and key is not null")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillroll.llm.arrow import chunks
+from tillroll.llm.arrow import chunks, small_batches
 
 MARK = "▁"
 UNKNOWN_BYTE = -25.0
@@ -105,6 +105,7 @@ def token_counts(df: DataFrame, key: str = "doc_id", text: str = "text", path: s
     """(key, n_words, n_tokens) of each row. ``path`` names a vocabulary file that every
     executor can read."""
     path = path or piece_file()
+    small_batches(df.sparkSession)
     docs = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

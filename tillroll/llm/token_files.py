@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrow import chunks, text_bytes
+from tillroll.llm.arrow import chunks, small_batches, text_bytes
 
 #: Lengths of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -116,6 +116,7 @@ def write(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", p
     """Write the token files of ``df`` into ``folder``, which must not exist yet. ``path``
     names a tokenizer file that every executor can read."""
     spark, path = df.sparkSession, path or tokenizer_file()
+    small_batches(df.sparkSession)
     docs = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     key_type = docs.schema["key"].dataType.simpleString()
     kind = word_ids(path).kind

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrow import small_batches
+
 WORD = re.compile(r"\w+")
 # Inflected words also count by how they begin.
 STEMS = (3, 5, 7)
@@ -146,6 +148,7 @@ def severity(df: DataFrame, model: Model | None, key: str = "doc_id", text: str
     if model is None:
         return docs.select(key, F.lit(0.0).alias("severity"), F.lit(False).alias("toxic"))
     shared = df.sparkSession.sparkContext.broadcast(model)
+    small_batches(df.sparkSession)
 
     @F.pandas_udf("severity double, toxic boolean")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
