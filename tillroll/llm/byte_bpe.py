@@ -244,7 +244,7 @@ def encode(df: DataFrame, text: str = "text", path: str | None = None) -> DataFr
             ids, places, divided = codec(path).encode(*text_bytes(batch["text"]))
             yield pa.RecordBatch.from_arrays([batch["row"], lists(ids, divided), lists(places, divided)], ["row", "ids", "offsets"])
 
-    kind = T.StructType([taken.schema["row"]]).add("ids", "array<int>").add("offsets", "array<int>")
+    kind = T.StructType([taken.schema["row"]]).add("ids", T.ArrayType(T.IntegerType())).add("offsets", T.ArrayType(T.IntegerType()))
     return taken.mapInArrow(run, kind).select("row.*", "ids", "offsets").drop("_")
 
 
@@ -273,5 +273,5 @@ def decode(df: DataFrame, path: str | None = None) -> DataFrame:
                 texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch["row"], texts], ["row", "decoded"])
 
-    kind = T.StructType([taken.schema["row"]]).add("decoded", "binary")
+    kind = T.StructType([taken.schema["row"]]).add("decoded", T.BinaryType())
     return taken.mapInArrow(run, kind).select("row.*", "decoded").drop("_")
