@@ -33,7 +33,7 @@ from tillroll.sources import keyed_log, versioned
 
 
 METHODS = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "payment_method", "ingested_at")])
-QUARANTINE = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "ingested_at")]).add("reason", "string")
+QUARANTINE = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "ingested_at")]).add("reason", T.StringType())
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
