@@ -20,14 +20,14 @@ def variant(spark, change):
 
 
 def test_order_total_counts_once_per_line(spark):
-    # Order 5 (99.99, category 4) gets a second line in the same category.
-    t = variant(spark, lambda r: r["orderdetails"].append((11, 5, 5, 1, D("99.99"), ARRIVED)))
+    # Order 5 (30.00, category 4) gets a second line in the same category.
+    t = variant(spark, lambda r: r["orderdetails"].append((11, 5, 5, 1, D("30.00"), ARRIVED)))
     annual = {r[0]: r[2] for r in revenue.annual_category_revenue(t).collect()}
-    assert annual["Category 04"] == D("199.98")
+    assert annual["Category 04"] == D("60.00")
     top = revenue.top_revenue_category(t).collect()
     assert top[0]["category_name"] == "Category 01"
     share = {r[0]: r[1] for r in revenue.category_sales_share(t).collect()}
-    expected = (D("19998") / D("3118.89")).quantize(D("0.000001"), rounding=ROUND_HALF_UP)
+    expected = (D("6000") / D("441")).quantize(D("0.000001"), rounding=ROUND_HALF_UP)
     assert share["Category 04"] == expected
 
 
@@ -162,7 +162,7 @@ def test_customer_without_orders_absent_from_spending_and_churn(spark):
 
 def test_cheapest_without_supplier_is_empty(spark):
     def change(r):
-        r["products"][6] = (7, "Product 07", 6, D("12.99"), 200, None)
+        r["products"][6] = (7, "Product 07", 6, D("1.00"), 200, None)
 
     assert catalog.cheapest_product_suppliers(variant(spark, change)).count() == 0
 

@@ -133,7 +133,7 @@ def test_append_is_idempotent(spark, tmp_path):
     second = load.append_valid_rows(spark, table, _payments(spark, batch_rows), f["shop_orders"]).first()
     assert second["rows_added"] == 0
     stored = {r["payment_id"]: r["amount"] for r in spark.read.parquet(table).collect()}
-    assert set(stored) == {1, 2, 3, 4, 5, 11, 14} and stored[5] == D("99.99") and stored[11] == D("1.00")
+    assert set(stored) == {1, 2, 3, 4, 5, 11, 14} and stored[5] == D("30.00") and stored[11] == D("1.00")
 
 
 def test_merge_is_idempotent_and_keeps_latest(spark, tmp_path):
@@ -162,14 +162,14 @@ def test_run_reports_records_failures(spark, tmp_path, monkeypatch):
     status = {r["report_name"]: r for r in batch.run_reports(spark, t, str(tmp_path / "out"), as_of="2024-10-28").collect()}
     assert len(status) == 20
     assert status["total_stock"]["row_count"] is None and "made-up failure" in status["total_stock"]["error"]
-    assert status["churn_risk"]["row_count"] == 7 and status["churn_risk"]["error"] is None
+    assert status["churn_risk"]["row_count"] == 5 and status["churn_risk"]["error"] is None
     assert spark.read.parquet(str(tmp_path / "out" / "product_sales")).count() == 9
 
 
 def test_run_sql_binds_parameters(spark):
     t = Tables.of(**frames(spark, seed_rows()))
     rows = batch.run_sql(spark, t, "SELECT count(*) AS n FROM shop_orders WHERE order_date >= :d", {"d": dt.date(2024, 5, 1)}).collect()
-    assert rows[0]["n"] == 3
+    assert rows[0]["n"] == 5
 
 
 def test_rebuild_and_report_matches_its_parts(spark, tmp_path):
@@ -264,7 +264,7 @@ def test_one_key_with_many_versions(spark, tmp_path):
     status = {r["table_name"]: r for r in load.rebuild_dataset(spark, "", str(tmp_path / "t"), database=None, raw_frames=f).collect()}
     assert (status["payments"]["rows_duplicate"], status["payments"]["rows_written"]) == (400, 10)
     kept = {r["payment_id"]: r["amount"] for r in spark.read.parquet(str(tmp_path / "t" / "payments.parquet")).collect()}
-    assert kept[1] == D("719.98")
+    assert kept[1] == D("50.00")
     root = str(tmp_path / "merged")
     versioned.commit(f["payments"].where("payment_id <> 1"), root)
     load.merge_payment_corrections(spark, root, f["payments"].where("payment_id = 1"))

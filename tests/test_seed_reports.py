@@ -22,12 +22,12 @@ def by(df, key, value):
 def test_customer_payments_sorted_by_name(t):
     rows = payments.customer_payments(t).collect()
     assert [r["name"] for r in rows] == sorted(r["name"] for r in rows)
-    assert len(rows) == 10 and sum(r["amount"] for r in rows) == D("3118.89")
+    assert len(rows) == 10 and sum(r["amount"] for r in rows) == D("441.00")
 
 
 def test_recent_customers_keeps_boundary(t):
-    ids = {r["customer_id"] for r in customers.recent_customers(t, as_of="2025-02-20").collect()}
-    assert ids == {2, 3, 5, 7, 9, 10}
+    ids = {r["customer_id"] for r in customers.recent_customers(t, as_of="2025-02-27").collect()}
+    assert ids == {5, 6, 7, 8, 9, 10}
 
 
 def test_orders_with_payments_match_totals(t):
@@ -37,62 +37,62 @@ def test_orders_with_payments_match_totals(t):
 
 def test_price_range_and_categories(t):
     names = {r["product_name"] for r in catalog.products_in_price_range(t).collect()}
-    assert names == {f"Product {p:02d}" for p in range(4, 10)}
+    assert names == {f"Product {p:02d}" for p in (1, 2, 4, 5, 9, 10)}
     assert catalog.product_categories(t).count() == 10
 
 
 def test_stock_reports(t):
-    assert inventory.total_stock(t).first()["total_stock"] == 690
+    assert inventory.total_stock(t).first()["total_stock"] == 530
     values = by(inventory.stock_value_by_category(t), "category_name", "total_stock_value")
-    assert values["Category 01"] == D("70999.20") and values["Category 09"] == D("2999.85")
+    assert values["Category 01"] == D("2480.00") and values["Category 09"] == D("594.00")
     assert len(values) == 9
     reorder = by(inventory.reorder_quantities(t), "product_name", "reorder_quantity")
-    assert [reorder[f"Product {p:02d}"] for p in range(1, 11)] == [10, 30, 40, 0, 20, 0, 0, 0, 35, 45]
+    assert [reorder[f"Product {p:02d}"] for p in range(1, 11)] == [48, 0, 60, 0, 0, 0, 50, 55, 1, 27]
     status = by(inventory.stock_status(t), "product_name", "stock_status")
-    assert {p for p, s in status.items() if s == "Sufficient Stock"} == {"Product 04", "Product 06", "Product 07"}
+    assert {p for p, s in status.items() if s == "Sufficient Stock"} == {"Product 02", "Product 04", "Product 06"}
 
 
 def test_annual_category_revenue_both_bases(t):
     default = by(revenue.annual_category_revenue(t), "category_name", "annual_revenue")
     paid = by(revenue.annual_category_revenue(t, "paid_price"), "category_name", "annual_revenue")
-    assert default["Category 01"] == D("2019.97") and default["Category 03"] == D("719.98")
-    assert paid["Category 01"] == D("1999.98") and paid["Category 03"] == D("19.99")
+    assert default["Category 01"] == D("128.00") and default["Category 03"] == D("44.00")
+    assert paid["Category 01"] == D("128.00") and paid["Category 03"] == D("15.00")
     assert len(default) == len(paid) == 8
-    assert sum(default.values()) == D("3825.88") and sum(paid.values()) == D("3105.90")
+    assert sum(default.values()) == D("465.00") and sum(paid.values()) == D("416.00")
 
 
 def test_customer_spending_order(t):
     rows = customers.customer_spending(t).collect()
     ids = [r["customer_id"] for r in rows]
-    assert ids[:2] == [3, 1] and set(ids[2:4]) == {2, 9} and ids[4:] == [7, 8, 5, 6, 4, 10]
+    assert ids == [10, 7, 1, 3, 9, 2, 8, 5, 6, 4]
     assert all(r["total_orders"] == 1 and r["avg_order_value"] == r["total_spending"] for r in rows)
 
 
 def test_churn_risk_boundary(t):
-    days = by(customers.churn_risk(t, as_of="2024-10-28"), "customer_id", "days_since_last_order")
-    assert days == {1: 210, 2: 206, 3: 201, 4: 196, 5: 191, 6: 186, 7: 181}
+    days = by(customers.churn_risk(t, as_of="2024-11-02"), "customer_id", "days_since_last_order")
+    assert days == {1: 273, 2: 259, 3: 238, 4: 217, 5: 204}  # customer 6: exactly 180
 
 
 def test_product_pairs(t):
     rows = affinity.product_pairs(t).collect()
-    assert [tuple(r) for r in rows] == [("Product 01", "Product 04", 1)]
+    assert [tuple(r) for r in rows] == [("Product 03", "Product 04", 1)]
 
 
 def test_supplier_revenue_both_bases(t):
     list_price = {(r[0], r[1]): r[2] for r in revenue.supplier_revenue(t).collect()}
     paid = {(r[0], r[1]): r[2] for r in revenue.supplier_revenue(t, "paid_price").collect()}
-    assert len(list_price) == 8
-    assert list_price[("Supplier 01", "Category 01")] == D("1899.98")
-    assert list_price[("Supplier 03", "Category 08")] == D("89.99")
-    assert paid[("Supplier 01", "Category 01")] == D("1999.98")
-    assert paid[("Supplier 03", "Category 08")] == D("119.99")
+    assert len(list_price) == 9
+    assert list_price[("Supplier 01", "Category 01")] == D("80.00")
+    assert list_price[("Supplier 07", "Category 08")] == D("60.00")
+    assert paid[("Supplier 01", "Category 01")] == D("78.00")
+    assert paid[("Supplier 07", "Category 08")] == D("55.00")
 
 
 def test_co_buyers_both_forms(t):
     rows = [tuple(r) for r in affinity.co_buyers(t).collect()]
     assert rows == [("Customer 02", "Customer 09", f"Product {p:02d}") for p in range(1, 11)]
     shared = [tuple(r) for r in affinity.co_buyers(t, shared_only=True).collect()]
-    assert shared == [("Customer 02", "Customer 09", "Product 03")]
+    assert shared == [("Customer 02", "Customer 09", "Product 01")]
 
 
 def test_category_sales_share_both_bases(t):
@@ -103,30 +103,30 @@ def test_category_sales_share_both_bases(t):
     )
     d = {r[0]: r[1] for r in default}
     p = {r[0]: r[1] for r in paid}
-    assert d["Category 01"] == D("64.765670") and d["Category 03"] == D("23.084495")
-    assert p["Category 01"] == D("64.392930") and p["Category 03"] == D("0.643614")
-    assert sum(d.values()) == D("122.668000")
+    assert d["Category 01"] == D("29.024943") and d["Category 03"] == D("9.977324")
+    assert p["Category 01"] == D("30.769231") and p["Category 03"] == D("3.605769")
+    assert abs(sum(d.values()) - D("105.442177")) < D("0.00001")
     assert abs(sum(p.values()) - D("100")) < D("0.00001")
 
 
 def test_payment_methods(t):
     assert by(payments.payment_method_usage(t), "payment_method", "usage_count") == {
-        "Credit Card": 5, "PayPal": 3, "Cash": 1, "Debit Card": 1,
+        "Cash": 4, "PayPal": 2, "Debit Card": 1, "Gift Card": 1, "Bank Transfer": 1, None: 1,
     }
 
 
 def test_product_sales(t):
     rows = {r["product_name"]: r for r in revenue.product_sales(t).collect()}
     assert len(rows) == 9 and "Product 07" not in rows
-    assert rows["Product 03"]["total_quantity_sold"] == 2 and rows["Product 03"]["total_revenue"] == D("599.98")
-    assert sum(r["total_revenue"] for r in rows.values()) == D("3105.90")
+    assert rows["Product 03"]["total_quantity_sold"] == 3 and rows["Product 01"]["total_revenue"] == D("78.00")
+    assert sum(r["total_revenue"] for r in rows.values()) == D("416.00")
 
 
 def test_cheapest_and_top_category(t):
     assert [tuple(r) for r in catalog.cheapest_product_suppliers(t).collect()] == [
-        ("Supplier 10", "Product 07", D("12.99"))
+        ("Supplier 05", "Product 07", D("3.00"))
     ]
-    assert [tuple(r) for r in revenue.top_revenue_category(t).collect()] == [("Category 01", D("2019.97"))]
+    assert [tuple(r) for r in revenue.top_revenue_category(t).collect()] == [("Category 01", D("128.00"))]
     assert [tuple(r) for r in revenue.top_revenue_category(t, "paid_price").collect()] == [
-        ("Category 01", D("1999.98"))
+        ("Category 01", D("128.00"))
     ]
