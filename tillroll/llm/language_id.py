@@ -99,9 +99,14 @@ def fit(features: np.ndarray, labels: np.ndarray, steps: int = 400, decay: float
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 500) -> Model | None:
     """A model from at most ``per_language`` texts of each label, chosen by the keys' hash."""
     rows = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{label}`").cast("string").alias("label"))
-    rows = rows.where("label is not null and text is not null")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    rows = rows.where("label is not null and text is not null").withColumn("draw", F.xxhash64("key"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "key"))
+    # First how far each label's draws reach (one row for each label), so that only texts
+    # within reach are shuffled.
+    first = rows.select("label", "draw", "key").withColumn("place", place).where(F.col("place") <= per_language)
+    reach = first.groupBy("label").agg(F.max("draw").alias("reach"))
+    near = rows.join(F.broadcast(reach), "label").where("draw <= reach")
+    chosen = near.withColumn("place", place).where(F.col("place") <= per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
