@@ -9,13 +9,16 @@ checkpoint directory, one per job and input folder, so a rerun replaces its own
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import conform_rows as _conform_rows
 from tillroll.operators import enforce_foreign_keys as _enforce_foreign_keys
 from tillroll.operators import line_keys
-from tillroll.plans import affinity, approx, batch, catalog, customers, inventory, load, models, payments, revenue
-from tillroll.schema import ORDERDETAILS, TABLE_NAMES
+from tillroll.plans import affinity, approx, batch, catalog, customers, inventory, load, mart, models, payments, quality, revenue
+from tillroll.schema import ORDERDETAILS, PURCHASE_ORDERS, TABLE_NAMES
 from tillroll.session import job_folder
 from tillroll.sources import Tables, read_raw, table_path, versioned
 from tillroll.sources import scan_table as _scan_table
@@ -417,3 +420,39 @@ def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_delay_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to payment per method, with payments over 30 days late."""
     return payments.payment_delay_by_method(_t(spark, data_dir), late_after=30)
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """What each customer owes, by age of the unpaid orders at ``as_of`` (default: today)."""
+    return payments.receivables_aging(_t(spark, data_dir), as_of=as_of)
+
+
+def supplier_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from purchase order to delivery per supplier."""
+    purchases = spark.read.schema(PURCHASE_ORDERS.raw_struct).parquet(table_path(data_dir, "purchase_orders"))
+    return inventory.supplier_delivery_delays(_t(spark, data_dir).suppliers, purchases)
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, orphaned, smallest and largest values of every raw column."""
+    return quality.profile_tables({name: read_raw(spark, data_dir, name) for name in TABLE_NAMES})
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who registered more than once merged into one record, with their orders."""
+    out = f"{job_folder(spark, 'merge_duplicate_customers', data_dir)}/{uuid.uuid4().hex}"
+    return quality.merge_duplicate_customers(_t(spark, data_dir), out)
+
+
+def sales_mart(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """The wide sales table: lines that arrived before ``cutoff``, refreshed with the rest."""
+    t, path = _t(spark, data_dir), f"{job_folder(spark, 'sales_mart', data_dir)}/{uuid.uuid4().hex}"
+    early = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    mart.create_sales_mart(t, t.orderdetails.where(early), path)
+    mart.refresh_sales_mart(t, t.orderdetails.where(~early), path)
+    return mart.read_sales_mart(t, path)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Expected spend and churn of every customer in the year from ``cutoff``."""
+    return models.customer_lifetime_value(_t(spark, data_dir), cutoff)

@@ -8,10 +8,12 @@ payment (one shuffle on payment_id).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import cents, from_cents, line_cents, normalized_text
+from tillroll.functions import as_date, cents, from_cents, line_cents, normalized_text
 from tillroll.operators import latest_payments, unique_lines
 from tillroll.sources import Tables
 
@@ -137,6 +139,38 @@ def order_reconciliation(t: Tables) -> DataFrame:
     )
 
 
+def receivables_aging(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
+    """customer_id, name, open_orders, outstanding and its parts by age of the order at
+    ``as_of``: due_0_30, due_31_60, due_61_90, due_over_90 and due_undated.
+
+    An order is open while its total exceeds what its payments (latest versions) add up
+    to. Overpaid orders offset nothing. Orders without a customer share one row."""
+    paid = (
+        latest_payments(t.payments)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(cents("amount")).alias("paid"))
+    )
+    balance = cents("total_amount") - F.coalesce("paid", F.lit(0))
+    age = F.datediff(as_date(as_of), F.col("order_date"))
+    due = t.shop_orders.join(paid, "order_id", "left").select("customer_id", age.alias("age"), balance.alias("due")).where("due > 0")
+    parts = {
+        "due_0_30": "age <= 30",
+        "due_31_60": "age BETWEEN 31 AND 60",
+        "due_61_90": "age BETWEEN 61 AND 90",
+        "due_over_90": "age > 90",
+        "due_undated": "age IS NULL",
+    }
+    per_customer = due.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("open_orders"),
+        from_cents(F.sum("due")).alias("outstanding"),
+        *[from_cents(F.sum(F.when(F.expr(rule), F.col("due")).otherwise(0))).alias(name) for name, rule in parts.items()],
+    )
+    return per_customer.join(t.customers.select("customer_id", "name"), "customer_id", "left").select(
+        "customer_id", "name", "open_orders", "outstanding", *parts
+    )
+
+
 def monthly_collections(t: Tables) -> DataFrame:
     """month, orders, order_value, paid, unpaid_orders, collection_rate per order month:
     how much of the value ordered in a month has been paid (latest payment versions),

@@ -154,6 +154,20 @@ PAYMENTS = TableSpec(
     arrival="ingested_at",
 )
 
+# The shop's own orders to its suppliers. They are analysed as delivered, not loaded.
+PURCHASE_ORDERS = TableSpec(
+    "purchase_orders",
+    (
+        _c("purchase_order_id", L, True),
+        _c("supplier_id", L),
+        _c("product_id", L),
+        _c("units", I),
+        _c("ordered_date", D),
+        _c("received_date", D),
+    ),
+    key="purchase_order_id",
+)
+
 # Parents before children: the order in which tables are loaded.
 LOAD_ORDER = (CATEGORIES, SUPPLIERS, CUSTOMERS, PRODUCTS, SHOP_ORDERS, ORDERDETAILS, PAYMENTS)
 SPECS: dict[str, TableSpec] = {s.name: s for s in LOAD_ORDER}
