@@ -392,8 +392,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """28 days of daily units per product from the last 8 weeks."""
-    return models.demand_forecast(_t(spark, data_dir), history=56, horizon=28)
+    """28 days of daily units per product from the last two years."""
+    return models.demand_forecast(_t(spark, data_dir), horizon=28)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +404,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to order per product so stock covers 14 days of forecast demand."""
     t = _t(spark, data_dir)
-    return models.reorder_plan(t, models.demand_forecast(t, history=56, horizon=28), lead_time=14)
+    return models.reorder_plan(t, models.demand_forecast(t, horizon=28), lead_time=14)
 
 
 def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
