@@ -31,7 +31,7 @@ from tillroll.operators.conform import reject_reason
 from tillroll.schema import ORDERDETAILS, PAYMENTS
 from tillroll.sources import keyed_log, versioned
 
-
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 METHODS = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "payment_method", "ingested_at")])
 QUARANTINE = T.StructType([PAYMENTS.raw_struct[name] for name in ("payment_id", "ingested_at")]).add("reason", T.StringType())
 
@@ -60,16 +60,22 @@ def _run(writer, name: str, spark: SparkSession, partitions: int | None = None)
 
     A stream fixes its number of state partitions when it first starts; it gets as many
     as the cluster has cores (or ``partitions``), rather than whatever the session's
-    shuffle setting happens to be. The session setting is restored right after the
-    start, which snapshots the configuration for the stream."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    shuffle setting happens to be. State lives in RocksDB, on disk beside the executors'
+    memory, since deduplication keeps every key. The session's settings are restored right
+    after the start, which snapshots the configuration for the stream."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    }
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         # Active query names must be unique in a session, so each run gets its own.
         query = writer.queryName(f"{name}_{uuid.uuid4().hex[:12]}").trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
 
 
