@@ -163,6 +163,18 @@ def test_near_duplicates_against_all_pairs(spark, odd_docs):
     assert near_dedup.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_duplicates_within_a_family_of_texts_from_one_template(spark):
+    # Texts made up from a common passage of 304 words and 60 own ones: 0.71 between any
+    # two. The last 80 also repeat 11 own words of an earlier one, which makes 0.76.
+    common = " ".join(f"c{i}" for i in range(304))
+    own = [[f"w{d}x{i}" for i in range(60)] for d in range(400)]
+    for d in range(320, 400):
+        own[d][:11] = own[d - 320][:11]
+    docs = spark.createDataFrame([(d, f"{common} {' '.join(words)}") for d, words in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {d: d - 320 if d >= 320 else d for d in range(400)}
+
+
 def test_languages_on_held_out_texts(spark, odd_docs):
     # Words made up from syllables stand for three languages.
     draws = random.Random(5)
