@@ -19,8 +19,12 @@ from tillroll.llm.jobs import held_out, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter and those between two languages."""
-    found = language_id.identify(docs, language_id.train(docs.where(~held_out())))
+    """Drops documents without a letter and those between two languages. Where no document
+    has a label to learn from, all with a letter stay."""
+    model = language_id.train(docs.where(~held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select("row.*")
 
 

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup, token_counts, token_files, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,6 +194,13 @@ def test_languages_on_held_out_texts(spark, odd_docs):
     assert len({tuple(row) for row in code.tolist()}) == 40
 
 
+def test_documents_stay_where_no_language_is_labelled(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in docs.collect() if re.search(r"[^\W\d_]", r.text or ""))
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     # The insults are made-up words.
     draws = random.Random(9)
