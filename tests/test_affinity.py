@@ -16,7 +16,7 @@ from tillroll.plans import affinity, approx
 from tillroll.schema import SPECS
 from tillroll.sources import Tables
 
-from conftest import data_root
+from locations import data_root
 
 ARRIVED = dt.datetime(2024, 1, 1)
 

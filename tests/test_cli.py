@@ -4,7 +4,7 @@ import os
 
 from tillroll.__main__ import available, main
 
-from conftest import data_root
+from locations import data_root
 
 
 def test_lists_jobs(capsys):

@@ -15,7 +15,7 @@ from tillroll.plans import batch, load
 from tillroll.schema import CUSTOMERS, PAYMENTS, SPECS, TABLE_NAMES
 from tillroll.sources import SchemaMismatch, Tables, read_raw, scan_table, versioned
 
-from conftest import data_dir, data_root
+from locations import data_dir, data_root
 from seed import frames, seed_rows
 
 ARRIVED = dt.datetime(2024, 6, 1)

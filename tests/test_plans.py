@@ -9,7 +9,7 @@ import pytest
 
 from tillroll import jobs
 
-from conftest import data_root
+from locations import data_root
 
 REPORTS = [
     "customer_payments", "recent_customers", "orders_with_payments", "products_in_price_range",

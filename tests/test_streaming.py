@@ -15,7 +15,7 @@ from tillroll.schema import ORDERDETAILS, PAYMENTS, SHOP_ORDERS
 from tillroll.sources import read_raw, versioned
 from tillroll.streaming import feeds
 
-from conftest import data_dir
+from locations import data_dir
 
 PARTS = 4
 
