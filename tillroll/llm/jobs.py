@@ -3,6 +3,7 @@ takes (spark, data_dir) and returns one row for each document, query or conversa
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, chat, exact_dedup, language_id, mixing, near_dedup, token_counts, token_files, top_k, toxicity
+from tillroll.llm import byte_bpe, chat, compression, exact_dedup, language_id, licenses, manifest, mixing, near_dedup
+from tillroll.llm import token_counts, token_files, top_k, toxicity
 from tillroll.session import shared_root
 
 
@@ -105,3 +107,45 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document. Those that name a common license word for
+    word are counted; notices with typing errors and other phrases add labels."""
+    found = licenses.find_notices(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    exact = F.filter("notices", lambda one: (one["edits"] == 0) & one["notice"].isin(*licenses.NAMES))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.col(notices)["label"])), ",")
+    closeness = F.transform("notices", lambda one: 1 - one["edits"] / F.char_length(one["notice"]))
+    return found.withColumn("exact", exact).select(
+        "doc_id",
+        "n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min(F.col("exact.first_word")).alias("first_word"),
+        F.array_max(F.col("exact.first_word")).alias("last_word"),
+        labels("exact").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+    )
+
+
+def check_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the documents' manifest and check every row of a copy against it."""
+    folder = new_folder(documents.sparkSession, "manifest")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    manifest.build(documents, folder, columns, key="doc_id", group="source")
+    return manifest.verify(copy, folder, columns, key="doc_id")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with its error and that of all vectors of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = compression.train(vectors)
+    told = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    code = F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "")
+    coded = compression.compress(vectors, books).select("row.vec_id", "row.label", code.alias("code"), "error")
+    folder = new_folder(spark, "codes")
+    coded.write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    errors = coded.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(told.encode()).hexdigest())
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("name"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
