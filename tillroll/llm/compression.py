@@ -7,7 +7,7 @@ product reaches 2^53, and the limbs' products are put together again in 64-bit i
 So results do not depend on the machine, the order of rows or the number of tasks. Equal
 distances go to the entry with the lower index.
 
-Rows whose vector is null or holds null or non-finite components take no part, nor do
+Rows whose vector is null or empty or holds null or non-finite components take no part, nor do
 those without a key, with components so large that squared distances would not fit in 64
 bits, or with another length than the vector of the smallest key. A length that the number
 of parts does not divide gives parts that differ by one component.
@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tillroll.llm.top_k import whole_numbers
-
 BLOCK_ROWS = 4096
 
 
@@ -55,17 +54,22 @@ def nearest(rows: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return chosen, distances[np.arange(len(rows)), chosen] + (rows * rows).sum(axis=1)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _rows(df: DataFrame, key: str, vector: str) -> DataFrame:
+    rows = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{vector}`").cast("array<double>").alias("vector"), F.struct("*").alias("row"))
+    return rows.where("key is not null and size(vector) > 0")
+
+
+def _whole(batches: Iterator[pa.RecordBatch], scale: int, width: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows that take part, in blocks, and their scaled components, one after another."""
     for batch in batches:
         for first in range(0, batch.num_rows, BLOCK_ROWS):
             block = batch.slice(first, BLOCK_ROWS)
-            yield block, block["vector"].flatten().to_numpy().reshape(block.num_rows, -1)
-
-
-def _usable(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    rows = df.select(F.col(f"`{key}`").alias("key"), whole_numbers(vector, scale).alias("vector"), F.struct("*").alias("row"))
-    largest = F.sqrt(F.lit(2.0**60) / F.size("vector"))
-    return rows.where(F.col("key").isNotNull() & F.forall("vector", lambda x: F.abs(x) < largest))
+            lengths = pc.list_value_length(block["vector"]).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            values = np.floor(block["vector"].flatten().to_numpy(zero_copy_only=False) * scale)
+            usable = np.full(len(lengths), True) if width is None else lengths == width
+            usable[row[~(np.abs(values) < np.sqrt(2.0**60 / lengths[row]))]] = False  # also where it is not a number
+            yield block.filter(pa.array(usable)), values[usable[row]].astype(np.int64)
 
 
 def train(
@@ -74,13 +78,15 @@ def train(
     """A codebook for each part. They start as the parts of the vectors with the smallest
     keys; each round replaces every entry by the mean, rounded down, of the parts nearest to
     it. Entries that are nearest to none stay. An empty table gives no codebooks."""
-    rows = _usable(df, key, vector, scale).select("key", "vector")
-    first = [row.vector for row in rows.orderBy("key", "vector").limit(entries).collect()]
-    if not first:
+    rows = _rows(df, key, vector).select("key", "vector")
+    usable = rows.mapInArrow(lambda batches: (block for block, _ in _whole(batches, scale)), rows.schema)
+    smallest = usable.orderBy("key", "vector")
+    width = smallest.select(F.size("vector")).first()
+    if not width:
         return []
-    width = len(first[0])
-    books = np.array_split(np.array([v for v in first if len(v) == width], np.int64), parts, axis=1)
-    rows = rows.where(F.size("vector") == width).select("vector")
+    width = width[0]
+    first = smallest.where(F.size("vector") == width).limit(entries).collect()
+    books = np.array_split(np.floor(np.array([row.vector for row in first]) * scale).astype(np.int64), parts, axis=1)
     widest = books[0].shape[1]
     totals = [F.sum(F.get("total", F.lit(i))).alias(f"t{i}") for i in range(widest)]
     for _ in range(rounds):
@@ -88,8 +94,8 @@ def train(
         def sums(batches: Iterator[pa.RecordBatch], books: list[np.ndarray] = books) -> Iterator[pa.RecordBatch]:
             total = [np.zeros_like(book) for book in books]
             counts = np.zeros((len(books), len(books[0])), np.int64)
-            for _, vectors in _blocks(batches):
-                for part, (own, book) in enumerate(zip(np.array_split(vectors, len(books), axis=1), books)):
+            for _, vectors in _whole(batches, scale, width):
+                for part, (own, book) in enumerate(zip(np.array_split(vectors.reshape(-1, width), len(books), axis=1), books)):
                     chosen, _ = nearest(own, book)
                     np.add.at(total[part], chosen, own)
                     counts[part] += np.bincount(chosen, minlength=len(book))
@@ -98,7 +104,7 @@ def train(
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(entry), pa.array(counts[part, entry]), lists], ["part", "entry", "n", "total"])
 
         # One row for each entry of each codebook comes back, however many vectors there are.
-        found = rows.mapInArrow(sums, "part long, entry long, n long, total array<long>").groupBy("part", "entry").agg(F.sum("n").alias("n"), *totals)
+        found = rows.select("vector").mapInArrow(sums, "part long, entry long, n long, total array<long>").groupBy("part", "entry").agg(F.sum("n").alias("n"), *totals)
         books = [book.copy() for book in books]
         for part, entry, n, *total in found.collect():
             books[part][entry] = np.array(total[: books[part].shape[1]], np.int64) // n
@@ -109,11 +115,11 @@ def compress(df: DataFrame, books: list[np.ndarray], key: str = "vec_id", vector
     """``row`` (the columns of ``df``), ``code`` (the index of the nearest entry for each
     part) and ``error`` (the squared distance from the vector that the code stands for)."""
     width = sum(book.shape[1] for book in books)
-    rows = _usable(df, key, vector, scale).where(F.size("vector") == width if books else F.lit(False))
+    rows = _rows(df, key, vector).where(F.lit(bool(books)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, vectors in _blocks(batches):
-            found = [nearest(own, book) for own, book in zip(np.array_split(vectors, len(books), axis=1), books)]
+        for block, vectors in _whole(batches, scale, width):
+            found = [nearest(own, book) for own, book in zip(np.array_split(vectors.reshape(-1, width), len(books), axis=1), books)]
             codes = pa.array(list(np.stack([chosen for chosen, _ in found], axis=1)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([block["row"], codes, pa.array(sum(error for _, error in found))], ["row", "code", "error"])
 
