@@ -9,11 +9,12 @@ import os
 import duckdb
 
 TABLES = ("customers", "suppliers", "categories", "products", "shop_orders", "orderdetails", "payments")
+OTHERS = ("purchase_orders", "events", "customers_later", "suppliers_later", "products_later")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES + OTHERS:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -9,6 +9,7 @@ checkpoint directory, one per job and input folder, so a rerun replaces its own
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import conform_rows as _conform_rows
 from tillroll.operators import enforce_foreign_keys as _enforce_foreign_keys
 from tillroll.operators import line_keys
-from tillroll.plans import affinity, approx, batch, catalog, customers, inventory, load, mart, models, payments, quality, revenue
+from tillroll.plans import affinity, approx, batch, catalog, customers, history, inventory, load, mart, models, payments, quality, revenue
 from tillroll.schema import ORDERDETAILS, PURCHASE_ORDERS, TABLE_NAMES
 from tillroll.session import job_folder
 from tillroll.sources import Tables, read_raw, table_path, versioned
@@ -453,6 +454,44 @@ def sales_mart(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 00:
     return mart.read_sales_mart(t, path)
 
 
+def refresh_changed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide sales table after customers, products and suppliers were renamed."""
+    t, path = _t(spark, data_dir), f"{job_folder(spark, 'refresh_changed_names', data_dir)}/{uuid.uuid4().hex}"
+    mart.create_sales_mart(t, t.orderdetails, path)
+    later = Tables.of(**{name: read_raw(spark, data_dir, name, f"{name}_later") for name in ("customers", "products", "suppliers")})
+    mart.refresh_changed_names(t, later, path)
+    return mart.read_sales_mart(t, path)
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue at the price paid per supplier, category and product, with subtotals."""
+    return revenue.revenue_rollup(_t(spark, data_dir))
+
+
+def price_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with what its product was last sold for before that day."""
+    return history.price_before_sale(_t(spark, data_dir))
+
+
+def sales_during_restocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold of a product while a purchase order for it was open."""
+    purchases = spark.read.schema(PURCHASE_ORDERS.raw_struct).parquet(table_path(data_dir, "purchase_orders"))
+    return history.sales_during_restocking(_t(spark, data_dir), purchases)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's events as visits, with their length and purchases."""
+    return history.user_sessions(spark.read.parquet(table_path(data_dir, "events")))
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a product's name, price, category and supplier over two extracts."""
+    root = f"{job_folder(spark, 'product_history', data_dir)}/{uuid.uuid4().hex}"
+    for day, extract in (("2025-01-01", "products"), ("2025-01-02", "products_later")):
+        history.update_product_history(read_raw(spark, data_dir, "products", extract), dt.date.fromisoformat(day), root)
+    return history.read_product_history(spark, root)
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Expected spend and churn of every customer in the year from ``cutoff``."""
     return models.customer_lifetime_value(_t(spark, data_dir), cutoff)

@@ -272,6 +272,23 @@ def basket_size_by_month(t: Tables) -> DataFrame:
     )
 
 
+def revenue_rollup(t: Tables) -> DataFrame:
+    """Units, revenue at the price paid and orders per product (level 3), supplier and
+    category (2), supplier (1) and in all (0). Columns that a level sums over are NULL; the
+    level tells them from products without a supplier or category. Without lines there are
+    no rows."""
+    keys = ["supplier_id", "category_id", "product_id"]
+    # An order's lines of one product are summed first, so that the levels count fewer rows.
+    sold = unique_lines(t.orderdetails).groupBy("product_id", "order_id").agg(F.sum("quantity").alias("units"), F.sum(line_cents()).alias("amount"))
+    rolled = sold.join(t.products.select(*keys), "product_id").rollup(*keys).agg(
+        (F.lit(3) - F.bit_count(F.grouping_id())).alias("level"),
+        F.sum("units").alias("units"),
+        from_cents(F.sum("amount")).alias("revenue"),
+        F.countDistinct("order_id").alias("order_count"),
+    )
+    return rolled.select("level", *keys, "units", "revenue", "order_count")
+
+
 MONTHLY_CATEGORY_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT ON (order_detail_id) * FROM orderdetails)
 SELECT c.category_id, c.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
@@ -345,3 +362,15 @@ SELECT month, count(*) AS baskets, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum
        CAST(round(sum(revenue) / count(*), 2) AS DECIMAL(31,2)) AS avg_basket_value
 FROM per_order GROUP BY 1
 """
+
+# Each level as a query of its own.
+REVENUE_ROLLUP_SQL = """
+WITH sold AS (
+  SELECT l.order_id, l.quantity, l.quantity * l.price_at_purchase AS paid, p.product_id, p.category_id, p.supplier_id
+  FROM (SELECT DISTINCT ON (order_detail_id) * FROM orderdetails) l JOIN products p ON l.product_id = p.product_id)
+SELECT 3 AS level, supplier_id, category_id, product_id, CAST(sum(quantity) AS BIGINT) AS units, sum(paid) AS revenue, count(DISTINCT order_id) AS order_count
+FROM sold GROUP BY ALL
+UNION ALL SELECT 2, supplier_id, category_id, NULL, CAST(sum(quantity) AS BIGINT), sum(paid), count(DISTINCT order_id) FROM sold GROUP BY ALL
+UNION ALL SELECT 1, supplier_id, NULL, NULL, CAST(sum(quantity) AS BIGINT), sum(paid), count(DISTINCT order_id) FROM sold GROUP BY ALL
+UNION ALL SELECT 0, NULL, NULL, NULL, CAST(sum(quantity) AS BIGINT), sum(paid), count(DISTINCT order_id) FROM sold
+"""

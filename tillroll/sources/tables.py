@@ -20,10 +20,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The raw extract of one table, read with its declared schema."""
+def read_raw(spark: SparkSession, root: str, name: str, stored_as: str | None = None) -> DataFrame:
+    """The raw extract of one table, read with its declared schema. ``stored_as`` names the
+    file of another extract of the table."""
     spec = SPECS[name]
-    return spark.read.schema(spec.raw_struct).parquet(table_path(root, name))
+    return spark.read.schema(spec.raw_struct).parquet(table_path(root, stored_as or name))
 
 
 def check_stored_types(spark: SparkSession, path: str, spec: TableSpec, optional: tuple[str, ...] = ()) -> set[str]:
