@@ -16,13 +16,13 @@ from tillroll.schema import CUSTOMERS, PAYMENTS, SPECS, TABLE_NAMES
 from tillroll.sources import SchemaMismatch, Tables, read_raw, scan_table, versioned
 
 from locations import data_dir, data_root
-from seed import frames, seed_rows
+from bakery import bakery, frames
 
 ARRIVED = dt.datetime(2024, 6, 1)
 
 
 def test_conform_rows_reasons_and_split(spark):
-    rows = seed_rows()
+    rows = bakery()
     rows["customers"] += [
         (11, None, None, None, None, None),
         (12, "x" * 101, None, None, None, None),
@@ -47,17 +47,17 @@ def test_assign_keys_independent_of_partitioning(spark):
 
 
 def test_line_keys_give_replays_one_key(spark):
-    lines = frames(spark, seed_rows())["orderdetails"]
-    replayed = lines.unionAll(lines.where("order_detail_id IN (2, 5)"))
-    keys = {r[0]: r[1] for r in line_keys(replayed).collect()}
-    assert keys == {i: i for i in range(1, 11)}
+    lines = frames(spark, bakery())["orderdetails"]
+    keys = {r[0]: r[1] for r in line_keys(lines).collect()}
+    assert keys == {6: 1, 7: 2, 1: 3, 2: 4, 3: 5, 4: 6, 5: 7, 8: 8, 9: 9, 10: 10, 11: 11}
 
 
 def test_enforce_foreign_keys(spark):
-    rows = seed_rows()
-    rows["orderdetails"] += [(11, None, None, 1, D("1.00"), ARRIVED), (12, 999, 998, 1, D("1.00"), ARRIVED)]
-    got = sorted(tuple(r) for r in enforce_foreign_keys(frames(spark, rows)).collect())
-    assert got == [("orderdetails", 12, "order_id", 999), ("orderdetails", 12, "product_id", 998)]
+    got = sorted(tuple(r) for r in enforce_foreign_keys(frames(spark, bakery())).collect())
+    assert got == [
+        ("orderdetails", 11, "order_id", 999), ("products", 15, "category_id", 99), ("products", 15, "supplier_id", 77),
+        ("shop_orders", 106, "customer_id", 99),
+    ]
 
 
 def test_scan_table_rejects_changed_types(spark, tmp_path):
@@ -117,13 +117,13 @@ def _payments(spark, rows):
 
 
 def test_append_is_idempotent(spark, tmp_path):
-    f = frames(spark, seed_rows())
+    f = frames(spark, bakery())
     table = str(tmp_path / "payments")
-    f["payments"].where("payment_id <= 5").select(*PAYMENTS.target_columns).write.parquet(table)
+    f["payments"].where("payment_id in (1, 4)").select(*PAYMENTS.target_columns).write.parquet(table)
     batch_rows = [
-        (5, 5, None, "Cash", D("9.00"), ARRIVED),  # key already stored
-        (11, 1, None, "Cash", D("1.00"), ARRIVED),
-        (11, 1, None, "Cash", D("2.00"), ARRIVED + dt.timedelta(hours=1)),  # later copy of a new key
+        (4, 103, None, "Cash", D("9.00"), ARRIVED),  # key already stored
+        (11, 100, None, "Cash", D("1.00"), ARRIVED),
+        (11, 100, None, "Cash", D("2.00"), ARRIVED + dt.timedelta(hours=1)),  # later copy of a new key
         (12, 999, None, "Cash", D("1.00"), ARRIVED),  # orphan
         (13, None, None, "x" * 51, D("1.00"), ARRIVED),  # too long
         (14, None, None, None, D("1.00"), ARRIVED),
@@ -133,24 +133,23 @@ def test_append_is_idempotent(spark, tmp_path):
     second = load.append_valid_rows(spark, table, _payments(spark, batch_rows), f["shop_orders"]).first()
     assert second["rows_added"] == 0
     stored = {r["payment_id"]: r["amount"] for r in spark.read.parquet(table).collect()}
-    assert set(stored) == {1, 2, 3, 4, 5, 11, 14} and stored[5] == D("30.00") and stored[11] == D("1.00")
+    assert set(stored) == {1, 4, 11, 14} and stored[4] == D("60.00") and stored[11] == D("1.00")
 
 
 def test_merge_is_idempotent_and_keeps_latest(spark, tmp_path):
     root = str(tmp_path / "payments")
-    f = frames(spark, seed_rows())
-    versioned.commit(f["payments"], root)
-    corrections = _payments(spark, [
-        (3, 3, None, "PayPal", D("5.00"), ARRIVED + dt.timedelta(days=1)),
-        (4, 4, None, "PayPal", D("5.00"), dt.datetime(2020, 1, 1)),  # older than the stored row
-        (20, 1, None, "Cash", D("1.00"), ARRIVED),
-    ])
+    f = frames(spark, bakery())
+    versioned.commit(f["payments"].where("payment_id <> 3"), root)
+    corrections = f["payments"].where("payment_id = 3").unionAll(_payments(spark, [
+        (1, 100, None, "PayPal", D("5.00"), ARRIVED),
+        (4, 103, None, "PayPal", D("5.00"), dt.datetime(2020, 1, 1)),  # older than the stored row
+    ]))
     load.merge_payment_corrections(spark, root, corrections)
     once = sorted(map(tuple, versioned.read_current(spark, root).collect()))
     load.merge_payment_corrections(spark, root, corrections)
     assert sorted(map(tuple, versioned.read_current(spark, root).collect())) == once
     by_id = {r[0]: r for r in once}
-    assert by_id[3][4] == D("5.00") and by_id[4][3] == "Cash" and 20 in by_id and len(by_id) == 11
+    assert {key: row[4] for key, row in by_id.items()} == {1: D("5.00"), 2: D("25.00"), 3: D("10.00"), 4: D("60.00"), 5: None, 6: D("2.00")}
 
 
 def test_run_reports_records_failures(spark, tmp_path, monkeypatch):
@@ -158,18 +157,18 @@ def test_run_reports_records_failures(spark, tmp_path, monkeypatch):
         raise RuntimeError("made-up failure for the test")
 
     monkeypatch.setitem(batch.REPORTS, "total_stock", broken)
-    t = Tables.of(**frames(spark, seed_rows()))
-    status = {r["report_name"]: r for r in batch.run_reports(spark, t, str(tmp_path / "out"), as_of="2024-10-28").collect()}
+    t = Tables.of(**frames(spark, bakery()))
+    status = {r["report_name"]: r for r in batch.run_reports(spark, t, str(tmp_path / "out"), as_of="2024-08-29").collect()}
     assert len(status) == 20
     assert status["total_stock"]["row_count"] is None and "made-up failure" in status["total_stock"]["error"]
-    assert status["churn_risk"]["row_count"] == 5 and status["churn_risk"]["error"] is None
-    assert spark.read.parquet(str(tmp_path / "out" / "product_sales")).count() == 9
+    assert status["churn_risk"]["row_count"] == 2 and status["churn_risk"]["error"] is None
+    assert spark.read.parquet(str(tmp_path / "out" / "product_sales")).count() == 2
 
 
 def test_run_sql_binds_parameters(spark):
-    t = Tables.of(**frames(spark, seed_rows()))
-    rows = batch.run_sql(spark, t, "SELECT count(*) AS n FROM shop_orders WHERE order_date >= :d", {"d": dt.date(2024, 5, 1)}).collect()
-    assert rows[0]["n"] == 5
+    t = Tables.of(**frames(spark, bakery()))
+    rows = batch.run_sql(spark, t, "SELECT count(*) AS n FROM shop_orders WHERE order_date >= :d", {"d": dt.date(2024, 3, 1)}).collect()
+    assert rows[0]["n"] == 4
 
 
 def test_rebuild_and_report_matches_its_parts(spark, tmp_path):
@@ -199,31 +198,31 @@ def test_versioned_table_ignores_interrupted_write(spark, tmp_path):
 
 
 def test_append_without_keys_numbers_after_stored(spark, tmp_path):
-    f = frames(spark, seed_rows())
+    f = frames(spark, bakery())
     table = str(tmp_path / "payments")
     f["payments"].select(*PAYMENTS.target_columns).write.parquet(table)
     keyless = spark.createDataFrame(
-        [(1, None, "Cash", D("1.00"), ARRIVED + dt.timedelta(hours=2)), (2, None, "Cash", D("2.00"), ARRIVED)],
+        [(100, None, "Cash", D("1.00"), ARRIVED + dt.timedelta(hours=2)), (101, None, "Cash", D("2.00"), ARRIVED)],
         "order_id long, payment_date date, payment_method string, amount decimal(10,2), ingested_at timestamp_ntz",
     )
     status = load.append_valid_rows(spark, table, keyless, f["shop_orders"]).first()
     assert status["rows_added"] == 2
     stored = {r["payment_id"]: r["amount"] for r in spark.read.parquet(table).collect()}
-    assert stored[11] == D("2.00") and stored[12] == D("1.00")
+    assert stored[7] == D("2.00") and stored[8] == D("1.00")
 
 
 def test_rebuild_numbers_keyless_feed_before_rejecting(spark, tmp_path):
-    rows = seed_rows()
+    # Lines arrive without keys. Two name an unknown order or product: the eleventh to arrive,
+    # and the tenth, whose order was rejected with its customer.
+    rows = bakery()
+    rows["orderdetails"] = [line for line in dict.fromkeys(rows["orderdetails"]) if line[0] != 9]
+    rows["orderdetails"].append((12, 106, 10, 1, D("5.00"), dt.datetime(2024, 5, 5, 9, 35)))
     f = frames(spark, rows)
-    # Lines arrive without keys; the third one names an unknown order.
-    lines = f["orderdetails"].drop("order_detail_id").withColumn(
-        "order_id", F.when(F.col("ingested_at") == F.lit(rows["orderdetails"][2][5]), F.lit(999)).otherwise(F.col("order_id"))
-    )
-    raw = dict(f, orderdetails=lines)
+    raw = dict(f, orderdetails=f["orderdetails"].drop("order_detail_id"))
     status = {r["table_name"]: r for r in load.rebuild_dataset(spark, "", str(tmp_path / "t"), database=None, raw_frames=raw).collect()}
-    assert status["orderdetails"]["rows_rejected"] == 1 and status["orderdetails"]["rows_written"] == 9
+    assert status["orderdetails"]["rows_rejected"] == 2 and status["orderdetails"]["rows_written"] == 9
     keys = sorted(r[0] for r in spark.read.parquet(str(tmp_path / "t" / "orderdetails.parquet")).select("order_detail_id").collect())
-    assert keys == [1, 2, 4, 5, 6, 7, 8, 9, 10]
+    assert keys == list(range(1, 10))
 
 
 def test_reports_read_the_rebuilt_catalog_tables(spark, tmp_path):
@@ -238,33 +237,32 @@ def test_reports_read_the_rebuilt_catalog_tables(spark, tmp_path):
 def test_split_by_foreign_keys_keeps_nulls_and_rejects_orphans(spark):
     from tillroll.operators import split_by_foreign_keys
 
-    rows = seed_rows()
-    rows["orderdetails"] += [(11, None, None, 1, D("1.00"), ARRIVED), (12, 999, 1, 1, D("1.00"), ARRIVED),
-                             (13, 1, 998, 1, D("1.00"), ARRIVED)]
+    rows = bakery()
+    rows["orderdetails"] += [(12, 101, 998, 1, D("1.00"), ARRIVED)]
     f = frames(spark, rows)
     kept, rejected = split_by_foreign_keys(f["orderdetails"], "orderdetails", f)
     assert kept.count() + rejected.count() == f["orderdetails"].count()
     assert {r[0]: r[1] for r in rejected.select("order_detail_id", "reject_reason").collect()} == {
-        12: "orphan:order_id", 13: "orphan:product_id"
+        11: "orphan:order_id", 12: "orphan:product_id"
     }
-    assert 11 in {r[0] for r in kept.select("order_detail_id").collect()}
+    assert 10 in {r[0] for r in kept.select("order_detail_id").collect()}
 
 
 def test_one_key_with_many_versions(spark, tmp_path):
     from tillroll.operators import latest_payments
 
-    rows = seed_rows()
+    rows = bakery()
     # Payment 1 re-sent 400 times with rising arrival times and amounts (made up).
     rows["payments"] += [
-        (1, 1, None, "Cash", D(f"{i}.00"), ARRIVED + dt.timedelta(days=30, minutes=i)) for i in range(1, 401)
+        (1, 100, None, "Cash", D(f"{i}.00"), ARRIVED + dt.timedelta(days=30, minutes=i)) for i in range(1, 401)
     ]
     f = frames(spark, rows)
     latest = {r["payment_id"]: r["amount"] for r in latest_payments(f["payments"]).collect()}
-    assert latest[1] == D("400.00") and len(latest) == 10
+    assert latest[1] == D("400.00") and len(latest) == 6
     status = {r["table_name"]: r for r in load.rebuild_dataset(spark, "", str(tmp_path / "t"), database=None, raw_frames=f).collect()}
-    assert (status["payments"]["rows_duplicate"], status["payments"]["rows_written"]) == (400, 10)
+    assert (status["payments"]["rows_duplicate"], status["payments"]["rows_written"]) == (401, 6)
     kept = {r["payment_id"]: r["amount"] for r in spark.read.parquet(str(tmp_path / "t" / "payments.parquet")).collect()}
-    assert kept[1] == D("50.00")
+    assert kept[1] == D("15.00")
     root = str(tmp_path / "merged")
     versioned.commit(f["payments"].where("payment_id <> 1"), root)
     load.merge_payment_corrections(spark, root, f["payments"].where("payment_id = 1"))
@@ -297,7 +295,7 @@ def test_one_file_with_another_type_is_an_error(spark, tmp_path):
 def test_rebuild_keeps_a_table_with_data_of_its_own(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS occupied")
     spark.sql("CREATE TABLE IF NOT EXISTS occupied.categories (own int) USING parquet")
-    rows = frames(spark, seed_rows())
+    rows = frames(spark, bakery())
     try:
         with pytest.raises(ValueError):
             load.rebuild_dataset(spark, "", str(tmp_path / "t"), database="occupied", raw_frames=rows).collect()
