@@ -55,6 +55,20 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, odd_docs):
     assert byte_bpe.decode(byte_bpe.encode(docs.limit(0))).isEmpty()
 
 
+def test_words_encoded_apart_equal_the_whole_text():
+    library = Tokenizer.from_file(token_files.tokenizer_file())
+    library.encode_special_tokens = True
+    words_of = token_files.WordIds(token_files.tokenizer_file(), most=500)
+    draws = random.Random(7)
+    marks = "İ\u0329\u0307\u0301ßǅΣς\u0345eAi,.'1 \n\xa0\u3000\u200b\U0001d400가\u1100\u1161क\u094d🙂Åﬁ\x85\x1c\xad\u2028"
+    texts = ["".join(draws.choices(marks, k=draws.randrange(1, 9))) for _ in range(4000)]
+    texts += ["".join(chr(draws.choice([draws.randrange(32, 0xD7FF), draws.randrange(0xE000, 0x1FFFF)])) for _ in range(5)) for _ in range(4000)]
+    for first in range(0, len(texts), 50):
+        some = texts[first : first + 50]
+        for text, ids in zip(some, words_of.encode([text.encode() for text in some]), strict=True):
+            assert np.frombuffer(ids, words_of.kind).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_file())
     tokenizer.encode_special_tokens = True

@@ -229,6 +229,31 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """From ``row`` and ``text`` to ``row``, ``ids`` and ``offsets``, about a megabyte of text at a time."""
+    for batch in chunks(batches, "text"):
+        ids, places, divided = codec(path).encode(*text_bytes(batch["text"]))
+        yield pa.RecordBatch.from_arrays([batch["row"], lists(ids, divided), lists(places, divided)], ["row", "ids", "offsets"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """From ``row``, ``ids`` and ``offsets`` to ``row`` and ``decoded``."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, 256):
+            batch, own = whole.slice(first, 256), codec(path)
+            ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
+            places = batch["offsets"].flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            counts = np.diff(batch["ids"].offsets.to_numpy())
+            last = np.cumsum(counts)[counts > 0] - 1
+            sizes = np.zeros(len(counts), np.int64)
+            sizes[counts > 0] = places[last] + own.sizes[ids[last]]
+            ends = np.cumsum(sizes)
+            data = own.decode(ids, places + np.repeat(ends - sizes, counts), int(sizes.sum()))
+            offsets = pa.array(np.append(0, ends), pa.int32())
+            texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch["row"], texts], ["row", "decoded"])
+
+
 def encode(df: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
     """``df`` with the columns ``ids`` and ``offsets`` (both array<int>) in place of
     ``text``: the token ids and the byte of the UTF-8 text at which each token begins.
@@ -239,13 +264,8 @@ def encode(df: DataFrame, text: str = "text", path: str | None = None) -> DataFr
     rest = [F.col(f"`{c}`") for c in df.columns if c.lower() not in (text.lower(), "ids", "offsets")]
     taken = df.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            ids, places, divided = codec(path).encode(*text_bytes(batch["text"]))
-            yield pa.RecordBatch.from_arrays([batch["row"], lists(ids, divided), lists(places, divided)], ["row", "ids", "offsets"])
-
     kind = T.StructType([taken.schema["row"]]).add("ids", T.ArrayType(T.IntegerType())).add("offsets", T.ArrayType(T.IntegerType()))
-    return taken.mapInArrow(run, kind).select("row.*", "ids", "offsets").drop("_")
+    return taken.mapInArrow(lambda batches: encode_batches(batches, path), kind).select("row.*", "ids", "offsets").drop("_")
 
 
 def decode(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -257,21 +277,5 @@ def decode(df: DataFrame, path: str | None = None) -> DataFrame:
     none = F.array().cast("array<int>")
     taken = df.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), F.coalesce("ids", none).alias("ids"), F.coalesce("offsets", none).alias("offsets"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch, own = whole.slice(first, 256), codec(path)
-                ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
-                places = batch["offsets"].flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                counts = np.diff(batch["ids"].offsets.to_numpy())
-                last = np.cumsum(counts)[counts > 0] - 1
-                sizes = np.zeros(len(counts), np.int64)
-                sizes[counts > 0] = places[last] + own.sizes[ids[last]]
-                ends = np.cumsum(sizes)
-                data = own.decode(ids, places + np.repeat(ends - sizes, counts), int(sizes.sum()))
-                offsets = pa.array(np.append(0, ends), pa.int32())
-                texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([batch["row"], texts], ["row", "decoded"])
-
     kind = T.StructType([taken.schema["row"]]).add("decoded", T.BinaryType())
-    return taken.mapInArrow(run, kind).select("row.*", "decoded").drop("_")
+    return taken.mapInArrow(lambda batches: decode_batches(batches, path), kind).select("row.*", "decoded").drop("_")

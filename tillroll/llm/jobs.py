@@ -9,11 +9,13 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, chat, compression, exact_dedup, language_id, licenses, manifest, mixing, near_dedup
 from tillroll.llm import token_counts, token_files, top_k, toxicity
+from tillroll.llm.arrow import small_batches
 from tillroll.session import shared_root
 
 
@@ -38,10 +40,21 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, as digests."""
-    encoded = byte_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    known = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "ids", "offsets")
-    return byte_bpe.decode(known).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    path = byte_bpe.rank_file()
+    small_batches(spark)
+
+    # Both directions run in one Python task: two of them in a row within one Spark task can
+    # wait for each other without end.
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_bpe.encode_batches(batches, path):
+            told = [" ".join(map(str, ids)).encode() for ids in batch["ids"].to_pylist()]
+            decoded = [text.as_buffer() for part in byte_bpe.decode_batches(iter([batch]), path) for text in part["decoded"]]
+            sums = [pa.array([hashlib.sha256(value).hexdigest() for value in values]) for values in (told, decoded)]
+            counts = pc.list_value_length(batch["ids"]).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["row"], counts, *sums], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = _table(spark, data_dir, "documents").select(F.col("doc_id").alias("row"), "text")
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +90,7 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
             sums = pa.array([zlib.crc32(ids.as_buffer()) for ids in batch["ids"]], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["key"], batch["start"], batch["n_tokens"], sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return token_files.read(spark, folder).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read(spark, folder, (checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ share a key are all kept, next to each other. An empty table gives files without
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,6 @@ from tillroll.llm.arrow import chunks, small_batches, text_bytes
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-class Letters(dict):
-    """How the tokenizer's model spells a letter, by code point."""
-
-    def __init__(self, split):
-        super().__init__()
-        self.split = split
-
-    def __missing__(self, point: int) -> str:
-        self[point] = spelt = self.split(chr(point))[0][0]
-        return spelt
-
-
 class WordIds(dict):
     """Word -> its ids as bytes. Most words recur, and the tokenizer drops white space and
     joins nothing across it, so words can be encoded apart. A cache beyond ``most`` words
@@ -56,30 +45,45 @@ class WordIds(dict):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.normalise, self.letters = self.tokenizer.normalizer.normalize_str, Letters(self.split)
+        normalise, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         # Whether the tokenizer ignores case, and keeps letters together and apart from a comma.
-        self.folds = self.normalise("AZ") == "az"
-        self.plain = self.folds and [piece for piece, _ in self.split("az,")] == ["az", ","]
+        self.folds = normalise("AZ") == "az"
+        self.plain = self.folds and [piece for piece, _ in split("az,")] == ["az", ","]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > self.most:
-            self.clear()
-        text = word.decode()
-        if self.plain and text[:-1].isalpha() and text[-1] in ",.":
+        if self.plain and len(word) > 1 and word[-1:] in b",." and word[:-1].decode().lower().isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            text = text if text.isascii() else self.normalise(text)
-            if self.plain and text.isalpha():  # one piece, which the model splits directly
-                found = [token.id for token in self.model.tokenize(text.translate(self.letters))]
-            else:
-                found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(found, self.kind).tobytes()
+            ids = self.ids(word.decode()).tobytes()
         self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, (text.lower() if self.folds else text).split()))
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words of letters in one go: each ends with the only token that ends a
+        word. All others are left until they are asked for."""
+        new = {word[:-1] if word[-1:] in b",." else word for word in words if word not in self}
+        new = [word for word in new if word not in self and word.decode().lower().isalpha()]
+        if not self.plain or not new:
+            return
+        ids = self.ids(b" ".join(new).decode())
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(new):
+            size, data = self.kind.itemsize, ids.tobytes()
+            edges = (ends * size).tolist()
+            self.update((word, data[first:end]) for word, first, end in zip(new, [0, *edges], edges))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if len(self) > self.most:
+            self.clear()
+        words = [(text.lower() if self.folds else text).split() for text in texts]
+        self.learn(set(chain.from_iterable(words)))
+        return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
 @lru_cache(2)
@@ -126,7 +130,7 @@ def write(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", p
         for batch in chunks(batches, "text"):
             data, ends = text_bytes(batch["text"])
             raw, ends = data.tobytes(), ends.tolist()
-            ids = [word_ids(path).encode(raw[a:b]) + last for a, b in zip(ends, ends[1:])]
+            ids = [own + last for own in word_ids(path).encode([raw[a:b] for a, b in zip(ends, ends[1:])])]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +180,15 @@ def write(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", p
     ordered.mapInArrow(place, f"shard long, at long, {coded}").write.option("compression", "zstd").parquet(f"{folder}/tokens")
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
+Batches = Iterator[pa.RecordBatch]
+
+
+def read(spark: SparkSession, folder: str, then: tuple[Callable[[Batches], Batches], str] | None = None) -> DataFrame:
     """The documents of token files: ``key``, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
+
+    ``then`` holds a function over batches of these columns and the schema of what it gives;
+    it runs where the ids are decoded, so that they need not travel any further."""
     stored = spark.read.parquet(f"{folder}/tokens")
     by_rank = spark.read.parquet(f"{folder}/ranks").orderBy("rank").toPandas()["id"].to_numpy(np.uint32)
     shared = spark.sparkContext.broadcast(by_rank)
@@ -194,4 +204,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     placed = stored.join(F.broadcast(sizes.select("shard", before.alias("before"))), "shard").withColumn("start", F.col("before") + F.col("at"))
     kind = stored.schema["key"].dataType.simpleString()
-    return placed.select("key", "start", "n_tokens", "control", "data").mapInArrow(decode, f"key {kind}, start long, n_tokens long, ids binary")
+    each, schema = then or (iter, f"key {kind}, start long, n_tokens long, ids binary")
+    return placed.select("key", "start", "n_tokens", "control", "data").mapInArrow(lambda batches: each(decode(batches)), schema)
