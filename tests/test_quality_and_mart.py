@@ -2,6 +2,8 @@
 at a point in time, on the bakery's tables and against answers worked out by hand."""
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal as D
 
 from tillroll.plans import history, inventory, mart, payments, quality
@@ -154,3 +156,26 @@ def test_product_versions(spark, tmp_path):
     found = sorted((r.product_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.product_name) for r in history.read_product_history(spark, root).collect())
     assert found == [(1, 1, None, "A"), (2, 1, 2, "B"), (2, 2, 3, "b"), (2, 3, None, "B"), (3, 1, 2, "C"), (3, 3, None, "C"), (4, 2, 3, "D")]
     assert len(versioned.committed_versions(spark, root)) == 3
+
+
+def test_sequences_against_all_that_customers_can_form(spark):
+    # Made-up purchases: five products on six days by a dozen customers.
+    draws = random.Random(12)
+    orders = [(n, n % 12 if n % 13 else None, dt.date(2024, 1, draws.randrange(1, 7)) if n % 17 else None, None) for n in range(1, 60)]
+    lines = [(n, draws.randrange(1, 62), draws.choice([1, 2, 3, 4, 5, None]), 1, None, dt.datetime(2024, 1, 1)) for n in range(1, 120)]
+    rows = bakery() | {"shop_orders": orders, "orderdetails": lines + lines[:9]}
+    found = {tuple(items): count for items, count in history.next_purchases(tables(spark, rows), share="0.3").collect()}
+    placed = {order: (customer, day) for order, customer, day, _ in orders if customer is not None and day}
+    baskets = {}
+    for _, order, product, *_ in lines:
+        if order in placed and product:
+            baskets.setdefault(placed[order][0], {}).setdefault(placed[order][1], set()).add(product)
+    support = Counter()
+    for days in baskets.values():
+        formed = {()}
+        for day in sorted(days):
+            formed |= {(*before, product) for before in formed for product in days[day]}
+        support.update(formed - {()})
+    least = max(2, -(-3 * len(baskets) // 10))
+    assert found == {items: n for items, n in support.items() if n >= least} and max(map(len, found)) > 1
+    assert not history.next_purchases(tables(spark, products="1 | A | | | |")).collect()

@@ -495,3 +495,8 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Expected spend and churn of every customer in the year from ``cutoff``."""
     return models.customer_lifetime_value(_t(spark, data_dir), cutoff)
+
+
+def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least one customer in fifty bought one after another."""
+    return history.next_purchases(_t(spark, data_dir))

@@ -1,5 +1,5 @@
 """What held at a point in time: the price before a sale, units sold while stock was on
-order, past versions of products, and visits.
+order, what was bought next, past versions of products, and visits.
 
 Sales are first summed up by product and day. A product has at most one row for each day of
 the calendar then, however often it sells, so windows over a product's days stay small and
@@ -9,12 +9,15 @@ no join compares ranges of dates.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import unique_lines
 from tillroll.schema import PRODUCTS
+from tillroll.session import shared_root
 from tillroll.sources import Tables, versioned
 
 
@@ -85,6 +88,37 @@ def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
     )
 
 
+def next_purchases(t: Tables, share: str = "0.02") -> DataFrame:
+    """Sequences of products that at least ``share`` of the customers (and two) bought one
+    after another, each on a later day than the one before.
+
+    Sequences grow by one product at a time, and only those that are frequent grow on. Of a
+    customer who supports a sequence, only the earliest day on which it can end is kept: what
+    follows any later end follows this one too."""
+    orders = t.shop_orders.where("customer_id is not null").select("order_id", "customer_id")
+    bought = _dated_lines(t).join(orders, "order_id").select("customer_id", "product_id", F.col("order_date").alias("day")).distinct()
+    shared_root(bought.sparkSession)
+    bought = bought.checkpoint()
+    least = max(2, math.ceil(Decimal(share) * bought.select("customer_id").distinct().count()))
+
+    def frequent(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Sequences with enough customers, and the customers' ends of only these."""
+        counted = ends.groupBy("items").agg(F.count(F.lit(1)).alias("support_count")).where(F.col("support_count") >= least).checkpoint()
+        return counted, ends.join(counted.select("items"), "items")
+
+    ends = bought.groupBy(F.array("product_id").alias("items"), "customer_id").agg(F.min("day").alias("end"))
+    counted, ends = frequent(ends)
+    found = counted
+    # A frequent sequence holds only products that are frequent themselves.
+    bought = bought.join(counted.select(F.col("items")[0].alias("product_id")), "product_id")
+    while not counted.isEmpty():
+        longer = F.concat("items", F.array("product_id")).alias("items")
+        grown = ends.join(bought, "customer_id").where(F.col("day") > F.col("end")).groupBy(longer, "customer_id")
+        counted, ends = frequent(grown.agg(F.min("day").alias("end")).checkpoint())
+        found = found.unionByName(counted)
+    return found
+
+
 VERSIONED = ["product_name", "category_id", "price", "supplier_id"]
 
 
