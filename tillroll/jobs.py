@@ -243,6 +243,11 @@ def customer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_duplicates(_t(spark, data_dir))
 
 
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customers whose names and emails differ by a typing error or two."""
+    return customers.similar_customers(_t(spark, data_dir))
+
+
 def category_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of revenue at the price paid per category name."""
     return revenue.category_year_growth(_t(spark, data_dir))

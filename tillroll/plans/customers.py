@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_date, cents, from_cents, normalized_text
 from tillroll.operators import latest_payments
+from tillroll.operators.edits import within_two_edits
 from tillroll.sources import Tables
 
 
@@ -161,6 +162,24 @@ def customer_duplicates(t: Tables) -> DataFrame:
     )
 
 
+def similar_customers(t: Tables) -> DataFrame:
+    """customer_id1 < customer_id2, email_edits, name_edits for customers whose emails are one
+    or two edits apart and whose names at most two, ignoring case and surrounding white space:
+    probably one person, mistyped. Customers without a name or an email are left out, and equal
+    emails are those of ``customer_duplicates``."""
+    people = t.customers.select("customer_id", normalized_text("name").alias("name"), normalized_text("email").alias("email"))
+    people = people.where("customer_id is not null and name <> '' and email <> ''").distinct()
+    one, two = (people.select(*(F.col(c).alias(f"{c}_{x}") for c in people.columns)) for x in "ab")
+    emails = within_two_edits(people, "email").select(F.col("text_a").alias("email_a"), F.col("text_b").alias("email_b"), "edits")
+    pairs = emails.join(one, "email_a").join(two, "email_b").withColumn("name_edits", F.levenshtein("name_a", "name_b", 2))
+    return (
+        pairs.where("name_edits >= 0 and customer_id_a <> customer_id_b")
+        .groupBy(F.least("customer_id_a", "customer_id_b").alias("customer_id1"), F.greatest("customer_id_a", "customer_id_b").alias("customer_id2"))
+        .agg(F.min(F.struct(F.col("edits").alias("email_edits"), "name_edits")).alias("least"))
+        .select("customer_id1", "customer_id2", "least.*")
+    )
+
+
 def duplicate_names(t: Tables) -> DataFrame:
     """table_name, name, row_count for names held by two or more rows of one table
     (exact text; NULL names ignored). Reports that group by name merge these rows."""
@@ -238,3 +257,15 @@ SELECT table_name, name, count(*) AS row_count FROM (
 WHERE name IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+SIMILAR_CUSTOMERS_SQL = """
+WITH people AS (
+  SELECT customer_id, lower(trim(name)) AS name, lower(trim(email)) AS email FROM customers
+  WHERE trim(name) <> '' AND trim(email) <> '')
+SELECT a.customer_id AS customer_id1, b.customer_id AS customer_id2,
+       CAST(levenshtein(a.email, b.email) AS INTEGER) AS email_edits,
+       CAST(levenshtein(a.name, b.name) AS INTEGER) AS name_edits
+FROM people a JOIN people b ON a.customer_id < b.customer_id
+WHERE abs(length(a.email) - length(b.email)) <= 2 AND abs(length(a.name) - length(b.name)) <= 2
+  AND levenshtein(a.email, b.email) BETWEEN 1 AND 2 AND levenshtein(a.name, b.name) <= 2
+"""
