@@ -9,23 +9,23 @@ most 276 rests however long it is, and texts that share one already differ very
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 24
 
 
-def _rests(text: Column) -> Column:
-    """Hashes of the window without two of its characters. Short texts are filled up, which
-    leaves those that differ in length comparable; only two of the fillers are worth dropping."""
-    window = F.rpad(F.substring(text, 1, WINDOW), WINDOW, "\0")
-    last = F.least(F.lit(WINDOW), F.char_length(text) + 2)
-
-    def without(i: Column, j: Column) -> Column:
-        return F.concat(F.substring(window, F.lit(1), i - 1), F.substring(window, i + 1, j - i - 1), F.substring(window, j + 1, F.lit(WINDOW)))
-
-    both = F.transform(F.sequence(F.lit(1), last - 1), lambda i: F.transform(F.sequence(i + 1, last), lambda j: F.xxhash64(without(i, j))))
-    return F.array_distinct(F.flatten(both))
+def _rests(texts: DataFrame) -> DataFrame:
+    """(id, rest): hashes of each text's window without two of its characters. Short texts are
+    filled up, which leaves those that differ in length comparable; only two of the fillers are
+    worth dropping."""
+    window = F.rpad(F.substring("text", 1, WINDOW), WINDOW, "\0")
+    last = F.least(F.lit(WINDOW), F.char_length("text") + 2)
+    # Each text grows to hundreds of rows, so small partitions are not merged before that.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    ones = spread.select("id", window.alias("w"), last.alias("last"), F.explode(F.sequence(F.lit(1), last - 1)).alias("i"))
+    twos = ones.select("id", "w", "i", F.explode(F.sequence(F.col("i") + 1, "last")).alias("j"))
+    return twos.selectExpr("id", "xxhash64(concat(substring(w, 1, i - 1), substring(w, i + 1, j - i - 1), substring(w, j + 1))) AS rest")
 
 
 def within_two_edits(texts: DataFrame, column: str) -> DataFrame:
@@ -33,8 +33,9 @@ def within_two_edits(texts: DataFrame, column: str) -> DataFrame:
     inserted, deleted or replaced characters turn into each other, with text_a < text_b.
     NULL and empty values have no pairs."""
     distinct = texts.select(F.col(column).alias("text")).where("text <> ''").distinct().withColumn("id", F.xxhash64("text"))
-    filed = distinct.select("id", F.explode(_rests(F.col("text"))).alias("rest"))
-    near = filed.alias("a").join(filed.alias("b"), "rest").where("a.id < b.id").select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
+    filed = _rests(distinct)
+    # The rests take far more room than the texts, by which Spark would choose to broadcast them.
+    near = filed.alias("a").join(filed.alias("b").hint("merge"), "rest").where("a.id < b.id").select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
     one, two = (distinct.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
     pairs = near.join(one, "id_a").join(two, "id_b").select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"))
     return pairs.withColumn("edits", F.levenshtein("text_a", "text_b", 2)).where("edits > 0")
