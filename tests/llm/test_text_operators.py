@@ -190,6 +190,24 @@ def test_near_duplicates_within_a_family_of_texts_from_one_template(spark):
     assert found == {d: d - 320 if d >= 320 else d for d in range(400)}
 
 
+def test_neighbours_are_found_across_partitions(spark):
+    texts = [(i, text) for i, text in enumerate(near_texts()) if text]
+    signed = near_dedup.signatures(spark.createDataFrame(texts, "key long, text string")).where("n_shingles > 0").checkpoint()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    found = []
+    try:
+        for partitions in ("1", "97"):
+            for name, value in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+                spark.conf.set(name, value)
+            rows = near_dedup.candidates(signed).collect()
+            found.append({(r.a, r.b, r.tree, r.path and bytes(r.path)) for r in rows})
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[0] and found[0] <= found[1]
+
+
 def test_languages_on_held_out_texts(spark, odd_docs):
     # Words made up from syllables stand for three languages.
     draws = random.Random(5)

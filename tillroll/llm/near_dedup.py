@@ -89,24 +89,39 @@ def signatures(docs: DataFrame) -> DataFrame:
 def candidates(signed: DataFrame) -> DataFrame:
     """Pairs (a, b) of keys that stand near each other in an order of the forest, with the
     least distance at which they do. Rows without a pair name the regions (tree, path) that
-    have more rows than were compared."""
+    have more rows than were compared.
+
+    Each task compares the rows of its part of the orders. The first and last few rows of every
+    part are then compared with each other, so that no neighbours are lost between two parts."""
     # One byte of every value is enough to estimate the similarity.
     sketch = F.unhex(F.regexp_replace(F.hex("signature"), "(..)......", "$1"))
     rows = signed.select("key", sketch.alias("sketch"), _orders(DEPTH))
     ordered = rows.repartitionByRange("tree", "path", "key").sortWithinPartitions("tree", "path", "key")
+    kind, reach = signed.schema["key"].dataType.simpleString(), NEIGHBOURS + 1
+    names = ["a", "b", "step", "tree", "path", "sketch"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, seen = None, 0
 
         def found(a: pa.Array, b: pa.Array, step: int) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([a, b, pa.array(np.full(len(a), step), pa.int32()), pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.binary())], names)
+            none = [pa.nulls(len(a), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+            return pa.RecordBatch.from_arrays([a, b, pa.array(np.full(len(a), step), pa.int32()), *none], names)
+
+        def border(rows: pa.Table) -> list[pa.RecordBatch]:
+            rows = rows.combine_chunks()
+            none = [pa.nulls(rows.num_rows, kind) for kind in (rows["key"].type, pa.int32())]
+            return pa.table([rows["key"], *none, rows["tree"], rows["path"], rows["sketch"]], names).to_batches()
 
         def dense(rows: np.ndarray) -> pa.RecordBatch:
             regions = sorted({(int(tree[i]), path[i].tobytes()) for i in rows})
             none = pa.nulls(len(regions), held["key"].type)
-            return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(regions), pa.int32()), pa.array([t for t, _ in regions], pa.int32()), _binary([p for _, p in regions])], names)
+            places = [pa.array([t for t, _ in regions], pa.int32()), _binary([p for _, p in regions])]
+            return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(regions), pa.int32()), *places, pa.nulls(len(regions), pa.binary())], names)
 
         for batch in batches:
+            if seen < reach:
+                yield from border(pa.Table.from_batches([batch.slice(0, reach - seen)]))
+            seen += batch.num_rows
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             wide = lambda name, kind: np.frombuffer(b"".join(held[name].to_pylist()), kind).reshape(held.num_rows, -1)
             path, sketch = wide("path", np.uint32)[:, :LEAST_PREFIX], wide("sketch", np.uint8)
@@ -120,10 +135,16 @@ def candidates(signed: DataFrame) -> DataFrame:
                 later = later[(sketch[later] == sketch[later - step]).mean(axis=1) >= LEAST_ESTIMATE]
                 keys = held["key"].combine_chunks()
                 yield found(keys.take(pa.array(later - step)), keys.take(pa.array(later)), step)
-            held = held.slice(max(held.num_rows - NEIGHBOURS - 1, 0))
-
-    kind, names = signed.schema["key"].dataType.simpleString(), ["a", "b", "step", "tree", "path"]
-    pairs = ordered.mapInArrow(run, f"a {kind}, b {kind}, step int, tree int, path binary").where("a <> b or a is null")
+            held = held.slice(max(held.num_rows - reach, 0))
+        if held is not None:
+            yield from border(held)
+
+    columns = f"a {kind}, b {kind}, step int, tree int, path binary, sketch binary"
+    parts = ordered.mapInArrow(run, columns).checkpoint()
+    # At most ten rows a part. A short part's rows are both its first and its last.
+    borders = parts.where("sketch is not null").select(F.col("a").alias("key"), "sketch", "tree", "path").distinct()
+    between = borders.repartition(1).sortWithinPartitions("tree", "path", "key").mapInArrow(run, columns)
+    pairs = parts.unionAll(between).where("sketch is null and (a <> b or a is null)")
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "tree", "path").agg(F.min("step").alias("step"))
 
 
