@@ -10,14 +10,15 @@ import argparse
 import inspect
 import sys
 
-from tillroll import jobs
+from tillroll import jobs, updates
 
 
 def available() -> dict:
     return {
         name: fn
-        for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        for module in (jobs, updates)
+        for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--sql", help="SQL text for the job run_sql")
+    parser.add_argument("--batch", help="Parquet file or folder of new payments, for the jobs that take them in")
     parser.add_argument("--as-of", help="date (YYYY-MM-DD) to report for instead of today, where a job takes one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -40,10 +42,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
+    takes_batch = "batch" in inspect.signature(registry[args.job]).parameters
+    if takes_batch != (args.batch is not None):
+        parser.error(f"{args.job} {'needs' if takes_batch else 'takes no'} --batch")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
-    given = {name: value for name, value in (("sql", args.sql), ("as_of", args.as_of)) if value is not None}
+    given = {name: value for name, value in (("sql", args.sql), ("as_of", args.as_of), ("batch", args.batch)) if value is not None}
     result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
