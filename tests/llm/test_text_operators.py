@@ -23,7 +23,10 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_exact_duplicates(spark, odd_docs):
+@pytest.mark.parametrize("large_groups", [1, 30, 1000])
+def test_exact_duplicates(spark, odd_docs, monkeypatch, large_groups):
+    # With 1 no group counts as large, with 1000 all of this small table's do.
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUPS", large_groups)
     digest = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
     rows = exact_dedup.duplicate_groups(odd_docs).collect()
     groups = {}

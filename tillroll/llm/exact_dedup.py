@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ from tillroll.session import shared_root
 
 BLOCK_BITS = 1 << 16
 PROBES = 4
+# A group with more than one in so many of the repeated rows is large; there are fewer than this.
+LARGE_GROUPS = 1000
 
 
 def normalised(text: str | Column) -> Column:
@@ -98,7 +101,7 @@ def may_repeat(found: Broadcast):
     @F.pandas_udf("boolean")
     def look_up(hashes):
         bits = _bits(hashes.to_numpy(), 8 * len(found.value)).astype(np.int64)
-        return __import__("pandas").Series((found.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).all(axis=1))
+        return pd.Series((found.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).all(axis=1))
 
     return look_up
 
@@ -117,8 +120,13 @@ def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     flagged = hashed.withColumn("again", may_repeat(found)("hash"))
     single = flagged.where(~F.col("again")).select("key", F.col("key").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")
     again = flagged.where("again").select("key", "sha", "row")
-    groups = again.groupBy("sha").agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row")).alias("first"), F.count("*").alias("group_size"))
-    several = again.join(groups, "sha").select(
+    groups = again.groupBy("sha").agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row")).alias("first"), F.count("*").alias("group_size")).checkpoint()
+    # Rows of the largest groups stay where they are: sent to their group, they would all meet
+    # in one task.
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    large = groups.where(F.col("group_size") * LARGE_GROUPS > total)
+    others = again.join(F.broadcast(large.select("sha")), "sha", "left_anti").join(groups, "sha")
+    several = again.join(F.broadcast(large), "sha").unionByName(others).select(
         "key", F.col("first.key").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "sha"
     )
     return single.unionAll(several).select(F.col("key").alias(key), "keep_id", "group_size", "kept", F.lower(F.hex("sha")).alias("text_sha256"))
