@@ -22,7 +22,7 @@ REPORTS = [
     "category_price_stats", "order_reconciliation", "customer_summary", "monthly_category_revenue",
     "daily_product_sales", "stock_cover_days", "supplier_scorecard", "payment_method_by_year",
     "price_deviation", "top_products_per_category", "cohort_retention", "late_payments",
-    "customer_duplicates", "category_year_growth", "approx_distinct_buyers_per_product",
+    "customer_duplicates", "similar_customers", "category_year_growth", "approx_distinct_buyers_per_product",
     "approx_order_value_quantiles", "approx_frequent_product_pairs", "basket_size_by_month",
     "monthly_collections", "payment_delay_by_method",
     "co_buyers", "co_buyers_shared_only",

@@ -403,7 +403,7 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 10 unbought products per customer from co-purchases."""
+    """Up to 10 unbought products per customer, popular ones of the categories they buy from."""
     return models.product_recommendations(_t(spark, data_dir), k=10)
 
 
