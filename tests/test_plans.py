@@ -56,3 +56,8 @@ def test_scans_read_only_needed_columns(spark):
     text = plan_text(jobs.product_sales(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<product_id:bigint,quantity:int,price_at_purchase:decimal(10,2)>" in text
     assert "ingested_at" not in text and "order_detail_id" not in text
+
+
+def test_buyers_are_counted_in_sketches_that_start_small(spark):
+    text = plan_text(jobs.approx_distinct_buyers_per_product(spark, os.path.join(data_root(), "sf0.001")))
+    assert "hll_sketch_agg" in text and "approx_count_distinct" not in text

@@ -1,10 +1,12 @@
-"""Approximate reports built on Spark's mergeable sketches: HyperLogLog++ for distinct
+"""Approximate reports built on Spark's mergeable sketches: HyperLogLog for distinct
 buyers and the Greenwald-Khanna percentile summary for order values. Both aggregate
 partially on the map side, so a hot product or a busy year costs one small sketch per
 task, not a shuffle of its rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,17 @@ from tillroll.sources import Tables
 
 def approx_distinct_buyers_per_product(t: Tables, rsd: float = 0.01) -> DataFrame:
     """product_id, buyers: estimated distinct customers per product (relative standard
-    deviation ``rsd``; the 5% tolerance is five standard deviations)."""
+    deviation ``rsd``; the 5% tolerance is five standard deviations).
+
+    A sketch grows with the buyers it has seen. Most products have few, and one of full
+    size for each would take 13 KB a product in every task."""
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     lines = t.orderdetails.select("order_id", "product_id").where(F.col("product_id").isNotNull())
     orders = t.shop_orders.select("order_id", "customer_id").where(F.col("customer_id").isNotNull())
     return (
         lines.join(orders, "order_id")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", registers)).alias("buyers"))
     )
 
 
