@@ -4,10 +4,12 @@ nested-loop or cartesian join except the co-buyer report's bounded one."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from tillroll import jobs
+from tillroll.operators import dedup
 
 from locations import data_root
 
@@ -61,3 +63,12 @@ def test_scans_read_only_needed_columns(spark):
 def test_buyers_are_counted_in_sketches_that_start_small(spark):
     text = plan_text(jobs.approx_distinct_buyers_per_product(spark, os.path.join(data_root(), "sf0.001")))
     assert "hll_sketch_agg" in text and "approx_count_distinct" not in text
+
+
+@pytest.mark.parametrize("name", ["basket_size_by_month"])
+def test_more_lines_take_more_tasks(spark, monkeypatch, name):
+    folder = os.path.join(data_root(), "sf0.001")
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    lines = spark.read.parquet(f"{folder}/orderdetails.parquet")
+    tasks = int(re.search(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan_text(getattr(jobs, name)(spark, folder)))[1])
+    assert lines.where("order_id IS NOT NULL").count() <= 100 * tasks <= lines.count() + 100

@@ -10,7 +10,9 @@ from tillroll.operators.dedup import (
     first_per_key,
     latest_payments,
     latest_per_key,
+    tasks_for,
     unique_lines,
+    unique_lines_by_order,
 )
 from tillroll.operators.foreign_keys import enforce_foreign_keys, orphans, split_by_foreign_keys
 from tillroll.operators.keys import assign_keys, line_keys
@@ -33,6 +35,8 @@ __all__ = [
     "reject_reason",
     "split_by_foreign_keys",
     "split_conforming",
+    "tasks_for",
     "unique_lines",
+    "unique_lines_by_order",
     "with_reject_reason",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import cents, from_cents, line_cents, percent_of
-from tillroll.operators import unique_lines
+from tillroll.operators import tasks_for, unique_lines, unique_lines_by_order
 from tillroll.sources import Tables
 
 BASES = ("order_total", "paid_price")
@@ -242,8 +242,9 @@ def basket_size_by_month(t: Tables) -> DataFrame:
     order_detail_id. Lines are first reduced to one row per order, so each month's
     figures come from a small per-order table.
     """
+    lines = t.orderdetails.where(F.col("order_id").isNotNull())
     per_order = (
-        unique_lines(t.orderdetails)
+        unique_lines_by_order(lines, tasks_for(lines))
         .join(t.shop_orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id")
         .groupBy("order_id", F.trunc("order_date", "month").alias("month"))
         .agg(
