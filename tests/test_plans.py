@@ -65,7 +65,7 @@ def test_buyers_are_counted_in_sketches_that_start_small(spark):
     assert "hll_sketch_agg" in text and "approx_count_distinct" not in text
 
 
-@pytest.mark.parametrize("name", ["basket_size_by_month"])
+@pytest.mark.parametrize("name", ["basket_size_by_month", "revenue_rollup"])
 def test_more_lines_take_more_tasks(spark, monkeypatch, name):
     folder = os.path.join(data_root(), "sf0.001")
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)

@@ -279,14 +279,21 @@ def revenue_rollup(t: Tables) -> DataFrame:
     level tells them from products without a supplier or category. Without lines there are
     no rows."""
     keys = ["supplier_id", "category_id", "product_id"]
-    # An order's lines of one product are summed first, so that the levels count fewer rows.
-    sold = unique_lines(t.orderdetails).groupBy("product_id", "order_id").agg(F.sum("quantity").alias("units"), F.sum(line_cents()).alias("amount"))
-    rolled = sold.join(t.products.select(*keys), "product_id").rollup(*keys).agg(
-        (F.lit(3) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("units").alias("units"),
-        from_cents(F.sum("amount")).alias("revenue"),
-        F.countDistinct("order_id").alias("order_count"),
-    )
+    tasks = tasks_for(t.orderdetails)
+    sold = unique_lines_by_order(t.orderdetails, tasks).join(t.products.select(*keys), "product_id").repartition(tasks, "order_id")
+    # With an order's lines sorted by the keys, the first line of each group counts the order for it.
+    before = F.lag(F.struct(*keys)).over(Window.partitionBy("order_id").orderBy(*keys))
+    first = [F.col("before").isNull()]
+    for key in keys:
+        first.append(first[-1] | ~F.col(f"before.{key}").eqNullSafe(F.col(key)))
+    orders = {f"orders{level}": (new & F.col("order_id").isNotNull()).cast("bigint") for level, new in enumerate(first)}
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    rolled = sold.withColumn("before", before).withColumns(orders).rollup(*keys).agg(
+        level.alias("level"),
+        F.sum("quantity").alias("units"),
+        from_cents(F.sum(line_cents())).alias("revenue"),
+        F.array(*(F.sum(name) for name in orders)).alias("orders"),
+    ).withColumn("order_count", F.col("orders")[F.col("level")])
     return rolled.select("level", *keys, "units", "revenue", "order_count")
 
 
