@@ -10,6 +10,8 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import dedup
+from tillroll.plans import mart
+from tillroll.sources import Tables
 
 from locations import data_root
 
@@ -72,3 +74,9 @@ def test_more_lines_take_more_tasks(spark, monkeypatch, name):
     lines = spark.read.parquet(f"{folder}/orderdetails.parquet")
     tasks = int(re.search(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan_text(getattr(jobs, name)(spark, folder)))[1])
     assert lines.where("order_id IS NOT NULL").count() <= 100 * tasks <= lines.count() + 100
+
+
+def test_order_lines_are_shuffled_once_to_meet_their_orders(spark):
+    t = Tables.at(spark, os.path.join(data_root(), "sf0.001"))
+    text = plan_text(mart.wide_lines(t, t.orderdetails))
+    assert "hashpartitioning(order_id" in text and "hashpartitioning(order_detail_id" not in text

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions import line_revenue
-from tillroll.operators import unique_lines
+from tillroll.operators import tasks_for, unique_lines_by_order
 from tillroll.sources import Tables
 
 COLUMNS = [
@@ -17,17 +17,20 @@ COLUMNS = [
 ]
 
 
-def wide_lines(t: Tables, lines: DataFrame) -> DataFrame:
+def wide_lines(t: Tables, lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """``lines``, each once, with what their keys find; NULL where they find nothing."""
     products = (
         t.products.select("product_id", "product_name", "category_id", "supplier_id")
         .join(t.categories, "category_id", "left")
         .join(t.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
     )
+    # Names join the orders, of which there are fewer than lines.
+    orders = t.shop_orders.select("order_id", "order_date", "customer_id").join(
+        t.customers.select("customer_id", F.col("name").alias("customer_name")), "customer_id", "left"
+    )
     return (
-        unique_lines(lines)
-        .join(t.shop_orders.select("order_id", "order_date", "customer_id"), "order_id", "left")
-        .join(t.customers.select("customer_id", F.col("name").alias("customer_name")), "customer_id", "left")
+        unique_lines_by_order(lines, tasks)
+        .join(orders, "order_id", "left")
         .join(products, "product_id", "left")
         .withColumn("line_revenue", line_revenue())
         .select(*COLUMNS)
@@ -43,7 +46,7 @@ def _write(rows: DataFrame, path: str, mode: str) -> None:
 
 def create_sales_mart(t: Tables, lines: DataFrame, path: str) -> None:
     """Store the wide table of ``lines`` in the new folder ``path``."""
-    _write(wide_lines(t, lines), path, "error")
+    _write(wide_lines(t, lines, tasks_for(lines)), path, "error")
 
 
 def refresh_sales_mart(t: Tables, lines: DataFrame, path: str) -> None:
@@ -74,6 +77,9 @@ def refresh_changed_names(t: Tables, later: Tables, path: str) -> list[str | Non
     }
     rows = _stored(t, path)
     stale = F.lit(False)
+    for change in changes.values():
+        # Once they are stored, Spark knows that a few names are few, and the wide rows stay where they are.
+        change.persist().count()
     for who, change in changes.items():
         known = change.select(f"{who}_id", F.lit(True).alias(f"{who}_changed"), F.col("new_name").alias(f"new_{who}"))
         rows = rows.join(known, f"{who}_id", "left")
@@ -85,6 +91,8 @@ def refresh_changed_names(t: Tables, later: Tables, path: str) -> list[str | Non
         named = {f"{who}_name": F.when(F.col(f"{who}_changed"), F.col(f"new_{who}")).otherwise(F.col(f"{who}_name")) for who in changes}
         held = F.coalesce(F.col("order_month"), F.lit("")).isin([m or "" for m in months])
         _write(rows.where(held).withColumns(named).select(*COLUMNS), path, "overwrite")
+    for change in changes.values():
+        change.unpersist()
     return sorted(months, key=lambda m: m or "")
 
 
