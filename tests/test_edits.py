@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from tillroll.operators.edits import within_two_edits
+from tillroll.operators.edits import DROPS, near_rows, within_two_edits
 from tillroll.plans import customers
 
 from bakery import bakery, tables
@@ -36,6 +36,18 @@ def test_finds_all_pairs_within_two_edits(spark):
     assert {frozenset(r[:2]): r[2] for r in found} == expected
 
 
+def test_rows_sharing_a_text_are_not_paired(spark):
+    # Made-up addresses: a mistyped one beside many rows of the right one.
+    rows = [(n, "front.desk@post.test") for n in range(3000)] + [(-1, "front.desk@post.tst"), (-2, "else@post.test")]
+    found = near_rows(spark.createDataFrame(rows, "id long, word string"), "word")
+    assert {tuple(sorted(r)) for r in found.select("id_a", "id_b").distinct().collect()} == {(-1, n) for n in range(3000)}
+
+
+def test_few_copies_of_a_text_serve_all_its_rests():
+    assert len(DROPS) == 15
+    assert sum(drops.shape[1] for drops in DROPS.values()) == 24 * 23 // 2
+
+
 def test_similar_customers(spark):
     # Made-up people; the same one may have registered under a mistyped address.
     rows = bakery()

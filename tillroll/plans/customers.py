@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_date, cents, from_cents, normalized_text
 from tillroll.operators import latest_payments
-from tillroll.operators.edits import within_two_edits
+from tillroll.operators.edits import near_rows
 from tillroll.sources import Tables
 
 
@@ -169,9 +169,7 @@ def similar_customers(t: Tables) -> DataFrame:
     emails are those of ``customer_duplicates``."""
     people = t.customers.select("customer_id", normalized_text("name").alias("name"), normalized_text("email").alias("email"))
     people = people.where("customer_id is not null and name <> '' and email <> ''").distinct()
-    one, two = (people.select(*(F.col(c).alias(f"{c}_{x}") for c in people.columns)) for x in "ab")
-    emails = within_two_edits(people, "email").select(F.col("text_a").alias("email_a"), F.col("text_b").alias("email_b"), "edits")
-    pairs = emails.join(one, "email_a").join(two, "email_b").withColumn("name_edits", F.levenshtein("name_a", "name_b", 2))
+    pairs = near_rows(people, "email").withColumn("name_edits", F.levenshtein("name_a", "name_b", 2))
     return (
         pairs.where("name_edits >= 0 and customer_id_a <> customer_id_b")
         .groupBy(F.least("customer_id_a", "customer_id_b").alias("customer_id1"), F.greatest("customer_id_a", "customer_id_b").alias("customer_id2"))
