@@ -71,6 +71,29 @@ def test_co_buyers_match_brute_force(spark, seed, shared_only):
         assert got == want
 
 
+def test_co_buyers_look_at_few_names(spark, monkeypatch):
+    t, rows = random_shop(spark, 7, customers=80, products=3, orders=200, names=60)
+    stored, store = [], affinity._materialize
+    monkeypatch.setattr(affinity, "_materialize", lambda df: stored.append(store(df)) or stored[-1])
+    got = [tuple(r) for r in affinity.co_buyers(t, limit=2).collect()]
+    assert got == brute_co_buyers(rows, False, 2)
+    assert 0 < stored[0].select("name").distinct().count() <= 20
+    assert not any("name" in df.columns for df in stored[1:])
+
+
+def test_co_buyers_look_further_when_the_first_buyer_has_few_partners(spark):
+    t, rows = random_shop(spark, 8, customers=40, products=4, orders=80, names=40)
+    # The smallest name of all buys once, what nobody else buys.
+    rows["customers"].append((900, "", None, None, None, None))
+    rows["products"].append((900, "Rare", 1, D("1.00"), 1, 1))
+    rows["shop_orders"].append((900, 900, dt.date(2024, 1, 1), D("1.00")))
+    rows["orderdetails"].append((900, 900, 900, 1, D("1.00"), ARRIVED))
+    rows["customers"] = [c for c in rows["customers"] if c[1] is not None]
+    t = Tables.of(**{k: spark.createDataFrame(v, SPECS[k].raw_struct) for k, v in rows.items()})
+    for limit in (1, 10):
+        assert [tuple(r) for r in affinity.co_buyers(t, limit=limit).collect()] == brute_co_buyers(rows, False, limit)
+
+
 def baskets_of(rows):
     b = {}
     for l in rows["orderdetails"]:

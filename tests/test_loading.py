@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import assign_keys, conform_rows, enforce_foreign_keys, line_keys, split_conforming
-from tillroll.plans import batch, load
+from tillroll.plans import batch, load, revenue
 from tillroll.schema import CUSTOMERS, PAYMENTS, SPECS, TABLE_NAMES
 from tillroll.sources import SchemaMismatch, Tables, read_raw, scan_table, versioned
 
@@ -302,3 +302,16 @@ def test_rebuild_keeps_a_table_with_data_of_its_own(spark, tmp_path):
         assert spark.table("occupied.categories").columns == ["own"]
     finally:
         spark.sql("DROP DATABASE occupied CASCADE")
+
+
+def test_a_batch_joins_lines_to_orders_once_for_all_category_reports(spark, tmp_path, monkeypatch):
+    t = Tables.of(**frames(spark, bakery()))
+    names = ["annual_category_revenue", "category_sales_share", "top_revenue_category"]
+    alone = {name: sorted(map(tuple, batch.REPORTS[name](t, None).collect()), key=repr) for name in names}
+    calls, work_out = [], revenue._product_amounts
+    monkeypatch.setattr(revenue, "_product_amounts", lambda *given: calls.append(given) or work_out(*given))
+    status = batch.run_reports(spark, t, str(tmp_path), names, as_of="2025-06-30").collect()
+    assert [tuple(r) for r in status] == [(name, len(alone[name]), None) for name in names]
+    for name in names:
+        assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{name}").collect()), key=repr) == alone[name]
+    assert len(calls) == 1

@@ -95,13 +95,58 @@ def co_buyers(t: Tables, shared_only: bool = False, limit: int | None = 10) -> D
 
 
 def _co_buyers_crossed(t: Tables, limit: int) -> DataFrame:
+    first_pairs = _first_pairs_of_first_buyer(t, limit)
+    if first_pairs is None:
+        first_pairs = _first_pairs(_buyers_by_name(t), limit)
+    first_products = _sorted_first(t.products.select("product_name").distinct(), ["product_name"], limit)
+    # Both sides hold at most ``limit`` rows, so this product is bounded by limit x limit.
+    crossed = first_pairs.crossJoin(F.broadcast(first_products))
+    return _sorted_first(crossed, ["customer1", "customer2", "product_name"], limit)
+
+
+def _first_pairs_of_first_buyer(t: Tables, limit: int) -> DataFrame | None:
+    """The first pairs, if they all belong to the smallest name that bought anything and its
+    partners are among the smallest names too; else None. Only the orders of those names
+    are shuffled. No other name can come before them, so the pairs are exact."""
+    for taken in (10 * limit, 100 * limit):
+        by_name = _buyers_among_first_names(t, taken)
+        first = _sorted_first(by_name.select("name"), ["name"], 1).first()
+        if first is not None:
+            pairs = _materialize(_first_pairs(by_name, limit))
+            if pairs.where(F.col("customer1").eqNullSafe(F.lit(first["name"]))).count() == limit:
+                return pairs
+    return None
+
+
+def _buyers_among_first_names(t: Tables, taken: int) -> DataFrame:
+    """``_buyers_by_name`` as if only customers with the ``taken`` smallest names existed.
+    Their ids and orders are held first, so that Spark knows how few they are and need not
+    shuffle the tables they are joined to."""
+    names = _sorted_first(t.customers.select(F.col("name").alias("_name")).distinct(), ["_name"], taken)
+    customers = t.customers.join(F.broadcast(names), F.col("name").eqNullSafe(F.col("_name")), "left_semi")
+    customers = customers.select("customer_id", "name").persist()
+    customers.count()
+    orders = t.shop_orders.join(customers, "customer_id", "left_semi").select("order_id", "customer_id").persist()
+    orders.count()
+    lines = t.orderdetails.join(orders, "order_id", "left_semi")
+    by_name = _buyers_by_name(Tables.of(customers=customers, shop_orders=orders, orderdetails=lines))
+    orders.unpersist()
+    customers.unpersist()
+    return by_name
+
+
+def _buyers_by_name(t: Tables) -> DataFrame:
+    """(product_id, name, orders, names): who bought a product, and under how many names."""
     buyers = _product_buyers(t).join(t.customers.select("customer_id", "name"), "customer_id")
     # (product, name, orders): distinct orders of customers with that name buying the product.
     by_name = buyers.groupBy("product_id", "name").agg(F.sum("orders").alias("orders"))
     # Names per product by aggregation, not a window, so a hot product is not one task.
     names = by_name.groupBy("product_id").agg(F.count(F.lit(1)).alias("names"))
     # Read by every branch below: written once to the shared checkpoint folder.
-    by_name = _materialize(by_name.join(names, "product_id"))
+    return _materialize(by_name.join(names, "product_id"))
+
+
+def _first_pairs(by_name: DataFrame, limit: int) -> DataFrame:
     # A name has a partner through p if p has another buyer name, or two orders of its own.
     eligible = by_name.where((F.col("names") >= 2) | (F.col("orders") >= 2))
     first_names = _sorted_first(eligible.select("name").distinct(), ["name"], limit)
@@ -119,11 +164,7 @@ def _co_buyers_crossed(t: Tables, limit: int) -> DataFrame:
         .select(F.col("n1").alias("customer1"), F.col("n2").alias("customer2"))
         .distinct()
     )
-    first_pairs = _sorted_first(pairs, ["customer1", "customer2"], limit)
-    first_products = _sorted_first(t.products.select("product_name").distinct(), ["product_name"], limit)
-    # Both sides hold at most ``limit`` rows, so this product is bounded by limit x limit.
-    crossed = first_pairs.crossJoin(F.broadcast(first_products))
-    return _sorted_first(crossed, ["customer1", "customer2", "product_name"], limit)
+    return _sorted_first(pairs, ["customer1", "customer2"], limit)
 
 
 def _co_buyers_shared(t: Tables, limit: int | None) -> DataFrame:

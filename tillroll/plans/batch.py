@@ -110,6 +110,7 @@ def run_reports(
     # The batch takes as long as its slowest report, so the heaviest start first; the
     # status rows keep report order.
     order = sorted(chosen, key=lambda n: (n not in HEAVY_REPORTS, chosen.index(n)))
+    t = t.for_batch()
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {n: pool.submit(_run_one, t, n, REPORTS[n], as_of, out) for n in order}
         rows = [futures[n].result() for n in chosen]

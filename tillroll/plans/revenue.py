@@ -51,6 +51,15 @@ def _product_amounts(t: Tables, basis: str, by_year: bool) -> DataFrame:
 
 
 def _category_amounts(t: Tables, basis: str, by_year: bool) -> DataFrame:
+    """Per category name (and year): the amount in cents. The reports of a batch share the
+    amounts per year, as each would otherwise join all lines to their orders."""
+    if not t.in_batch or basis != "order_total":
+        return _work_out_category_amounts(t, basis, by_year)
+    yearly = t.shared_step("category_amounts", lambda: _work_out_category_amounts(t, basis, by_year=True))
+    return yearly if by_year else yearly.groupBy("category_name").agg(F.sum("amount").alias("amount"))
+
+
+def _work_out_category_amounts(t: Tables, basis: str, by_year: bool) -> DataFrame:
     per_product = _product_amounts(t, basis, by_year)
     dim = product_categories_dim(t).select("product_id", "category_name")
     keys = ["category_name"] + (["year"] if by_year else [])
