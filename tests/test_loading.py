@@ -315,3 +315,19 @@ def test_a_batch_joins_lines_to_orders_once_for_all_category_reports(spark, tmp_
     for name in names:
         assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{name}").collect()), key=repr) == alone[name]
     assert len(calls) == 1
+
+
+def test_foreign_keys_are_checked_without_moving_the_rows(spark, monkeypatch):
+    f = frames(spark, bakery())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = load._mark(f["orderdetails"], SPECS["orderdetails"], f)
+        assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().toString()
+        few = {tuple(r) for r in marked.where("reject_reason IS NOT NULL").select("order_detail_id", "reject_reason").collect()}
+        monkeypatch.setattr(load, "MISSING_KEYS_TO_SEND", 0)
+        marked = load._mark(f["orderdetails"], SPECS["orderdetails"], f)
+        many = {tuple(r) for r in marked.where("reject_reason IS NOT NULL").select("order_detail_id", "reject_reason").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert few == many == {(11, "orphan:order_id")}

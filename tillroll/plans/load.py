@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from tillroll.operators.conform import reject_reason
 from tillroll.operators.keys import assign_keys
 from tillroll.operators.dedup import earliest_per_key, first_per_key, latest_per_key
-from tillroll.schema import LOAD_ORDER, PAYMENTS, TableSpec
+from tillroll.schema import LOAD_ORDER, PAYMENTS, ForeignKey, TableSpec
+from tillroll.session import shared_root
 from tillroll.sources import versioned
 from tillroll.sources.tables import check_stored_types, table_path
 
@@ -58,16 +59,31 @@ def _mark(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> Dat
     foreign key that names no row written for its parent, else NULL."""
     marked = raw.withColumn("reject_reason", reject_reason(spec))
     for i, fk in enumerate(spec.foreign_keys):
-        keys = parents[fk.parent].select(F.col(fk.parent_key).alias(f"_pk{i}")).where(f"_pk{i} IS NOT NULL")
-        marked = marked.join(keys, F.col(fk.column) == F.col(f"_pk{i}"), "left")
-        orphan = F.col(fk.column).isNotNull() & F.col(f"_pk{i}").isNull()
+        missing = _missing_keys(raw, fk, parents[fk.parent]).withColumnRenamed(fk.column, f"_missing{i}")
+        marked = marked.join(missing, F.col(fk.column) == F.col(f"_missing{i}"), "left")
+        orphan = F.col(f"_missing{i}").isNotNull()
         marked = marked.withColumn(
             "reject_reason",
             F.coalesce(F.col("reject_reason"), F.when(orphan, F.lit(f"orphan:{fk.column}"))),
-        ).drop(f"_pk{i}")
+        ).drop(f"_missing{i}")
     return marked
 
 
+# Missing keys that fit in every task's memory, at most.
+MISSING_KEYS_TO_SEND = 2_000_000
+
+
+def _missing_keys(rows: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
+    """The distinct values of a foreign key that name no parent row. Only keys are shuffled
+    to find them; unless there are very many, they are then sent to the rows, which stay
+    where they are."""
+    shared_root(rows.sparkSession)
+    named = rows.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+    keys = parent.select(F.col(fk.parent_key).alias(fk.column))
+    missing = named.join(keys, fk.column, "left_anti").checkpoint(eager=True)
+    return F.broadcast(missing) if missing.count() <= MISSING_KEYS_TO_SEND else missing
+
+
 def _first_per_key(valid: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key: the earliest arrival, ties among copies broken by all columns so
     the choice is repeatable. ``row_number() = 1`` is limited per key before the
