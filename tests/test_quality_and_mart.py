@@ -179,3 +179,16 @@ def test_sequences_against_all_that_customers_can_form(spark):
     least = max(2, -(-3 * len(baskets) // 10))
     assert found == {items: n for items, n in support.items() if n >= least} and max(map(len, found)) > 1
     assert not history.next_purchases(tables(spark, products="1 | A | | | |")).collect()
+
+
+def test_purchases_of_rarely_sold_products_are_not_followed(spark, monkeypatch):
+    # Made-up shop: four customers buy product 1 on two days and then one that nobody else buys.
+    orders = "\n".join(f"{n} | {n % 4} | 2024-01-{1 + n // 4:02} |" for n in range(12))
+    lines = "\n".join(f"{n} | {n} | {1 if n < 8 else n} | 1 | | 2024-02-01" for n in range(12))
+    t, held = tables(spark, shop_orders=orders, orderdetails=lines), []
+    kind = type(t.orderdetails)
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows, *given: held.append(checkpoint(rows, *given)) or held[-1])
+    assert {tuple(items): n for items, n in history.next_purchases(t, share="0.5").collect()} == {(1,): 4, (1, 1): 4}
+    products = [{row.product_id for row in rows.collect()} for rows in held if "product_id" in rows.columns]
+    assert products == [{1, 8, 9, 10, 11}, {1}]

next_purchases: follow only products that sell often

Symptom: next_purchases shuffles almost seven times as much as it reads.
Evidence: at ten times sf0.1, 493 MB shuffled for 74 MB of input; 37 MB were shuffled again for each further product of a sequence, since the purchases of frequent products were worked out anew every time, and the ends of single products were shuffled by sequence to drop the rare ones.
Fix: products on fewer lines than a frequent one needs buyers are dropped before anything is grouped, the purchases left are stored once, and the frequent sequences go to the tasks instead of the purchases to them. Their number depends on what one customer buys, not on how many customers there are.
Effect: at 1 GB of input CPU 800 -> 420 s, shuffle 5.47 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 3481 -> 1529 s, shuffle 36.01 -> 8.70 GB, spill 0.55 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 863 -> 502 s, shuffle 4.80 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -94,27 +94,34 @@ def next_purchases(t: Tables, share: str = "0.02") -> DataFrame:
 
     Sequences grow by one product at a time, and only those that are frequent grow on. Of a
     customer who supports a sequence, only the earliest day on which it can end is kept: what
-    follows any later end follows this one too."""
+    follows any later end follows this one too.
+
+    Frequent sequences are sent to all tasks. Each is supported by ``share`` of the customers,
+    so their number depends on what one customer buys, not on how many customers there are."""
     orders = t.shop_orders.where("customer_id is not null").select("order_id", "customer_id")
-    bought = _dated_lines(t).join(orders, "order_id").select("customer_id", "product_id", F.col("order_date").alias("day")).distinct()
+    bought = _dated_lines(t).join(orders, "order_id").select("customer_id", "product_id", F.col("order_date").alias("day"))
     shared_root(bought.sparkSession)
     bought = bought.checkpoint()
     least = max(2, math.ceil(Decimal(share) * bought.select("customer_id").distinct().count()))
+    # A product on fewer lines than that has too few buyers.
+    often = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= least).select("product_id")
+    bought = bought.join(F.broadcast(often), "product_id").distinct().checkpoint()
 
     def frequent(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Sequences with enough customers, and the customers' ends of only these."""
+        ends = ends.checkpoint()
         counted = ends.groupBy("items").agg(F.count(F.lit(1)).alias("support_count")).where(F.col("support_count") >= least).checkpoint()
-        return counted, ends.join(counted.select("items"), "items")
+        return counted, ends.join(F.broadcast(counted.select("items")), "items")
 
-    ends = bought.groupBy(F.array("product_id").alias("items"), "customer_id").agg(F.min("day").alias("end"))
-    counted, ends = frequent(ends)
+    counted, ends = frequent(bought.groupBy(F.array("product_id").alias("items"), "customer_id").agg(F.min("day").alias("end")))
     found = counted
-    # A frequent sequence holds only products that are frequent themselves.
-    bought = bought.join(counted.select(F.col("items")[0].alias("product_id")), "product_id")
     while not counted.isEmpty():
+        # Without its first product a frequent sequence is frequent too, and ends in the same one.
+        last = counted.select(F.element_at("items", -1).alias("product_id")).distinct()
+        following = bought.join(F.broadcast(last), "product_id")
         longer = F.concat("items", F.array("product_id")).alias("items")
-        grown = ends.join(bought, "customer_id").where(F.col("day") > F.col("end")).groupBy(longer, "customer_id")
-        counted, ends = frequent(grown.agg(F.min("day").alias("end")).checkpoint())
+        grown = ends.join(following, "customer_id").where(F.col("day") > F.col("end")).groupBy(longer, "customer_id")
+        counted, ends = frequent(grown.agg(F.min("day").alias("end")))
         found = found.unionByName(counted)
     return found
 
